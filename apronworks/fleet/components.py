@@ -13,6 +13,7 @@ from apronworks.operators.selection import top_per_group
 
 FEATURE_FIELDS = ("pressure_psi", "temp_c", SEVERITY)
 RISK_FIELDS = (SEVERITY, "maintenance_protocol", "model", "operator")
+_OUTCOME_KEYS = ("component_id", "component_type", "maintenance_protocol")
 
 
 def _status_counts(*statuses: str) -> dict[str, Column]:
@@ -30,10 +31,15 @@ def _per_registered(
     return registry.join(summary, "component_id", "left").fillna(0, list(counts))
 
 
+def critical_counts(components: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Just the ``critical_count`` of :func:`component_outcomes`, which needs no properties."""
+    return _per_registered(components.select(*_OUTCOME_KEYS), telemetry, _status_counts(CRITICAL), {})
+
+
 def component_outcomes(components: DataFrame, telemetry: DataFrame) -> DataFrame:
     """What happened to each registered component. ``any_failure`` counts its alerts."""
     return _per_registered(
-        components.select("component_id", "component_type", "maintenance_protocol"),
+        components.select(*_OUTCOME_KEYS),
         telemetry,
         _status_counts(CRITICAL) | {"any_failure": F.count_if(is_alert())},
         {"avg_severity": F.avg(SEVERITY), "max_severity": F.max(SEVERITY)},
@@ -45,7 +51,7 @@ def component_features(
 ) -> DataFrame:
     """One feature row per registered component, with its recency at ``as_of`` (default today)."""
     features = _per_registered(
-        components.select("component_id", "component_type", "maintenance_protocol", "aircraft_id"),
+        components.select(*_OUTCOME_KEYS, "aircraft_id"),
         telemetry,
         {"total_readings": F.count("*")} | _status_counts(*reversed(STATUSES)),
         {

@@ -1,10 +1,13 @@
 """How components move through the statuses: who reached which, in what order, and for how long."""
 
+from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from apronworks.fleet.staging import expand_properties
 from apronworks.fleet.trends import SERIES_KEYS, SERIES_ORDER
 from apronworks.fleet.vocabulary import (
     ALERT_STATUSES,
@@ -17,7 +20,9 @@ from apronworks.fleet.vocabulary import (
 )
 from apronworks.functions import epoch_micros, safe_ratio
 from apronworks.functions.temporal import MICROS_PER_HOUR
-from apronworks.operators.segments import Segments, file_position
+from apronworks.operators.segments import Segments, file_position, without_segments
+from apronworks.operators.selection import drop_nulls
+from apronworks.sources.scratch import materialize
 
 
 def status_history(telemetry: DataFrame) -> DataFrame:
@@ -44,9 +49,12 @@ def degradation_funnel(telemetry: DataFrame) -> DataFrame:
     return status_history(telemetry).groupBy("component_type").agg(*counts).withColumns(rates)
 
 
-def _status_steps(telemetry: DataFrame, total: int | None) -> tuple[Segments, DataFrame]:
+def _status_steps(
+    telemetry: DataFrame, total: int | None, alert_fields: Sequence[str] = ()
+) -> tuple[Segments, DataFrame]:
     """Each dated reading with a component and a known status, once, beside the status before it."""
-    kept = telemetry.where(has_status(*STATUSES)).dropna(subset=["component_id", "reading_timestamp"])
+    kept = drop_nulls(telemetry.where(has_status(*STATUSES)), ["component_id", "reading_timestamp"])
+    parse_alerts = partial(expand_properties, fields=alert_fields, only_if=is_alert())
 
     def step_columns(series: WindowSpec) -> dict[str, Column]:
         return {
@@ -55,8 +63,9 @@ def _status_steps(telemetry: DataFrame, total: int | None) -> tuple[Segments, Da
             "_is_copy": F.lag("reading_id").over(series).eqNullSafe(F.col("reading_id")),
         }
 
-    segments = Segments.plan(kept, SERIES_KEYS, SERIES_ORDER, total)
-    steps = segments.look_back(segments.place(kept, file_position(kept)), 1, step_columns)
+    segments = Segments.plan(telemetry, SERIES_KEYS, SERIES_ORDER, total)
+    placed = segments.place(kept, file_position(kept))
+    steps = segments.look_back(placed, 1, ["status"], step_columns, parse_alerts)
     return segments, steps.where(~F.col("_is_copy"))
 
 
@@ -74,31 +83,42 @@ def status_transitions(telemetry: DataFrame, total: int | None = None) -> DataFr
 
 def alert_episodes(telemetry: DataFrame, total: int | None = None) -> DataFrame:
     """Each component's unbroken runs of alerts, with their recovery and the quiet time before."""
-    segments, steps = _status_steps(telemetry, total)
+    segments, steps = _status_steps(telemetry, total, [SEVERITY])
     alert, time = is_alert(), F.col("reading_timestamp")
     follows_alert = F.coalesce(F.col("from_status").isin(*ALERT_STATUSES), F.lit(False))
-    numbered = segments.running_totals(
-        steps.where(alert | follows_alert), {"_begun": (~follows_alert).cast("int")}
-    )
+    starts = ~follows_alert
+    so_far = segments.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = steps.where(alert | follows_alert).withColumn("_begun", F.count_if(starts).over(so_far))
 
     # What is left besides alerts is recoveries. One ends its episode and starts the next one's wait.
-    begun = F.col("_begun")
+    begun, number = F.col("_begun"), F.col("episode_number")
     concerns = F.when(alert, F.array(begun)).otherwise(F.array(begun, begun + 1))
-    is_own = F.col("episode_number") == begun
+    figures = {
+        "started_at": (F.min, F.when(alert, time)),
+        "last_alert_at": (F.max, F.when(alert, time)),
+        "alerts": (F.sum, alert.cast("int")),
+        "criticals": (F.sum, has_status(CRITICAL).cast("int")),
+        "max_severity": (F.max, F.when(alert, F.col(SEVERITY))),
+        "recovered_at": (F.min, F.when(~alert & (number == begun), time)),
+        "_quiet_since": (F.min, F.when(number > begun, time)),
+        "_starts": (F.sum, starts.cast("int")),
+    }
+    episodes = (
+        events.withColumn("episode_number", F.explode(concerns))
+        .groupBy(*segments.partition, number)
+        .agg(*[combine(value).alias(name) for name, (combine, value) in figures.items()])
+    )
+    if segments.cut_count:
+        # Each segment numbered its own episodes. Renumbering joins up those that a cut divided.
+        pieces = materialize(episodes)
+        episodes = (
+            segments.with_offsets(pieces, pieces, {"episodes": F.col("_starts")})
+            .groupBy("component_id", (number + F.col("episodes_before")).alias("episode_number"))
+            .agg(*[combine(name).alias(name) for name, (combine, _) in figures.items()])
+        )
     wait = epoch_micros("started_at") - epoch_micros("_quiet_since")
     return (
-        numbered.withColumn("episode_number", F.explode(concerns))
-        .groupBy("component_id", "episode_number")
-        .agg(
-            F.min(F.when(alert, time)).alias("started_at"),
-            F.max(F.when(alert, time)).alias("last_alert_at"),
-            F.count_if(alert).alias("alerts"),
-            F.count_if(has_status(CRITICAL)).alias("criticals"),
-            F.max(F.when(alert, F.col(SEVERITY))).alias("max_severity"),
-            F.min(F.when(~alert & is_own, time)).alias("recovered_at"),
-            F.min(F.when(~is_own, time)).alias("_quiet_since"),
-        )
-        .where(F.col("alerts") > 0)
+        without_segments(episodes.where(F.col("alerts") > 0))
         .withColumn("hours_since_previous", wait / MICROS_PER_HOUR)
-        .drop("_quiet_since")
+        .drop("_quiet_since", "_starts")
     )

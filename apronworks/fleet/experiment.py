@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from apronworks.fleet.vocabulary import CRITICAL, SEVERITY, WARNING, has_status, reading_date
 from apronworks.functions import safe_ratio
-from apronworks.operators.reshape import drop_null_groups
+from apronworks.operators.selection import drop_nulls
 
 EXPERIMENT_FIELDS = (SEVERITY, "maintenance_protocol")
 _GROUP = ("maintenance_protocol", "component_type")
@@ -53,5 +53,5 @@ def experiment_overall(experiment: DataFrame) -> DataFrame:
     protocols = experiment.groupBy("maintenance_protocol").agg(
         *[F.sum(name).alias(name) for name in counts], F.avg("avg_severity").alias("avg_severity")
     )
-    known = drop_null_groups(protocols, ["maintenance_protocol"])
+    known = drop_nulls(protocols, ["maintenance_protocol"])
     return known.withColumn("failure_rate", safe_ratio("critical_failures", "total_components"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from apronworks.fleet.vocabulary import CRITICAL, NORMAL, SEVERITY, has_status, is_alert, reading_date
 from apronworks.functions import safe_ratio
-from apronworks.operators.reshape import drop_null_groups, named
+from apronworks.operators.reshape import named
+from apronworks.operators.selection import drop_nulls
 
 HEALTH_SCHEMA = (
     "date date, health_ratio double, aircraft_with_alerts bigint, fleet_avg_severity double, "
@@ -101,4 +102,4 @@ def _hashed(text: Column) -> Column:
 def daily_critical_counts(telemetry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``y``, the CRITICAL readings on each date ``ds`` with any reading, per non-null ``by``."""
     days = telemetry.groupBy(*by, reading_date().alias("ds"))
-    return drop_null_groups(days.agg(F.count_if(has_status(CRITICAL)).alias("y")), [*by, "ds"])
+    return drop_nulls(days.agg(F.count_if(has_status(CRITICAL)).alias("y")), [*by, "ds"])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from apronworks.functions import parse_object
 from apronworks.sources.schemas import RAW_SCHEMAS
@@ -9,6 +10,7 @@ from apronworks.sources.schemas import RAW_SCHEMAS
 OK, BLANK, MALFORMED, NO_ID = "ok", "blank", "malformed", "no_id"
 
 QUARANTINE_SCHEMA = f"{RAW_SCHEMAS['telemetry_inbox']}, verdict string"
+_RECORD_SCHEMA = RAW_SCHEMAS["raw_telemetry"]
 
 
 def parse_lines(inbox: DataFrame, strict: bool = False) -> DataFrame:
@@ -18,7 +20,7 @@ def parse_lines(inbox: DataFrame, strict: bool = False) -> DataFrame:
     ``strict``, a malformed line stops the job.
     """
     # A generator keeps filters on the result from being pushed below it, where each would parse anew.
-    record = F.explode(F.array(parse_object("line", RAW_SCHEMAS["raw_telemetry"])))
+    record = F.explode(F.array(parse_object("line", _RECORD_SCHEMA)))
     malformed = F.lit(MALFORMED)
     if strict:
         malformed = F.raise_error(F.format_string("line %s of %s is malformed", "line_id", "file_name"))
@@ -28,8 +30,9 @@ def parse_lines(inbox: DataFrame, strict: bool = False) -> DataFrame:
         .when(F.col("line").rlike(r"[^ \t\r\n]"), malformed)
         .otherwise(BLANK)
     )
+    fields = [f"_record.{name}" for name in StructType.fromDDL(_RECORD_SCHEMA).names]
     parsed = inbox.withColumn("_record", record)
-    return parsed.select(*inbox.columns, verdict.alias("verdict"), "_record.*")
+    return parsed.select(*inbox.columns, verdict.alias("verdict"), *fields)
 
 
 def accepted(lines: DataFrame) -> DataFrame:

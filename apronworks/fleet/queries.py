@@ -18,18 +18,21 @@ from apronworks.fleet import (
     trends,
 )
 from apronworks.fleet.vocabulary import ALERT_STATUSES, PROPERTY_FIELDS, SENSORS, SEVERITY, STANDARD
-from apronworks.operators.selection import DateRange, filter_rows, ordered_head
+from apronworks.operators.selection import DateRange, filter_computed, filter_rows, ordered_head
 from apronworks.sources.tables import read_table, use_all_cores
 
 # The date at which the ready-made results measure recency, so that they can be reproduced.
 AS_OF = datetime.date(2025, 4, 1)
 
 
-def raw_for_parsing(spark: SparkSession, source: str) -> DataFrame:
-    """Raw telemetry, laid out so that parsing its JSON keeps every core busy."""
+def _raw_for_parsing(spark: SparkSession, source: str) -> DataFrame:
     return use_all_cores(read_table(spark, source, "raw_telemetry"), "reading_id")
 
 
+def _timed_readings(spark: SparkSession, source: str) -> DataFrame:
+    return staging.time_readings(_raw_for_parsing(spark, source))
+
+
 def _reading_count(spark: SparkSession, source: str) -> int:
     """The number of readings, which Parquet's footers give without a scan."""
     return read_table(spark, source, "raw_telemetry").count()
@@ -39,7 +42,7 @@ def stg_telemetry(
     spark: SparkSession, source: str, fields: Sequence[str] = PROPERTY_FIELDS
 ) -> DataFrame:
     """Typed readings, with the named fields of their properties as columns."""
-    raw = raw_for_parsing(spark, source) if fields else read_table(spark, source, "raw_telemetry")
+    raw = _raw_for_parsing(spark, source) if fields else read_table(spark, source, "raw_telemetry")
     return staging.stage_telemetry(raw, fields)
 
 
@@ -71,14 +74,15 @@ def filter_alerts(
     period: DateRange = costs.REPORT_PERIOD,
 ) -> DataFrame:
     """The alerts of one component type and protocol within a period."""
+    raw = read_table(spark, source, "raw_telemetry")
     alerts = filter_rows(
-        stg_telemetry(spark, source, [*trends.TREND_FIELDS, "maintenance_protocol"]),
+        staging.stage_telemetry(raw, [*trends.TREND_FIELDS, "maintenance_protocol"]),
         equals={"component_type": component_type},
         isin={"status": ALERT_STATUSES},
         date_range={"reading_timestamp": period},
     )
     # The protocol is tested last because it is the one condition that needs the JSON.
-    return alerts.where(F.col("maintenance_protocol") == protocol).select(
+    return filter_computed(alerts, F.col("maintenance_protocol") == protocol).select(
         "reading_id",
         "component_id",
         "aircraft_id",
@@ -101,18 +105,18 @@ def earliest_readings(spark: SparkSession, source: str, count: int = 20) -> Data
 
 def sensor_trends(spark: SparkSession, source: str) -> DataFrame:
     """Every reading with its component's previous values, rolling figures and recency rank."""
-    return trends.sensor_trends(stg_telemetry(spark, source), _reading_count(spark, source))
+    return trends.sensor_trends(_timed_readings(spark, source), _reading_count(spark, source))
 
 
 def sensor_trends_by_time(spark: SparkSession, source: str) -> DataFrame:
     """Every distinct reading with rolling figures over true 7 and 14 days."""
-    telemetry = stg_telemetry(spark, source, trends.TREND_FIELDS)
+    telemetry = _timed_readings(spark, source)
     return trends.sensor_trends_by_time(telemetry, _reading_count(spark, source))
 
 
 def latest_readings(spark: SparkSession, source: str) -> DataFrame:
     """Each component's current condition."""
-    return trends.latest_readings(read_table(spark, source, "raw_telemetry"))
+    return trends.latest_readings(staging.time_readings(read_table(spark, source, "raw_telemetry")))
 
 
 def status_history(spark: SparkSession, source: str) -> DataFrame:
@@ -133,7 +137,7 @@ def status_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Each component's unbroken runs of alerts."""
-    telemetry = reading_severities(spark, source)
+    telemetry = _timed_readings(spark, source)
     return degradation.alert_episodes(telemetry, _reading_count(spark, source))
 
 

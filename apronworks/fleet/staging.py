@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronworks.fleet.vocabulary import ATTRIBUTES, PROPERTY_FIELDS, SENSORS, SEVERITY
-from apronworks.functions import iso_date, iso_time, json_number, parse_object
+from apronworks.functions import iso_date, iso_time, mistyped_document, parse_object, quoted_number
 
 _READING_COLUMNS = (
     "reading_id",
@@ -35,29 +35,36 @@ def time_readings(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reading_timestamp", iso_time("timestamp")).drop("timestamp")
 
 
-def expand_properties(rows: DataFrame, fields: Sequence[str] = PROPERTY_FIELDS) -> DataFrame:
+def expand_properties(
+    rows: DataFrame, fields: Sequence[str] = PROPERTY_FIELDS, only_if: Column | None = None
+) -> DataFrame:
     """Replace the ``properties`` JSON with the named fields, all null if it is unreadable.
 
     Parsing is the dearest step of most fleet jobs, and Spark cannot prune inside it. So ask only
-    for the fields that are needed, and filter or limit the rows first where possible.
+    for the fields that are needed, as late as possible, and ``only_if`` a row needs them. Rows
+    that are staged already are returned as they are.
     """
     if unknown := set(fields) - set(PROPERTY_FIELDS):
         raise ValueError(f"not fields of a reading's properties: {sorted(unknown)}")
     kept = [name for name in rows.columns if name != "properties"]
-    if not fields:
+    if not fields or "properties" not in rows.columns:
         return rows.select(kept)
 
     declared = [f"{name} {_SCALAR_TYPES[name]}" for name in fields if name in _SCALAR_TYPES]
-    if sensors := [f"{name} variant" for name in fields if name in SENSORS]:
+    if sensors := [f"{name} double" for name in fields if name in SENSORS]:
         declared.append(f"sensor_readings struct<{', '.join(sensors)}>")
-    parsed = rows.withColumn("properties", parse_object("properties", ", ".join(declared)))
-    columns = [
-        json_number(f"properties.sensor_readings.{name}").alias(name)
-        if name in SENSORS
-        else f"properties.{name}"
-        for name in fields
-    ]
-    return parsed.select(*kept, *columns)
+    text = "properties" if only_if is None else F.when(only_if, F.col("properties"))
+    return (
+        rows.withColumn("properties", parse_object(text, ", ".join(declared)))
+        .withColumn("_mistyped", mistyped_document("properties"))
+        .select(*kept, *[_sensor(n) if n in SENSORS else f"properties.{n}" for n in fields])
+    )
+
+
+def _sensor(name: str) -> Column:
+    """A sensor's value, which some gateways send as a quoted number."""
+    path = f"sensor_readings.{name}"
+    return F.coalesce(f"properties.{path}", quoted_number("_mistyped", f"$.{path}")).alias(name)
 
 
 def stage_telemetry(raw: DataFrame, fields: Sequence[str] = PROPERTY_FIELDS) -> DataFrame:
@@ -78,7 +85,7 @@ def flatten_telemetry(raw: DataFrame, strict: bool = False) -> DataFrame:
         stop = F.raise_error(F.format_string("reading %s has unreadable properties", "reading_id"))
         rows = rows.withColumn("_fields", F.when(unreadable, stop).otherwise(F.col("_fields")))
     kept = [name for name in raw.columns if name != "properties"]
-    return rows.select(*kept, "_fields.*")
+    return rows.select(*kept, *[f"_fields.{name}" for name in types])
 
 
 def has_unreadable_properties() -> Column:

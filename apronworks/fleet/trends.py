@@ -2,16 +2,18 @@
 
 A component's readings form a series, ordered by time (undated ones first) and then by id. One
 component can hold a large share of all readings, so no function here gives a series to one task.
-Each takes ``total``, an upper bound on the number of readings, which saves counting them.
+
+The functions take staged readings, or timed ones whose properties they then parse as late as they
+can. ``total`` is an upper bound on the number of readings, which saves counting them.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from apronworks.fleet.staging import expand_properties, time_readings
-from apronworks.fleet.vocabulary import SEVERITY, is_alert
+from apronworks.fleet.staging import expand_properties
+from apronworks.fleet.vocabulary import PROPERTY_FIELDS, SEVERITY, is_alert
 from apronworks.functions import boundary_diff
-from apronworks.operators.segments import Segments, file_position, without_segments
+from apronworks.operators.segments import Segments, file_position
 from apronworks.operators.selection import top_per_group
 from apronworks.operators.trailing import (
     greatest_before,
@@ -28,6 +30,15 @@ TREND_FIELDS = ("pressure_psi", "temp_c", SEVERITY)
 MEAN_SPAN = 7
 SPREAD_SPAN = 14
 
+_TREND_LEAD = (
+    "reading_id",
+    "component_id",
+    "aircraft_id",
+    "component_type",
+    "reading_timestamp",
+    "status",
+)
+
 
 def previous_values(series: WindowSpec) -> dict[str, Column]:
     """The preceding reading's pressure, temperature and severity, null or not."""
@@ -50,6 +61,12 @@ def minutes_since_last_alert(series: WindowSpec) -> Column:
     return boundary_diff("minute", F.lag(_alert_time()).over(series), "reading_timestamp")
 
 
+def recency_rank(series: WindowSpec) -> Column:
+    """The reading's number counted from the newest, without sorting a second time."""
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.count("*").over(whole) - F.row_number().over(series) + 1
+
+
 def _alert_time() -> Column:
     return F.when(is_alert(), F.col("reading_timestamp"))
 
@@ -67,16 +84,19 @@ def sensor_trends(telemetry: DataFrame, total: int | None = None) -> DataFrame:
             "temp_7d_avg": rolling_mean("temp_c", series),
             "severity_14d_std": rolling_stddev(SEVERITY, series),
             "minutes_since_last_alert": minutes_since_last_alert(series),
+            "recency_rank": recency_rank(series),
         }
 
+    seen = [name for name in ("status", "properties", *TREND_FIELDS) if name in telemetry.columns]
     segments = Segments.plan(telemetry, SERIES_KEYS, SERIES_ORDER, total)
     placed = segments.place(telemetry, file_position(telemetry))
-    trends = segments.look_back(placed, SPREAD_SPAN - 1, trend_columns)
-    numbered = segments.running_totals(trends, {"_number": F.lit(1)})
-    ranked = numbered.withColumn("recency_rank", F.col("_number_total") - F.col("_number") + 1)
-    result = without_segments(ranked).drop("_number", "_number_total", "flight_hours_at_reading")
-    first = ["reading_id", "component_id", "aircraft_id", "component_type", "reading_timestamp"]
-    return result.select(*first, *[name for name in result.columns if name not in first])
+    trends = segments.look_back(placed, SPREAD_SPAN - 1, seen, trend_columns, expand_properties)
+    added = [name for name in trends.columns if name not in (*placed.columns, *PROPERTY_FIELDS)]
+    return (
+        segments.with_offsets(trends, placed, {"readings": F.lit(1)})
+        .withColumn("recency_rank", F.col("recency_rank") + F.col("readings_after"))
+        .select(*_TREND_LEAD, *PROPERTY_FIELDS, *added)
+    )
 
 
 def sensor_trends_by_time(telemetry: DataFrame, total: int | None = None) -> DataFrame:
@@ -85,7 +105,7 @@ def sensor_trends_by_time(telemetry: DataFrame, total: int | None = None) -> Dat
     Copies count once, and readings without a component or a time are left out.
     """
     columns = ["reading_id", "component_id", "reading_timestamp"]
-    timed = telemetry.dropna(subset=columns[1:]).select(*columns, "status", *TREND_FIELDS)
+    readings = expand_properties(telemetry, TREND_FIELDS).select(*columns, "status", *TREND_FIELDS)
     rolling = {
         "pressure_7d_avg": trailing_mean("pressure_psi", MEAN_SPAN),
         "temp_7d_avg": trailing_mean("temp_c", MEAN_SPAN),
@@ -93,16 +113,13 @@ def sensor_trends_by_time(telemetry: DataFrame, total: int | None = None) -> Dat
     }
     measures = rolling | {"last_alert": greatest_before(_alert_time())}
     minutes = boundary_diff("minute", "last_alert", "reading_timestamp")
-    trends = with_trailing(timed, "component_id", "reading_timestamp", measures, total)
+    trends = with_trailing(readings, "component_id", "reading_timestamp", measures, total)
     return trends.select(*columns, *rolling, minutes.alias("minutes_since_last_alert"))
 
 
-def latest_readings(raw: DataFrame) -> DataFrame:
-    """Each component's newest reading, with the rolling figures that the trends give it.
-
-    Takes raw telemetry, so that only the few readings that matter are shuffled and parsed.
-    """
-    readings = time_readings(raw).where(F.col("component_id").isNotNull())
+def latest_readings(telemetry: DataFrame) -> DataFrame:
+    """Each component's newest reading, with the rolling figures that the trends give it."""
+    readings = telemetry.where(F.col("component_id").isNotNull())
     newest_first = [F.desc(name) for name in SERIES_ORDER]
     recent = top_per_group(readings, SERIES_KEYS, newest_first, SPREAD_SPAN, "_rank")
 

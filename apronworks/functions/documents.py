@@ -1,29 +1,51 @@
-"""Strict reading of JSON text held in a column."""
+"""Strict reading of JSON text held in a column.
+
+Clean documents, nearly all of them, take a single ``from_json`` pass. Only those in which that pass
+met something unexpected are parsed again, as variants.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from apronworks.functions.columns import ColumnOrName, as_column
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENDED = "__ended"
+_DOUBTFUL = "__doubtful"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DOUBTFUL,
+}
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 
 
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether the text is one whole JSON object. Null also means no."""
+    text = as_column(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_ENDED}"]')))
+    return text.rlike(r"\A\s*\{") & (F.try_variant_get(pair, "$[1]", "string") == _ENDED)
+
+
 def parse_object(text: ColumnOrName, fields: str) -> Column:
-    """A struct of the given fields (DDL), or null unless the text is one whole JSON object.
+    """A struct that has the given fields (DDL), or null unless the text is one whole JSON object.
 
-    ``from_json`` stops at the first closing brace and ignores whatever follows. Parsing
-    ``[<text>,null]`` instead makes it read to the end, still in a single pass.
+    A field of the wrong type is null. ``from_json`` ignores whatever follows the first object, so
+    a marker field replaces the text's last brace: an object that holds it ran to the end.
     """
-    wrapped = F.concat(F.lit("["), as_column(text), F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<struct<{fields}>>", _STANDARD_JSON)
-    # The lambda names the parsed value, so a filter that inlines this expression parses once.
-    return F.transform(F.array(parsed), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
-
-
-def json_number(value: ColumnOrName) -> Column:
-    """A variant as a double, if it is a JSON number or a string holding a plain decimal number."""
-    value = as_column(value)
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    spells_number = value.try_cast("string").rlike(_PLAIN_DECIMAL)
-    return F.when(value.isNotNull() & (is_number | spells_number), value.try_cast("double"))
+    text = as_column(text)
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    marked = F.concat(unclosed, F.lit(f',"{_ENDED}":true}}'))
+    parsed = F.from_json(marked, f"{fields}, {_ENDED} boolean, {_DOUBTFUL} string", _STANDARD_JSON)
+    is_clean = parsed[_ENDED] & parsed[_DOUBTFUL].isNull() & text.endswith("}")
+    return F.when(is_clean | is_json_object(text), parsed)
+
+
+def mistyped_document(parsed: ColumnOrName) -> Column:
+    """The document as a variant if :func:`parse_object` met a wrong type in it, else null."""
+    return F.try_parse_json(as_column(parsed)[_DOUBTFUL])
+
+
+def quoted_number(document: ColumnOrName, path: str) -> Column:
+    """The plain decimal number that a variant spells out at ``path``, such as "84.2", else null."""
+    text = F.try_variant_get(document, path, "string")
+    return F.regexp_substr(text, F.lit(_PLAIN_DECIMAL)).cast("double")

@@ -41,12 +41,12 @@ class TelemetryStore:
         )
 
     def load(self, raw: DataFrame) -> None:
-        """Start the readings from raw telemetry, one row per id, unless they exist already."""
+        """Start the readings from raw telemetry without its copies, unless they exist already."""
         origin = {
             "source_line_id": F.lit(None).cast("long"),
             "delivered_at": F.lit(None).cast("timestamp_ntz"),
         }
-        self.readings.replace(_dated(raw.dropDuplicates(["reading_id"]).withColumns(origin)), 0)
+        self.readings.replace(_dated(raw.distinct().withColumns(origin)), 0)
 
     def apply(self, delivered: DataFrame) -> None:
         """Merge inbox lines. Per reading the latest delivery wins, then the greatest line id.

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from apronworks.sources.scratch import materialize
@@ -30,8 +31,8 @@ _BEND_SCALE = 0.07
 _CYCLE_SCALE = 0.1
 
 _FORECAST_SCHEMA = (
-    "ds date, y bigint, is_future boolean, trend double, yearly double, yhat double, "
-    "yhat_lower double, yhat_upper double"
+    "is_future boolean, trend double, yearly double, yhat double, yhat_lower double, "
+    "yhat_upper double"
 )
 
 
@@ -45,15 +46,21 @@ def forecast(
     """
     if horizon < 0:
         raise ValueError(f"horizon must not be negative, but is {horizon}")
-    schema = StructType([*daily.select(*by).schema, *StructType.fromDDL(_FORECAST_SCHEMA)])
+    given = [f"`{name}` {kind}" for name, kind in daily.select(*by, "ds", "y").dtypes]
+    schema = StructType.fromDDL(", ".join([*given, _FORECAST_SCHEMA]))
+    empty = to_arrow_schema(schema).empty_table()
 
-    def fit(series: pd.DataFrame) -> pd.DataFrame:
+    def fit(keys, series):
         if len(series) < 2:
-            return pd.DataFrame(columns=schema.names)
-        fitted = _forecast_series(series.sort_values("ds"), horizon, coverage)
-        return fitted.assign(**{name: series[name].iloc[0] for name in by})
+            return empty
+        fitted = _forecast_series(series.sort_by("ds"), horizon, coverage)
+        labels = {name: pa.repeat(key, len(series) + horizon) for name, key in zip(by, keys)}
+        return pa.table(labels | fitted)
 
-    return daily.groupBy(*by).applyInPandas(fit, schema)
+    # Series are few bytes but real work, so adaptive execution must not merge them into one task.
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = daily.repartition(tasks, *by) if by else daily
+    return spread.groupBy(*by).applyInArrow(fit, schema)
 
 
 def _ridge(design: np.ndarray, y: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
@@ -63,9 +70,9 @@ def _ridge(design: np.ndarray, y: np.ndarray, penalties: np.ndarray) -> tuple[np
     return weights, float(np.sqrt(np.mean((y - design @ weights) ** 2)))
 
 
-def _forecast_series(series: pd.DataFrame, horizon: int, coverage: float) -> pd.DataFrame:
-    y, known = series["y"].to_numpy(float), len(series)
-    history = series["ds"].to_numpy().astype("datetime64[D]")
+def _forecast_series(series: pa.Table, horizon: int, coverage: float) -> dict:
+    y, known = series["y"].to_numpy().astype(float), len(series)
+    history = series["ds"].to_numpy()
     dates = np.concatenate([history, history[-1] + np.arange(1, horizon + 1)])
     time = (dates - history[0]) / (history[-1] - history[0])
     places = np.linspace(0, BEND_RANGE * (known - 1), BENDS + 1).astype(int)
@@ -97,18 +104,16 @@ def _forecast_series(series: pd.DataFrame, horizon: int, coverage: float) -> pd.
     below, above = np.quantile(y - yhat[:known], [tail, 1 - tail])
     drift_variance = np.sum(trend_weights[2:] ** 2) * np.maximum(time - 1, 0) ** 3 / 3
     drift = NormalDist().inv_cdf(1 - tail) * np.sqrt(drift_variance)
-    return pd.DataFrame(
-        {
-            "ds": dates.astype(object),
-            "y": pd.array([*series["y"], *[None] * horizon], dtype="Int64"),
-            "is_future": time > 1,
-            "trend": trend,
-            "yearly": yearly,
-            "yhat": yhat,
-            "yhat_lower": yhat - np.hypot(min(below, 0), drift),
-            "yhat_upper": yhat + np.hypot(max(above, 0), drift),
-        }
-    )
+    return {
+        "ds": dates,
+        "y": pa.chunked_array([*series["y"].chunks, pa.nulls(horizon, series["y"].type)]),
+        "is_future": time > 1,
+        "trend": trend,
+        "yearly": yearly,
+        "yhat": yhat,
+        "yhat_lower": yhat - np.hypot(min(below, 0), drift),
+        "yhat_upper": yhat + np.hypot(max(above, 0), drift),
+    }
 
 
 def backtest(daily: DataFrame, horizon: int = HORIZON, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apronworks.fleet import components, health
+from apronworks.fleet import health
 from apronworks.fleet import queries as fleet
 from apronworks.ml import classifiers, effects, explain, features, forecast
 from apronworks.ml.classifiers import Classifier
@@ -16,7 +16,7 @@ from apronworks.ml.features import KEY, NUMERIC_FEATURES, SEED
 from apronworks.sources.scratch import materialize, output_folder
 from apronworks.sources.tables import write_table
 from apronworks.stats.labels import LABEL, median_label
-from apronworks.stats.queries import component_outcomes
+from apronworks.stats.queries import component_labels, component_outcomes
 
 
 def imputed_features(spark: SparkSession, source: str) -> DataFrame:
@@ -32,11 +32,8 @@ def feature_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def component_split(spark: SparkSession, source: str) -> DataFrame:
     """Each component's label, and whether the classifiers train or are tested on it."""
-    outcomes = components.component_outcomes(
-        fleet.stg_components(spark, source), fleet.reading_severities(spark, source)
-    )
-    labelled = median_label(outcomes.select(KEY, "critical_count"))
-    return features.train_test_split(labelled.select(KEY, LABEL), stratify=[LABEL])
+    labels = component_labels(spark, source).select(KEY, LABEL)
+    return features.train_test_split(labels, stratify=[LABEL])
 
 
 def failure_examples(

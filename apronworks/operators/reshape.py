@@ -44,16 +44,6 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFram
     return joined.select(*rows.columns, *added)
 
 
-def drop_null_groups(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the aggregated rows that have a null key.
-
-    Spark would push a plain filter below the aggregate and compute the keys a second time for
-    every input row, which is dear when they are parsed from text. A generator stays where it is.
-    """
-    has_null = F.array_contains(F.array(*[F.col(key).isNull() for key in keys]), True)
-    return groups.select(F.inline(F.when(~has_null, F.array(F.struct("*")))))
-
-
 def with_every_name(
     summary: DataFrame, column: str, names: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:

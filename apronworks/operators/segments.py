@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from apronworks.operators.reshape import attach, named
-from apronworks.operators.selection import top_per_group
+from apronworks.operators.selection import sort_prefix, top_per_group
 from apronworks.sources.scratch import materialize
 
 SEGMENT_ROWS_SETTING = "spark.apronworks.segmentRows"
@@ -34,6 +34,7 @@ FIRST_SEGMENT = "_first_segment"
 LAST_SEGMENT = "_last_segment"
 
 _SEGMENTS_PER_PARTITION = 4
+_FEWEST_SEGMENTS = 4
 _SAMPLES_PER_SEGMENT = 32
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -51,22 +52,22 @@ def segment_rows(spark: SparkSession, total: int) -> int:
 def file_position(rows: DataFrame) -> Column | None:
     """A number that tells exact copies apart, the same in every pass and every retry of a task.
 
-    It hashes the row's place in its Parquet file. Rows that do not come straight from one have none.
+    It is the row's place in its Parquet file. Rows that do not come straight from one have none.
     """
     try:
-        origin = rows.metadataColumn("_metadata")
-        position = F.xxhash64(origin["file_name"], origin["row_index"])
+        position = rows.metadataColumn("_metadata")["row_index"]
         rows.select(position)
     except AnalysisException:
         return None
-    return position
+    return F.hash(position)
 
 
 @dataclass(frozen=True, eq=False)
 class Segments:
     """How the series of a frame are cut. A series shares ``keys`` and ascends by ``order``.
 
-    Nulls sort first. Rows that tie in keys and order must be interchangeable.
+    Nulls sort first. Rows that tie in keys and order must be interchangeable. ``is_long`` picks the
+    rows of the series that are cut, and ``has_long_ties`` says whether a tie outgrows a segment.
     """
 
     keys: Sequence[str]
@@ -74,6 +75,7 @@ class Segments:
     cut_count: int = 0
     cuts: Column | None = None
     is_long: Column | None = None
+    has_long_ties: bool = False
 
     @classmethod
     def plan(
@@ -85,116 +87,134 @@ class Segments:
         """
         total = rows.count() if total is None else total
         size = segment_rows(rows.sparkSession, total)
-        if total <= size:
+        if total <= _FEWEST_SEGMENTS * size:
             return cls(keys, order)
 
         stride = min(_SAMPLES_PER_SEGMENT, size)
         sample = rows.select(*keys, *order).sample(stride / size, seed=0)
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         chosen = sample.withColumn("_number", number).where(F.col("_number") % stride == 0)
-        cut_count, cuts, *long_keys = chosen.agg(
+        repeats = F.count("*").over(Window.partitionBy(*sample.columns)).cast("int")
+        chosen = chosen.select(F.struct(*sample.columns).alias("row"), repeats.alias("repeats"))
+        cut_count, most_repeats, cuts, *long_keys = chosen.agg(
             F.count("*"),
-            F.to_json(F.collect_list(F.struct(*sample.columns)), _EXACT_JSON),
-            *[F.collect_set(F.struct(key)) for key in keys],
+            F.max("repeats"),
+            F.to_json(F.collect_list(F.struct("*")), _EXACT_JSON),
+            *[F.collect_set(F.struct(F.col("row")[key])) for key in keys],
         ).first()
         if not cut_count:
             return cls(keys, order)
 
-        # Both become constants of the plan: the search needs no join, and the filter reaches the scan.
-        cuts = F.sort_array(F.from_json(F.lit(cuts), ArrayType(sample.schema), _EXACT_JSON))
+        # As constants of the plan, the cuts need no join and the filter reaches the scan.
+        cuts = F.sort_array(F.from_json(F.lit(cuts), ArrayType(chosen.schema), _EXACT_JSON))
         tests = [_is_among(key, [row[0] for row in found]) for key, found in zip(keys, long_keys)]
-        return cls(keys, order, cut_count, cuts, reduce(operator.and_, tests, F.lit(True)))
+        is_long = reduce(operator.and_, tests, F.lit(True))
+        return cls(keys, order, cut_count, cuts, is_long, most_repeats > 1)
 
     @property
     def partition(self) -> list[str]:
         """The columns that name a piece of a series."""
-        return [*self.keys, SEGMENT] if self.cut_count else list(self.keys)
+        return [SEGMENT, *self.keys]
+
+    @property
+    def window(self) -> WindowSpec:
+        """The rows of one piece, in order."""
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
 
     def place(self, rows: DataFrame, spread_ties: Column | None = None) -> DataFrame:
         """Add each row's segment. The other methods take rows placed like this.
 
-        Rows that tie with a cut fit any segment from ``FIRST_SEGMENT`` to ``LAST_SEGMENT``. They
-        are dealt out among those by the number ``spread_ties``, or else stay together.
+        A tie that outgrows a segment fits any from ``FIRST_SEGMENT`` to ``LAST_SEGMENT``. Its rows
+        are dealt out among those by the number ``spread_ties``; without one, ties stay together.
         """
+        whole = sort_prefix(self.keys)
         if not self.cut_count:
-            return rows
-        first, last = F.col(FIRST_SEGMENT), F.col(LAST_SEGMENT)
-        segment = first if spread_ties is None else first + F.pmod(spread_ties, last - first + 1)
-        bounds = {
-            FIRST_SEGMENT: self._count_cuts(operator.lt),
-            LAST_SEGMENT: self._count_cuts(operator.le),
-        }
-        return rows.withColumns(bounds).withColumn(SEGMENT, segment.cast("int"))
+            return rows.withColumn(SEGMENT, whole)
+
+        # A binary search for the number of cuts before the row, unrolled so that it is compiled.
+        row, first, last = F.col("_row"), F.col(FIRST_SEGMENT), F.col(LAST_SEGMENT)
+        sought = F.when(self.is_long, F.struct(*self.keys, *self.order))
+        rows = rows.withColumns({"_row": sought, FIRST_SEGMENT: F.lit(0)})
+        for power in reversed(range(self.cut_count.bit_length())):
+            is_passed = F.get(self.cuts, first + (2**power - 1))["row"] < row
+            rows = rows.withColumn(FIRST_SEGMENT, first + F.when(is_passed, 2**power).otherwise(0))
+
+        ties, segment = F.lit(0), first
+        if self.has_long_ties and spread_ties is not None:
+            next_cut = F.get(self.cuts, first)
+            ties = F.when(next_cut["row"] == row, next_cut["repeats"]).otherwise(0)
+            segment = first + F.pmod(spread_ties, last - first + 1).cast("int")
+        rows = rows.withColumn(LAST_SEGMENT, first + ties).drop("_row")
+        return rows.withColumn(SEGMENT, F.when(self.is_long, segment).otherwise(whole))
 
     def look_back(
         self,
         placed: DataFrame,
         depth: int,
+        seen: Sequence[str],
         columns: Callable[[WindowSpec], Mapping[str, Column]],
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """Add ``columns(window)``, which may look at up to ``depth`` preceding rows of the series.
+        """Add ``columns(window)``, which may read the ``seen`` columns of ``depth`` preceding rows.
 
         Each segment borrows the rows that precede it, and drops them again after the window.
+        Costly row-by-row work belongs in ``prepare``, which runs once those rows have been chosen.
         """
-        piece = Window.partitionBy(*self.partition)
         if not self.cut_count:
-            return placed.withColumns(columns(piece.orderBy(*self.order)))
+            return prepare(placed).withColumns(columns(self.window))
 
-        newest_first = [F.desc(name) for name in self.order]
-        tails = top_per_group(placed.where(self.is_long), self.partition, newest_first, depth)
+        narrow = placed.where(self.is_long).select(*self.partition, *self.order, *seen)
+        tails = top_per_group(narrow, self.partition, [F.desc(name) for name in self.order], depth)
         ahead = Window.partitionBy(*self.keys).orderBy(SEGMENT, *self.order).rowsBetween(1, depth)
         lent = (
             tails.withColumn("_borrowers", F.collect_set(SEGMENT).over(ahead))
             .withColumn(SEGMENT, F.explode(F.array_remove("_borrowers", F.col(SEGMENT))))
-            .select(*placed.columns, F.lit(False).alias("_own"))
+            .select(*narrow.columns, F.lit(False).alias("_own"))
         )
-        padded = placed.withColumn("_own", F.lit(True)).unionByName(lent)
-        windowed = padded.withColumns(columns(piece.orderBy(*self.order, "_own")))
-        return windowed.where("_own").drop("_own")
+        padded = placed.withColumn("_own", F.lit(True)).unionByName(lent, allowMissingColumns=True)
+        window = Window.partitionBy(*self.partition).orderBy(*self.order, "_own")
+        return prepare(padded).withColumns(columns(window)).where("_own").drop("_own")
 
-    def running_totals(self, placed: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-        """Sum each non-null amount along the series.
+    def with_offsets(
+        self, rows: DataFrame, placed: DataFrame, amounts: Mapping[str, Column]
+    ) -> DataFrame:
+        """Add ``<name>_before`` and ``<name>_after`` to rows that have a segment.
 
-        Adds ``<name>``, the sum up to and including the row, and ``<name>_total``, that of the
-        whole series. An amount of 1 gives the row's number and the length of its series.
+        They sum each amount over the ``placed`` rows in earlier and in later segments of the series.
         """
-        piece = Window.partitionBy(*self.partition).orderBy(*self.order)
-        so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        local = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        others = Window.partitionBy(*self.keys).rowsBetween(Window.unboundedPreceding, -1)
+        carried = {
+            f"{name}_{side}": F.sum(name).over(others.orderBy(order))
+            for name in amounts
+            for side, order in (("before", F.asc(SEGMENT)), ("after", F.desc(SEGMENT)))
+        }
         if not self.cut_count:
-            totals = {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
-            return placed.withColumns(local | totals)
+            return rows.withColumns({name: F.lit(0) for name in carried})
 
-        series = Window.partitionBy(*self.keys)
-        earlier = series.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+        sums = {name: F.sum(amount) for name, amount in amounts.items()}
         offsets = (
             placed.where(self.is_long)
             .groupBy(self.partition)
-            .agg(*named({name: F.sum(amount) for name, amount in amounts.items()}))
-            .select(
-                *self.partition,
-                F.struct(*named({n: F.sum(n).over(earlier) for n in amounts})).alias("_before"),
-                F.struct(*named({n: F.sum(n).over(series) for n in amounts})).alias("_total"),
-            )
+            .agg(*named(sums))
+            .select(*self.partition, *named(carried))
         )
-        columns = {}
-        for name, amount in amounts.items():
-            columns[name] = local[name] + F.coalesce(F.col("_before")[name], F.lit(0))
-            columns[f"{name}_total"] = F.coalesce(F.col("_total")[name], F.sum(amount).over(whole))
-        joined = attach(placed, F.broadcast(offsets), self.partition)
-        return joined.withColumns(columns).drop("_before", "_total")
-
-    def _count_cuts(self, precedes: Callable[[Column, Column], Column]) -> Column:
-        """The number of cuts that precede a row of a long series, by binary search."""
-        row = F.struct(*self.keys, *self.order)
-        steps = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
+        joined = attach(rows, F.broadcast(offsets), self.partition)
+        return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in carried})
 
-        def advance(passed: Column, step: Column) -> Column:
-            cut = F.get(self.cuts, passed + step - 1)
-            return F.when(precedes(cut, row), passed + step).otherwise(passed)
+    def running_totals(self, placed: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+        """Sum each non-null amount along the series.
 
-        return F.when(self.is_long, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        Adds ``<name>``, the sum up to and including the row, and ``<name>_total``, that of the
+        whole series. An amount of 1 gives the row's number and the length of its series.
+        """
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {}
+        for name, amount in amounts.items():
+            before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
+            totals[name] = before + F.sum(amount).over(so_far)
+            totals[f"{name}_total"] = before + F.sum(amount).over(whole) + after
+        return self.with_offsets(placed, placed, amounts).select(*placed.columns, *named(totals))
 
 
 def _is_among(name: str, values: Sequence) -> Column:

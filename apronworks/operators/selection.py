@@ -1,9 +1,11 @@
 """Choosing rows: filters, the head of an order, and the top of each group."""
 
 import datetime
+import operator
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apronworks.functions import ColumnOrName
@@ -27,12 +29,34 @@ def filter_rows(
     return rows
 
 
+def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were costly to compute.
+
+    Spark would push a plain filter down to the scan and parse the columns a second time there. A
+    generator that emits the row once or not at all stays where it is put.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
+
+
+def drop_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop the rows with a null in any of the columns, by :func:`filter_computed`."""
+    return filter_computed(rows, reduce(operator.and_, [F.col(c).isNotNull() for c in columns]))
+
+
 def ordered_head(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows, led by their ``position``. Each task keeps only its own best."""
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
     return rows.orderBy(*order).limit(count).select(position, "*")
 
 
+def sort_prefix(keys: Sequence[str]) -> Column:
+    """A number to lead a window's partition columns with.
+
+    Spark sorts fastest when the first eight bytes tell rows apart, which is rarely so for ids.
+    """
+    return F.hash(*keys) if keys else F.lit(0)
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],
@@ -46,6 +70,6 @@ def top_per_group(
     ``windowGroupLimitThreshold``), so the largest group sends only ``count`` rows per input task.
     """
     number = position or "_position"
-    ranked = rows.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    top = ranked.where(F.col(number) <= count)
+    group = Window.partitionBy(sort_prefix(keys), *keys).orderBy(*order)
+    top = rows.withColumn(number, F.row_number().over(group)).where(F.col(number) <= count)
     return top if position else top.drop(number)

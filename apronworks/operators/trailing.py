@@ -1,7 +1,8 @@
 """Figures over a trailing span of time, for series of any length and density.
 
 Spark re-aggregates a sliding frame for every row, which is quadratic in a dense series. Here a span
-is the difference of two running sums, which is linear, and exact because the sums are decimal.
+is the difference of two running sums, which is linear. Values are split into parts whose sums
+lose nothing when subtracted.
 
 A long series is cut by *phase*, the time modulo a period that divides every span: with weekly spans,
 one segment might hold every Monday morning. Both ends of a row's span then fall in its own segment,
@@ -19,70 +20,76 @@ from pyspark.sql import functions as F
 from apronworks.functions.temporal import MICROS_PER_DAY, epoch_micros
 from apronworks.operators.reshape import named
 from apronworks.operators.segments import FIRST_SEGMENT, LAST_SEGMENT, SEGMENT, Segments
+from apronworks.operators.selection import drop_nulls
 
 _AT = "_at"
 _PHASE = "_phase"
-_FIXED_POINT = "decimal(28,15)"
+_OUTSIZE = 1e9
 
 Combine = Callable[[Column | str], Column]
 
 
 @dataclass(frozen=True, eq=False)
 class Measure:
-    """A trailing figure: what each row contributes, how contributions add up, and the result.
+    """A trailing figure: the ``parts`` that each row contributes, and how to ``finish`` their totals.
 
-    ``finish`` gets the parts and the series as a window ordered by time in microseconds.
+    With ``days``, parts are summed over the rows later than that long ago and not later than the
+    row itself. Without, their greatest value among all strictly earlier rows is taken.
     """
 
     parts: Sequence[Column]
-    combine: Combine
-    finish: Callable[[Sequence[Column], WindowSpec], Column]
+    finish: Callable[..., Column]
     days: int = 0
 
+    @property
+    def combine(self) -> Combine:
+        """The aggregate that totals a part."""
+        return F.sum if self.days else F.max
 
-def _span_sums(parts: Sequence[Column], series: WindowSpec, days: int) -> list[Column]:
-    until_now = series.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    expired = series.rangeBetween(Window.unboundedPreceding, -days * MICROS_PER_DAY)
-    sums = [(F.sum(part).over(until_now), F.sum(part).over(expired)) for part in parts]
-    return [F.coalesce(now - then, now) for now, then in sums]
+    def total(self, part: str, series: WindowSpec) -> Column:
+        """A part's total for each row of a series that is ordered by time in microseconds."""
+
+        def until(offset: int) -> Column:
+            return self.combine(part).over(series.rangeBetween(Window.unboundedPreceding, offset))
+
+        if not self.days:
+            return until(-1)
+        now, expired = (F.coalesce(until(-n * MICROS_PER_DAY), F.lit(0)) for n in (0, self.days))
+        return now - expired
 
 
 def trailing_mean(column: str, days: int) -> Measure:
-    """The mean of the non-null values later than ``days`` ago and not later than the row."""
+    """The mean of the column's non-null values over the last ``days``."""
     value = F.col(column)
-    fixed = value.try_cast(_FIXED_POINT)
-    # Values too large for fixed point are summed apart, so they leave no trace once they expire.
-    oversize = F.when(fixed.isNull(), value)
+    # Whole numbers add up exactly, and what is left of them stays small. Outsize values are summed
+    # apart, so that they leave no rounding error behind once they have expired.
+    ordinary = F.when(F.abs(value) < _OUTSIZE, value)
+    outsize = F.when(ordinary.isNull(), value)
 
-    def finish(parts: Sequence[Column], series: WindowSpec) -> Column:
-        count, total, oversize_count, oversize_total = _span_sums(parts, series, days)
-        rest = F.when(oversize_count > 0, oversize_total).otherwise(0)
-        return F.try_divide(F.coalesce(total.cast("double"), F.lit(0)) + rest, count)
+    def finish(count: Column, outsizes: Column, whole: Column, fraction: Column, rest: Column):
+        return F.try_divide(whole + fraction + F.when(outsizes > 0, rest).otherwise(0), count)
 
-    counts = [part.isNotNull().cast("long") for part in (value, oversize)]
-    return Measure([counts[0], fixed, counts[1], oversize], F.sum, finish, days)
+    counts = [part.isNotNull().cast("long") for part in (value, outsize)]
+    return Measure([*counts, F.rint(ordinary), ordinary - F.rint(ordinary), outsize], finish, days)
 
 
 def trailing_stddev(column: str, days: int) -> Measure:
-    """The sample standard deviation of an integer column over the same kind of span."""
+    """The sample standard deviation of a 32-bit integer column over the last ``days``."""
     value = F.col(column).cast("long")
 
-    def finish(parts: Sequence[Column], series: WindowSpec) -> Column:
-        count, total, squares = _span_sums(parts, series, days)
-        spread = (count * squares - total * total).cast("double")
+    def finish(count: Column, *sums: Column) -> Column:
+        total, high, low = (part.cast("decimal(38,0)") for part in sums)
+        spread = (count * (high * 2**31 + low) - total * total).cast("double")
         return F.when(count > 1, F.sqrt(spread / count / (count - 1)))
 
-    powers = [power.cast("decimal(20,0)") for power in (value, value * value)]
-    return Measure([value.isNotNull().cast("long"), *powers], F.sum, finish, days)
+    # Squares are summed in two halves, neither of which can overflow.
+    halves = [F.shiftright(value * value, 31), value * value % 2**31]
+    return Measure([value.isNotNull().cast("long"), value, *halves], finish, days)
 
 
 def greatest_before(value: Column) -> Measure:
     """The greatest value among strictly earlier rows, however far back."""
-
-    def finish(parts: Sequence[Column], series: WindowSpec) -> Column:
-        return F.max(parts[0]).over(series.rangeBetween(Window.unboundedPreceding, -1))
-
-    return Measure([value], F.max, finish)
+    return Measure([value], lambda greatest: greatest)
 
 
 def with_trailing(
@@ -94,7 +101,8 @@ def with_trailing(
 ) -> DataFrame:
     """Add the measures to each distinct row, over the rows that share its ``key``.
 
-    ``time`` is a non-null zone-less timestamp. ``total`` is as in :meth:`Segments.plan`.
+    ``time`` is a zone-less timestamp. Rows without a key or a time are left out. ``total`` is as
+    in :meth:`Segments.plan`.
     """
     period = (math.gcd(*[measure.days for measure in measures.values()]) or 1) * MICROS_PER_DAY
 
@@ -106,7 +114,8 @@ def with_trailing(
     combines = {p: measure.combine for n, measure in measures.items() for p in part_names[n]}
 
     segments = Segments.plan(with_clock(rows), [key], [_PHASE], total)
-    placed = segments.place(with_clock(rows.distinct()), F.xxhash64(*rows.columns))
+    timed = with_clock(drop_nulls(rows, [key, time]).distinct())
+    placed = segments.place(timed, F.xxhash64(*rows.columns))
     placed = placed.withColumns(parts | {"_own": F.lit(True)})
     if segments.cut_count:
         # Rows of an instant that is spread over segments contribute through their stand-in only.
@@ -116,8 +125,9 @@ def with_trailing(
         placed = muted.unionByName(stand_ins, allowMissingColumns=True)
 
     series = Window.partitionBy(*segments.partition).orderBy(_AT)
-    results = {n: m.finish([F.col(p) for p in part_names[n]], series) for n, m in measures.items()}
-    return placed.select(*rows.columns, *named(results), "_own").where("_own").drop("_own")
+    totals = {p: measure.total(p, series) for n, measure in measures.items() for p in part_names[n]}
+    results = {n: measure.finish(*map(F.col, part_names[n])) for n, measure in measures.items()}
+    return placed.withColumns(totals).where("_own").select(*rows.columns, *named(results))
 
 
 def _stand_ins(placed: DataFrame, key: str, combines: Mapping[str, Combine]) -> DataFrame:

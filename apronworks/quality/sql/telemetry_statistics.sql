@@ -6,5 +6,6 @@ FROM (
     SELECT sensor AS column_name, value FROM sensor_values
     UNION ALL SELECT 'alert_severity_score', alert_severity_score FROM stg_telemetry
     UNION ALL SELECT 'flight_hours_at_reading', flight_hours_at_reading FROM stg_telemetry
+    UNION ALL SELECT unnest(['alert_severity_score', 'flight_hours_at_reading']), NULL
 )
 GROUP BY ALL

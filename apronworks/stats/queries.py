@@ -11,31 +11,41 @@ from apronworks.stats.protocols import ARMS, PROTOCOL
 _BY_TYPE = ["component_type"]
 
 
+def _unlabelled_outcomes(spark: SparkSession, source: str) -> DataFrame:
+    registry = fleet.stg_components(spark, source)
+    return components.component_outcomes(registry, fleet.reading_severities(spark, source))
+
+
 def component_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Each registered component's outcome; it failed if its critical count reaches the median."""
-    registry, telemetry = fleet.stg_components(spark, source), fleet.reading_severities(spark, source)
-    return median_label(components.component_outcomes(registry, telemetry))
+    return median_label(_unlabelled_outcomes(spark, source))
+
+
+def component_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The same labels without the severities, so that no JSON is read."""
+    registry, telemetry = fleet.stg_components(spark, source), fleet.reading_statuses(spark, source)
+    return median_label(components.critical_counts(registry, telemetry))
 
 
 def severity_t_tests(spark: SparkSession, source: str) -> DataFrame:
     """Per component type, whether mean severity differs between the two protocols."""
-    typed = component_outcomes(spark, source).dropna(subset=_BY_TYPE)
+    typed = _unlabelled_outcomes(spark, source).dropna(subset=_BY_TYPE)
     return significance.welch_t_test(typed, PROTOCOL, "avg_severity", ARMS, _BY_TYPE)
 
 
 def protocol_failure_table(spark: SparkSession, source: str) -> DataFrame:
     """Observed and expected components for every protocol and label."""
-    return significance.contingency_table(component_outcomes(spark, source), PROTOCOL, LABEL)
+    return significance.contingency_table(component_labels(spark, source), PROTOCOL, LABEL)
 
 
 def failure_chi_square_tests(spark: SparkSession, source: str) -> DataFrame:
     """Per component type, whether failure is independent of the protocol."""
-    typed = component_outcomes(spark, source).dropna(subset=_BY_TYPE)
+    typed = component_labels(spark, source).dropna(subset=_BY_TYPE)
     return significance.chi_square_test(typed, PROTOCOL, LABEL, _BY_TYPE)
 
 
 def failure_rate_intervals(spark: SparkSession, source: str) -> DataFrame:
     """The failure rate with its 95% interval, per protocol and component type."""
     groups = [PROTOCOL, *_BY_TYPE]
-    known = component_outcomes(spark, source).dropna(subset=groups)
+    known = component_labels(spark, source).dropna(subset=groups)
     return significance.wilson_interval(known, LABEL, groups)
