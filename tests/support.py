@@ -116,3 +116,10 @@ def assert_same(got: DataFrame | list[dict], expected: list[dict], tolerance: fl
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run, or the one it ran if the frame has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def pairwise_auc(scored: Sequence[tuple[int, float]]) -> float:
+    """The area under the ROC curve of (label, score) pairs, by comparing all of them."""
+    positives, negatives = ([s for label, s in scored if label == wanted] for wanted in (1, 0))
+    wins = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
+    return wins / (len(positives) * len(negatives))
