@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from apronworks.fleet.vocabulary import PREDICTIVE
 from apronworks.functions import flag
-from apronworks.ml.classifiers import SCORES_SCHEMA, Classifier, fit_logistic
+from apronworks.ml.classifiers import SCORES_SCHEMA
 from apronworks.ml.examples import Examples
 from apronworks.ml.features import SEED, TEST, TEST_SHARE
+from apronworks.ml.logistic import fit_logistic
 from apronworks.sources.tables import literal_table
 from apronworks.stats.labels import LABEL
 from apronworks.stats.roc import roc_auc
@@ -17,9 +18,6 @@ from apronworks.stats.roc import roc_auc
 EFFECT_FEATURES = ("avg_severity", "max_severity", "protocol")
 TERMS = ("intercept", *EFFECT_FEATURES)
 
-# The coefficients are the result here, so the fit runs until it can no longer improve.
-_TOLERANCE = 1e-12
-
 _TERMS_SCHEMA = (
     "term string, coefficient double, direction string, components bigint, test_rows bigint, "
     "test_auc double"
@@ -38,10 +36,6 @@ def _examples(outcomes: DataFrame, test_share: float, seed: int) -> Examples:
     return Examples.prepare(rows, EFFECT_FEATURES, (), test_share, seed, stratified=False)
 
 
-def _coefficients(classifier: Classifier) -> list[float]:
-    return [classifier.model.intercept, *classifier.model.coefficients.toArray().tolist()]
-
-
 def held_out_effects(
     outcomes: DataFrame,
     test_share: float = TEST_SHARE,
@@ -55,13 +49,13 @@ def held_out_effects(
     spark, examples = outcomes.sparkSession, _examples(outcomes, test_share, seed)
     if allow_single_class and not examples.has_both_classes:
         return Effects(literal_table(spark, [], _TERMS_SCHEMA), literal_table(spark, [], SCORES_SCHEMA))
-    classifier = fit_logistic(examples, tolerance=_TOLERANCE)
+    classifier = fit_logistic(examples)
     scores = classifier.scores(TEST)
     auc = roc_auc(scores, F.col(LABEL) == 1, "probability").first().auc
     fit = (examples.count(), examples.count(TEST), auc)
     terms = [
         (term, coefficient, "INCREASES" if coefficient > 0 else "DECREASES", *fit)
-        for term, coefficient in zip(TERMS, _coefficients(classifier))
+        for term, coefficient in zip(TERMS, classifier.weights)
     ]
     return Effects(literal_table(spark, terms, _TERMS_SCHEMA), scores)
 
@@ -71,7 +65,7 @@ def converged_effects(outcomes: DataFrame) -> DataFrame:
     examples = _examples(outcomes, test_share=0.0, seed=SEED)
     coefficients = [None] * len(TERMS)
     if examples.has_both_classes:
-        coefficients = _coefficients(fit_logistic(examples, tolerance=_TOLERANCE))
+        coefficients = fit_logistic(examples).weights
     return literal_table(
         outcomes.sparkSession,
         [(term, coefficient, examples.count()) for term, coefficient in zip(TERMS, coefficients)],

@@ -1,8 +1,8 @@
 """Forecasts of daily counts as a piecewise linear trend plus a yearly cycle.
 
-The model has the form described by Taylor and Letham (2018), fitted by ridge regression. Spark
-reduces the readings to one row per series and day, so a series is bounded by the calendar, and fits
-any number of series side by side.
+The model has the form described by Taylor and Letham (2018), fitted by penalised least squares.
+Spark reduces the readings to one row per series and day, so that a series is bounded by the
+calendar, and fits any number of series side by side.
 """
 
 from collections.abc import Sequence
@@ -27,8 +27,12 @@ HARMONICS = 10
 YEAR_DAYS = 365.25
 
 # The sizes expected of a bend and of the first harmonic, relative to the series' largest value.
-_BEND_SCALE = 0.07
+_BEND_SCALE = 0.05
 _CYCLE_SCALE = 0.1
+_REWEIGHTINGS = 8
+
+# The harmonic of each seasonal term: a sine and a cosine for each.
+_ORDERS = np.repeat(np.arange(1, HARMONICS + 1), 2)
 
 _FORECAST_SCHEMA = (
     "is_future boolean, trend double, yearly double, yhat double, yhat_lower double, "
@@ -63,11 +67,34 @@ def forecast(
     return spread.groupBy(*by).applyInArrow(fit, schema)
 
 
-def _ridge(design: np.ndarray, y: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """Coefficients that minimise the squared errors and squared penalties, and the RMS error."""
-    stacked = np.vstack([design, np.diag(penalties)])
-    weights = np.linalg.lstsq(stacked, np.pad(y, (0, len(penalties))))[0]
-    return weights, float(np.sqrt(np.mean((y - design @ weights) ** 2)))
+def _fit_weights(trend_terms: np.ndarray, cycle_terms: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+    """The most probable weights of both kinds of term. The first two, a straight line, are free."""
+    design, bends = np.hstack([trend_terms, cycle_terms]), slice(2, trend_terms.shape[1])
+    basis, reduced = np.linalg.qr(design)
+    target = np.pad(basis.T @ y, (0, design.shape[1]))
+    size = max(np.abs(y).max(), 1)
+    # Neighbouring days share their trend and season, so their differences measure the noise.
+    noise = max(np.sqrt(np.mean(np.diff(y) ** 2) / 2) / size, 1e-3)
+
+    def fit(first_wave: float) -> np.ndarray:
+        penalties = np.zeros(design.shape[1])
+        penalties[bends] = 1 / _BEND_SCALE
+        penalties[bends.stop :] = np.where(_ORDERS == 1, first_wave, _ORDERS) / _CYCLE_SCALE
+        # Reweighting turns the bends' squared penalty into an absolute one: few, but sharp, bends.
+        for _ in range(_REWEIGHTINGS):
+            weights = np.linalg.lstsq(np.vstack([reduced, np.diag(noise * penalties)]), target)[0]
+            penalties[bends] = (_BEND_SCALE * np.abs(weights[bends]) / size + 1e-8) ** -0.5
+        return weights
+
+    # The fit should match that of a line plus one free wave. Under a year of history such a wave
+    # can swing wildly, so ours is freed only as far as that takes.
+    simple = np.hstack([trend_terms[:, :2], cycle_terms[:, :2]])
+    to_match = 1.02 * np.linalg.norm(y - simple @ np.linalg.lstsq(simple, y)[0]) + 1e-9 * size
+    for restraint in (1, 1e-1, 1e-2, 1e-3, 0):
+        weights = fit(restraint)
+        if np.linalg.norm(y - design @ weights) <= to_match:
+            break
+    return np.split(weights, [bends.stop])
 
 
 def _forecast_series(series: pa.Table, horizon: int, coverage: float) -> dict:
@@ -75,28 +102,13 @@ def _forecast_series(series: pa.Table, horizon: int, coverage: float) -> dict:
     history = series["ds"].to_numpy()
     dates = np.concatenate([history, history[-1] + np.arange(1, horizon + 1)])
     time = (dates - history[0]) / (history[-1] - history[0])
-    places = np.linspace(0, BEND_RANGE * (known - 1), BENDS + 1).astype(int)
-    bends = time[np.unique(places)[1:]]
 
-    line = np.column_stack([np.ones_like(time), time])
-    trend_terms = np.hstack([line, np.maximum(time[:, None] - bends, 0)])
-    order = np.repeat(np.arange(1, HARMONICS + 1), 2)
-    angle = 2 * np.pi * dates.astype(float)[:, None] * order / YEAR_DAYS
+    places = np.linspace(0, BEND_RANGE * (known - 1), BENDS + 1).astype(int)
+    hinges = np.maximum(time[:, None] - time[np.unique(places)[1:]], 0)
+    trend_terms = np.column_stack([np.ones_like(time), time, hinges])
+    angle = 2 * np.pi * dates.astype(float)[:, None] * _ORDERS / YEAR_DAYS
     cycle_terms = np.sin(angle + np.tile([0, np.pi / 2], HARMONICS))
-
-    # A line plus one free wave sets the noise level and the fit to match. Under a year of history
-    # such a wave can swing wildly, so ours is freed only as far as matching that fit takes.
-    _, noise = _ridge(np.hstack([line, cycle_terms[:, :2]])[:known], y, np.zeros(4))
-    size = max(np.abs(y).max(), 1)
-    stiffness = max(noise / size, 1e-3)
-    design = np.hstack([trend_terms, cycle_terms])[:known]
-    for restraint in (1, 1e-1, 1e-2, 1e-3, 0):
-        cycle_penalties = np.where(order == 1, restraint, order) / _CYCLE_SCALE
-        penalties = np.concatenate([[0, 0], np.full(len(bends), 1 / _BEND_SCALE), cycle_penalties])
-        weights, error = _ridge(design, y, stiffness * penalties)
-        if error <= 1.02 * noise + 1e-12 * size:
-            break
-    trend_weights, cycle_weights = np.split(weights, [trend_terms.shape[1]])
+    trend_weights, cycle_weights = _fit_weights(trend_terms[:known], cycle_terms[:known], y)
     trend, yearly = trend_terms @ trend_weights, cycle_terms @ cycle_weights
     yhat = trend + yearly
 

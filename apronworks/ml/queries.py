@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apronworks.fleet import health
 from apronworks.fleet import queries as fleet
-from apronworks.ml import classifiers, effects, explain, features, forecast
+from apronworks.ml import effects, explain, features, forecast
 from apronworks.ml.classifiers import Classifier
 from apronworks.ml.examples import Examples
 from apronworks.ml.features import KEY, NUMERIC_FEATURES, SEED
+from apronworks.ml.logistic import fit_logistic
+from apronworks.ml.trees import fit_boosted_trees, fit_random_forest
 from apronworks.sources.scratch import materialize, output_folder
 from apronworks.sources.tables import write_table
 from apronworks.stats.labels import LABEL, median_label
@@ -50,36 +52,32 @@ def _delivered_scores(spark: SparkSession, classifier: Classifier, output: str |
 
 def logistic_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every component's failure probability by logistic regression."""
-    classifier = classifiers.fit_logistic(failure_examples(spark, source))
-    return _delivered_scores(spark, classifier, output)
+    return _delivered_scores(spark, fit_logistic(failure_examples(spark, source)), output)
 
 
 def forest_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every component's failure probability by a random forest."""
-    classifier = classifiers.fit_random_forest(failure_examples(spark, source))
-    return _delivered_scores(spark, classifier, output)
+    return _delivered_scores(spark, fit_random_forest(failure_examples(spark, source)), output)
 
 
 def boosted_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every component's failure probability by boosted trees."""
-    classifier = classifiers.fit_boosted_trees(failure_examples(spark, source))
-    return _delivered_scores(spark, classifier, output)
+    return _delivered_scores(spark, fit_boosted_trees(failure_examples(spark, source)), output)
 
 
 def top_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The forest's ten most important features. All importances are delivered as a table."""
-    examples = failure_examples(spark, source)
-    importances = explain.feature_importance(classifiers.fit_random_forest(examples), examples)
+    importances = explain.feature_importance(fit_random_forest(failure_examples(spark, source)))
     folder = output_folder(spark, output, "importances")
     return explain.top_features(write_table(importances, folder, "feature_importance"))
 
 
 def shapley_values(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each held-out component's boosted-tree score as a sum of feature contributions."""
-    examples = failure_examples(spark, source)
-    boosted = classifiers.fit_boosted_trees(examples)
-    model_path = boosted.save(output_folder(spark, output, boosted.name))
-    return explain.shapley_values(boosted, examples, model_path)
+    boosted = fit_boosted_trees(failure_examples(spark, source))
+    folder = output_folder(spark, output, boosted.name)
+    boosted.save(folder)
+    return explain.shapley_values(boosted, folder)
 
 
 def shapley_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronworks.operators.reshape import attach, melt, named
-from apronworks.operators.segments import cumulate
+from apronworks.operators.segments import cumulate, segment_rows
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -56,8 +56,11 @@ def summarize(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column, in one pass; None for a column without values."""
+    """The exact median of each column; None for a column without values. ``rows`` is read twice."""
     numbers = rows.select(*[F.col(name).cast("double") for name in columns])
+    total = numbers.count()
+    if total <= segment_rows(rows.sparkSession, total):
+        return dict(zip(columns, numbers.agg(*map(F.median, columns)).first()))
     tallies = ranked_tallies(melt(numbers, columns, "column_name"), ["column_name"], "value")
     found = dict(tallies.groupBy("column_name").agg(quantile(0.5)).collect())
     return {name: found.get(name) for name in columns}
