@@ -79,7 +79,15 @@ class Sink:
     def upsert(self, totals: DataFrame, name: str, keys: Sequence[str]) -> LiveTable:
         """Store a streaming aggregate, writing only the groups that each batch changed."""
         table = self.table(totals.sparkSession, name, totals.schema.toDDL(), keys)
-        return LiveTable([self.for_each_batch(totals, name, table.upsert)], table.read)
+
+        def write(changed: DataFrame, batch_id: int) -> None:
+            if batch_id >= table.next_version():
+                table.upsert(changed, batch_id)
+            else:
+                # A replayed batch is stored already, but must still run for its state to be saved.
+                changed.write.format("noop").mode("append").save()
+
+        return LiveTable([self.for_each_batch(totals, name, write)], table.read)
 
     def table(self, spark: SparkSession, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         """The keyed table of that name in this sink."""

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import json
 import math
 import os
@@ -69,6 +70,18 @@ def write_source(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_delivery(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """Write tables as a supplier would: telemetry as JSON Lines, the others as CSV."""
+    for table, rows in tables.items():
+        if table == "raw_telemetry":
+            (folder / f"{table}.jsonl").write_text("".join(f"{json.dumps(row)}\n" for row in rows))
+            continue
+        with (folder / f"{table}.csv").open("w", newline="", encoding="utf-8") as file:
+            header = [name.upper() for name in rows[0]]
+            csv.writer(file).writerows([header, *[row.values() for row in rows]])
+    return str(folder)
+
+
 def run_plain_sql(source: str, statement: str) -> list[dict]:
     """The result of a DuckDB statement over the raw tables of a folder."""
     with duckdb.connect() as database:
@@ -123,3 +136,17 @@ def pairwise_auc(scored: Sequence[tuple[int, float]]) -> float:
     positives, negatives = ([s for label, s in scored if label == wanted] for wanted in (1, 0))
     wins = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
     return wins / (len(positives) * len(negatives))
+
+
+# One row in each table, which passes every declared check.
+CLEAN_TABLES = {
+    "raw_telemetry": [reading(1, "2024-06-01T12:00:00", "CRITICAL")],
+    "raw_aircraft": [{"aircraft_id": "A1"}],
+    "raw_components": [{"component_id": "C1", "aircraft_id": "A1"}],
+    "raw_customers": [{"id": "u"}],
+    "raw_stores": [{"id": "s"}],
+    "raw_products": [{"sku": "p", "price": 500}],
+    "raw_supplies": [{"id": "x", "sku": "p", "cost": 90}],
+    "raw_orders": [{"id": "o", "customer": "u", "subtotal": 500, "tax_paid": 25, "order_total": 525}],
+    "raw_items": [{"id": "i", "order_id": "o", "sku": "p"}],
+}
