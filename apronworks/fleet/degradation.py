@@ -108,7 +108,7 @@ def alert_episodes(telemetry: DataFrame, total: int | None = None) -> DataFrame:
         .groupBy(*segments.partition, number)
         .agg(*[combine(value).alias(name) for name, (combine, value) in figures.items()])
     )
-    if segments.cut_count:
+    if segments.cuts:
         # Each segment numbered its own episodes. Renumbering joins up those that a cut divided.
         pieces = materialize(episodes)
         episodes = (

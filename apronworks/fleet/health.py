@@ -12,6 +12,7 @@ from apronworks.fleet.vocabulary import CRITICAL, NORMAL, SEVERITY, has_status,
 from apronworks.functions import safe_ratio
 from apronworks.operators.reshape import named
 from apronworks.operators.selection import drop_nulls
+from apronworks.operators.sketches import merge_in_stages
 
 HEALTH_SCHEMA = (
     "date date, health_ratio double, aircraft_with_alerts bigint, fleet_avg_severity double, "
@@ -75,17 +76,17 @@ def approx_fleet_health(telemetry: DataFrame, log_sketch_size: int = 13) -> Data
     ids; beyond that, the default has a standard error of 1.1%.
     """
     ids, size = counted_ids(), F.lit(log_sketch_size)
-    daily = (
-        telemetry.groupBy(reading_date().alias("day"))
-        .agg(
-            F.count("*").alias("readings"),
-            *named({name: F.theta_sketch_agg(_hashed(id_), size) for name, id_ in ids.items()}),
-        )
-        .withColumns({"month": F.trunc("day", "month"), "year": F.trunc("day", "year")})
-    )
-    estimates = {name: F.theta_sketch_estimate(F.theta_union_agg(name, size)) for name in ids}
+
+    def union(name: str) -> Column:
+        return F.theta_union_agg(name, size)
+
+    figures = {name: (F.theta_sketch_agg(_hashed(value), size), union) for name, value in ids.items()}
+    dated = telemetry.withColumn("day", reading_date())
+    estimates = {name: F.theta_sketch_estimate(union(name)) for name in ids}
     return (
-        daily.unpivot(["readings", *ids], ["day", "month", "year"], "grain", "period_start")
+        merge_in_stages(dated, ["day"], {"readings": (F.count("*"), F.sum)} | figures)
+        .withColumns({"month": F.trunc("day", "month"), "year": F.trunc("day", "year")})
+        .unpivot(["readings", *ids], ["day", "month", "year"], "grain", "period_start")
         .where(F.col("period_start").isNotNull())
         .groupBy("grain", "period_start")
         .agg(F.sum("readings").alias("readings"), *named(estimates))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from apronworks.fleet.vocabulary import SENSORS, STATUSES, has_status, is_alert
 from apronworks.operators.reshape import melt, with_every_name
+from apronworks.operators.sketches import merge_in_stages
 from apronworks.stats.roc import roc_auc
 
 RANGE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -14,16 +15,21 @@ def _sensor_values(telemetry: DataFrame) -> DataFrame:
     return melt(telemetry.where(has_status(*STATUSES)), SENSORS, "sensor", keep=["status"])
 
 
-def operating_ranges(telemetry: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """Each sensor's quantiles in each known status, to within 1 / ``accuracy`` in rank."""
-    estimates = F.percentile_approx("value", list(RANGE_QUANTILES.values()), accuracy)
-    ranges = _sensor_values(telemetry).groupBy("sensor", "status").agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min"),
-        estimates.alias("estimates"),
-        F.max("value").alias("max"),
-    )
-    quantiles = [F.col("estimates")[i].alias(name) for i, name in enumerate(RANGE_QUANTILES)]
+def operating_ranges(telemetry: DataFrame, sketch_size: int = 8_000) -> DataFrame:
+    """Each sensor's count and extremes in each known status, with quantiles from KLL sketches.
+
+    At the default size, 99% of the estimates are off by less than 0.0004 in rank.
+    """
+    sketch = F.kll_sketch_agg_double("value", sketch_size)
+    figures = {
+        "n": (F.count("*"), F.sum),
+        "min": (F.min("value"), F.min),
+        "max": (F.max("value"), F.max),
+        "sketch": (sketch, lambda name: F.kll_merge_agg_double(name, sketch_size)),
+    }
+    ranges = merge_in_stages(_sensor_values(telemetry), ["sensor", "status"], figures)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(RANGE_QUANTILES.values())))
+    quantiles = [estimates[place].alias(name) for place, name in enumerate(RANGE_QUANTILES)]
     return ranges.select("sensor", "status", "n", "min", *quantiles, "max")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronworks.fleet.vocabulary import ATTRIBUTES, PROPERTY_FIELDS, SENSORS, SEVERITY
-from apronworks.functions import iso_date, iso_time, mistyped_document, parse_object, quoted_number
+from apronworks.functions import iso_date, iso_time, parse_object, quoted_numbers
 
 _READING_COLUMNS = (
     "reading_id",
@@ -56,15 +56,14 @@ def expand_properties(
     text = "properties" if only_if is None else F.when(only_if, F.col("properties"))
     return (
         rows.withColumn("properties", parse_object(text, ", ".join(declared)))
-        .withColumn("_mistyped", mistyped_document("properties"))
-        .select(*kept, *[_sensor(n) if n in SENSORS else f"properties.{n}" for n in fields])
+        .withColumn("_quoted", quoted_numbers(F.col("properties"), "sensor_readings"))
+        .select(*kept, *[_sensor(name) if name in SENSORS else f"properties.{name}" for name in fields])
     )
 
 
 def _sensor(name: str) -> Column:
     """A sensor's value, which some gateways send as a quoted number."""
-    path = f"sensor_readings.{name}"
-    return F.coalesce(f"properties.{path}", quoted_number("_mistyped", f"$.{path}")).alias(name)
+    return F.coalesce(f"properties.sensor_readings.{name}", f"_quoted.{name}").alias(name)
 
 
 def stage_telemetry(raw: DataFrame, fields: Sequence[str] = PROPERTY_FIELDS) -> DataFrame:
@@ -72,20 +71,13 @@ def stage_telemetry(raw: DataFrame, fields: Sequence[str] = PROPERTY_FIELDS) ->
     return expand_properties(time_readings(raw).select(*_READING_COLUMNS, "properties"), fields)
 
 
-def flatten_telemetry(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Lift the top-level properties into columns for flat files, with the sensors as JSON text.
-
-    Unreadable properties give nulls, or stop the job if ``strict``. Null ones are merely missing.
-    """
+def flatten_telemetry(raw: DataFrame) -> DataFrame:
+    """Lift the top-level properties into columns for flat files, with the sensors as JSON text."""
     types = {"sensor_readings": "string"} | _SCALAR_TYPES
     declared = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    rows = raw.withColumn("_fields", parse_object("properties", declared))
-    if strict:
-        unreadable = F.col("properties").isNotNull() & F.col("_fields").isNull()
-        stop = F.raise_error(F.format_string("reading %s has unreadable properties", "reading_id"))
-        rows = rows.withColumn("_fields", F.when(unreadable, stop).otherwise(F.col("_fields")))
     kept = [name for name in raw.columns if name != "properties"]
-    return rows.select(*kept, *[f"_fields.{name}" for name in types])
+    parsed = raw.withColumn("properties", parse_object("properties", declared))
+    return parsed.select(*kept, *[f"properties.{name}" for name in types])
 
 
 def has_unreadable_properties() -> Column:

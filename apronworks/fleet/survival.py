@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apronworks.fleet.vocabulary import is_alert, reading_date
-from apronworks.functions import boundary_diff
+from apronworks.functions import boundary_diff, safe_ratio
 from apronworks.operators.segments import number_rows
 
 _WEIBULL_SCHEMA = (
@@ -63,12 +63,14 @@ def survival_curve(survival: DataFrame) -> DataFrame:
 def mtbf(survival: DataFrame) -> DataFrame:
     """Per type, the mean and exact median days to the first alert among those that had one.
 
-    The median's state is one counter per distinct duration, which the calendar bounds.
+    Durations are tallied first, so the calendar bounds what the median has to hold.
     """
-    return _failed(survival).groupBy("component_type").agg(
-        F.avg("days_to_failure").alias("mtbf_days"),
-        F.median("days_to_failure").alias("median_days"),
-        F.count("days_to_failure").alias("failure_count"),
+    days, tally = F.col("days_to_failure"), F.col("tally")
+    tallies = _failed(survival).groupBy("component_type", days).agg(F.count(days).alias("tally"))
+    return tallies.groupBy("component_type").agg(
+        safe_ratio(F.sum(days * tally), F.sum(tally)).alias("mtbf_days"),
+        F.percentile(days, 0.5, tally).alias("median_days"),
+        F.sum(tally).alias("failure_count"),
     )
 
 

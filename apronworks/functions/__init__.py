@@ -1,7 +1,7 @@
 """Column functions. All but the tail probabilities are native Spark expressions."""
 
 from apronworks.functions.columns import ColumnOrName, as_column, flag, surrogate_key
-from apronworks.functions.documents import mistyped_document, parse_object, quoted_number
+from apronworks.functions.documents import parse_object, quoted_numbers
 from apronworks.functions.numeric import cents_to_dollars, safe_ratio
 from apronworks.functions.temporal import boundary_diff, epoch_micros, iso_date, iso_time
 
@@ -14,9 +14,8 @@ __all__ = [
     "flag",
     "iso_date",
     "iso_time",
-    "mistyped_document",
     "parse_object",
-    "quoted_number",
+    "quoted_numbers",
     "safe_ratio",
     "surrogate_key",
 ]

@@ -40,12 +40,11 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     return F.when(is_clean | is_json_object(text), parsed)
 
 
-def mistyped_document(parsed: ColumnOrName) -> Column:
-    """The document as a variant if :func:`parse_object` met a wrong type in it, else null."""
-    return F.try_parse_json(as_column(parsed)[_DOUBTFUL])
+def quoted_numbers(parsed: Column, field: str) -> Column:
+    """A map of the plain decimal numbers, such as "84.2", in an object that is a document's field.
 
-
-def quoted_number(document: ColumnOrName, path: str) -> Column:
-    """The plain decimal number that a variant spells out at ``path``, such as "84.2", else null."""
-    text = F.try_variant_get(document, path, "string")
-    return F.regexp_substr(text, F.lit(_PLAIN_DECIMAL)).cast("double")
+    :func:`parse_object` gives null for a number in quotes. The map is null if it met no wrong type.
+    """
+    texts = F.try_variant_get(F.try_parse_json(parsed[_DOUBTFUL]), f"$.{field}", "map<string,string>")
+    pattern = F.lit(_PLAIN_DECIMAL)
+    return F.transform_values(texts, lambda _, text: F.regexp_substr(text, pattern).cast("double"))

@@ -4,6 +4,8 @@ They write only what changed. Each step commits on its own and can be repeated,
 job is simply run again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,11 +63,12 @@ class TelemetryStore:
         stored = self.readings.read().where(F.col("source_line_id").isNotNull())
         held = stored.select(F.col("reading_id").alias("_id"), F.struct(*precedence).alias("_rank"))
         outranked = (F.col("reading_id") == F.col("_id")) & (F.struct(*precedence) <= F.col("_rank"))
-        updates = {
-            self.quarantine: inbox.rejected(lines),
-            self.readings: _dated(winners.join(held, outranked, "left_anti")),
-        }
-        run_together(self.spark, lambda table: table.upsert(updates[table], table.next_version()), updates)
+        newer = _dated(winners.join(held, outranked, "left_anti"))
+        writes = [
+            partial(table.upsert, rows, table.next_version())
+            for table, rows in ((self.readings, newer), (self.quarantine, inbox.rejected(lines)))
+        ]
+        run_together(self.spark, writes)
 
     def refresh_health(self) -> None:
         """Bring the health table up to the readings' version, recomputing only affected dates.

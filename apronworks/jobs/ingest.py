@@ -1,6 +1,7 @@
 """Jobs at the edge of the warehouse: checking, loading, flattening and exporting files."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ def _load(spark: SparkSession, source: str, target: str, names: Sequence[str]) -
     def load_one(name: str) -> DataFrame:
         return write_table(read_delivery(spark, source, name), target, name)
 
-    return profiles.control_totals(dict(zip(names, run_together(spark, load_one, names))))
+    tables = run_together(spark, [partial(load_one, name) for name in names])
+    return profiles.control_totals(dict(zip(names, tables)))
 
 
 def load_shop_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -65,7 +67,7 @@ def validate_fleet_files(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     fields = [("column", name) for name in telemetry.columns]
-    findings: Mapping[str, list[DataFrame]] = {
+    findings = {
         "aircraft": [
             finding(aircraft, "rows", n=F.count("*")),
             categories(aircraft, "model", "maintenance_protocol"),
@@ -95,22 +97,24 @@ def flatten_telemetry_files(
 ) -> DataFrame:
     """Turn delivered JSON Lines into ``telemetry_flat.csv``, and return it as read back.
 
-    Readings with unreadable properties stay, and are also listed in
-    ``unreadable_properties.jsonl``. If ``strict``, the first of them, or a malformed line, stops
-    the job instead.
+    Readings with unreadable properties stay, with nulls. They are listed in ``unreadable.jsonl``,
+    as is the ``line`` of anything that is no reading at all. If ``strict``, either kind stops the
+    job before it touches the earlier output.
     """
     output = output_folder(spark, output, "flat-telemetry")
-    raw = read_delivery(spark, source, "raw_telemetry", strict)
-    unreadable = raw.where(staging.has_unreadable_properties()).select("reading_id", "properties")
-    flat, _ = run_together(
-        spark,
-        lambda export: export(),
-        [
-            lambda: export_csv(staging.flatten_telemetry(raw, strict), output, "telemetry_flat"),
-            lambda: export_jsonl(unreadable, output, "unreadable_properties"),
-        ],
-    )
-    return flat
+    schema = RAW_SCHEMAS["raw_telemetry"]
+    lines = read_jsonl(spark, source, "raw_telemetry", schema, strict=False, malformed="line")
+    is_malformed = F.col("line").isNotNull()
+    unreadable = lines.where(is_malformed | staging.has_unreadable_properties())
+    if strict and (first := unreadable.first()):
+        raise ValueError(f"unreadable JSON in {first.line or f'reading {first.reading_id}'}")
+
+    flat = staging.flatten_telemetry(lines.where(~is_malformed).drop("line"))
+    exports = [
+        partial(export_csv, flat, output, "telemetry_flat"),
+        partial(export_jsonl, unreadable, output, "unreadable"),
+    ]
+    return run_together(spark, exports)[0]
 
 
 def read_telemetry_lines(

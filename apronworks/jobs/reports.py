@@ -1,6 +1,7 @@
 """Jobs that export reports as CSV for dashboards."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def export_fleet_reports(
             F.coalesce(F.sum(CONTROL_COLUMNS[name]), F.lit(0)).alias("control_total"),
         )
 
-    return union_all(run_together(spark, export, CONTROL_COLUMNS))
+    return union_all(run_together(spark, [partial(export, name) for name in CONTROL_COLUMNS]))
 
 
 def export_ab_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -107,5 +108,5 @@ def export_ab_report(spark: SparkSession, source: str, output: str | None = None
         export_csv(effects.terms, output, "failure_effects")
         export_csv(effects.held_out, output, "held_out_scores")
 
-    report, _ = run_together(spark, lambda export: export(), [export_tests, export_effects])
+    report, _ = run_together(spark, [export_tests, export_effects])
     return report

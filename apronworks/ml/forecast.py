@@ -62,7 +62,7 @@ def forecast(
         return pa.table(labels | fitted)
 
     # Series are few bytes but real work, so adaptive execution must not merge them into one task.
-    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = daily.sparkSession.sparkContext.defaultParallelism
     spread = daily.repartition(tasks, *by) if by else daily
     return spread.groupBy(*by).applyInArrow(fit, schema)
 

@@ -71,7 +71,7 @@ def fit_logistic(examples: Examples, iterations: int = 1000) -> LogisticModel:
     train = materialize(
         examples.rows.where(F.col("split") == TRAIN)
         .withColumn("level", level)
-        .repartition(examples.tasks, F.coalesce("level", KEY))
+        .repartition(examples.tasks(worthwhile_rows=1000), F.coalesce("level", KEY))
         .sortWithinPartitions("level")
         .select(LABEL, "level", values.alias("values"))
     )

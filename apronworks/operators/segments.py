@@ -8,16 +8,18 @@ totals) is small and is handed over separately. Short series stay whole and pay
 Cuts come from a sample, but they only decide where the work is done, never what it returns.
 """
 
+import json
 import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
 from apronworks.operators.reshape import attach, named
 from apronworks.operators.selection import sort_prefix, top_per_group
@@ -27,7 +29,7 @@ SEGMENT_ROWS_SETTING = "spark.apronworks.segmentRows"
 MIN_SEGMENT_ROWS = 100_000
 
 # The bound on everything that is collected or broadcast here, whatever the size of the table.
-MAX_SEGMENTS = 32_768
+MAX_SEGMENTS = 8_192
 
 SEGMENT = "_segment"
 FIRST_SEGMENT = "_first_segment"
@@ -66,16 +68,15 @@ def file_position(rows: DataFrame) -> Column | None:
 class Segments:
     """How the series of a frame are cut. A series shares ``keys`` and ascends by ``order``.
 
-    Nulls sort first. Rows that tie in keys and order must be interchangeable. ``is_long`` picks the
-    rows of the series that are cut, and ``has_long_ties`` says whether a tie outgrows a segment.
+    Nulls sort first. Rows that tie in keys and order must be interchangeable. ``cuts`` are the keys
+    and order at which segments end, ascending, and ``is_long`` picks the series that have any.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cut_count: int = 0
-    cuts: Column | None = None
+    cuts: Sequence[dict] = ()
+    cut_type: StructType | None = None
     is_long: Column | None = None
-    has_long_ties: bool = False
 
     @classmethod
     def plan(
@@ -94,22 +95,14 @@ class Segments:
         sample = rows.select(*keys, *order).sample(stride / size, seed=0)
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         chosen = sample.withColumn("_number", number).where(F.col("_number") % stride == 0)
-        repeats = F.count("*").over(Window.partitionBy(*sample.columns)).cast("int")
-        chosen = chosen.select(F.struct(*sample.columns).alias("row"), repeats.alias("repeats"))
-        cut_count, most_repeats, cuts, *long_keys = chosen.agg(
-            F.count("*"),
-            F.max("repeats"),
-            F.to_json(F.collect_list(F.struct("*")), _EXACT_JSON),
-            *[F.collect_set(F.struct(F.col("row")[key])) for key in keys],
+        cuts, *long_keys = chosen.agg(
+            F.to_json(F.sort_array(F.collect_list(F.struct(*keys, *order))), _EXACT_JSON),
+            *[F.collect_set(F.struct(key)) for key in keys],
         ).first()
-        if not cut_count:
-            return cls(keys, order)
-
-        # As constants of the plan, the cuts need no join and the filter reaches the scan.
-        cuts = F.sort_array(F.from_json(F.lit(cuts), ArrayType(chosen.schema), _EXACT_JSON))
+        # As constants of the plan, the cuts need no join and this filter reaches the scan.
         tests = [_is_among(key, [row[0] for row in found]) for key, found in zip(keys, long_keys)]
         is_long = reduce(operator.and_, tests, F.lit(True))
-        return cls(keys, order, cut_count, cuts, is_long, most_repeats > 1)
+        return cls(keys, order, json.loads(cuts), sample.schema, is_long)
 
     @property
     def partition(self) -> list[str]:
@@ -128,24 +121,28 @@ class Segments:
         are dealt out among those by the number ``spread_ties``; without one, ties stay together.
         """
         whole = sort_prefix(self.keys)
-        if not self.cut_count:
+        if not self.cuts:
             return rows.withColumn(SEGMENT, whole)
 
         # A binary search for the number of cuts before the row, unrolled so that it is compiled.
+        # Each step settles one bit, and holds only the cuts that it can be asked about.
         row, first, last = F.col("_row"), F.col(FIRST_SEGMENT), F.col(LAST_SEGMENT)
         sought = F.when(self.is_long, F.struct(*self.keys, *self.order))
         rows = rows.withColumns({"_row": sought, FIRST_SEGMENT: F.lit(0)})
-        for power in reversed(range(self.cut_count.bit_length())):
-            is_passed = F.get(self.cuts, first + (2**power - 1))["row"] < row
-            rows = rows.withColumn(FIRST_SEGMENT, first + F.when(is_passed, 2**power).otherwise(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = _constant(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], self.cut_type)
+            is_past = (F.get(middles, first) < row).eqNullSafe(True)
+            rows = rows.withColumn(FIRST_SEGMENT, F.shiftleft(first, 1).bitwiseOR(is_past.cast("int")))
 
         ties, segment = F.lit(0), first
-        if self.has_long_ties and spread_ties is not None:
-            next_cut = F.get(self.cuts, first)
-            ties = F.when(next_cut["row"] == row, next_cut["repeats"]).otherwise(0)
+        runs = [len(list(run)) for _, run in groupby(self.cuts)]
+        if max(runs) > 1 and spread_ties is not None:
+            repeats = _constant([run for run in runs for _ in range(run)], IntegerType())
+            is_tied = F.get(_constant(self.cuts, self.cut_type), first) == row
+            ties = F.when(is_tied, F.get(repeats, first)).otherwise(0)
             segment = first + F.pmod(spread_ties, last - first + 1).cast("int")
-        rows = rows.withColumn(LAST_SEGMENT, first + ties).drop("_row")
-        return rows.withColumn(SEGMENT, F.when(self.is_long, segment).otherwise(whole))
+        rows = rows.withColumn(LAST_SEGMENT, first + ties)
+        return rows.withColumn(SEGMENT, F.when(row.isNull(), whole).otherwise(segment)).drop("_row")
 
     def look_back(
         self,
@@ -160,7 +157,7 @@ class Segments:
         Each segment borrows the rows that precede it, and drops them again after the window.
         Costly row-by-row work belongs in ``prepare``, which runs once those rows have been chosen.
         """
-        if not self.cut_count:
+        if not self.cuts:
             return prepare(placed).withColumns(columns(self.window))
 
         narrow = placed.where(self.is_long).select(*self.partition, *self.order, *seen)
@@ -188,7 +185,7 @@ class Segments:
             for name in amounts
             for side, order in (("before", F.asc(SEGMENT)), ("after", F.desc(SEGMENT)))
         }
-        if not self.cut_count:
+        if not self.cuts:
             return rows.withColumns({name: F.lit(0) for name in carried})
 
         sums = {name: F.sum(amount) for name, amount in amounts.items()}
@@ -217,6 +214,11 @@ class Segments:
         return self.with_offsets(placed, placed, amounts).select(*placed.columns, *named(totals))
 
 
+def _constant(values: Sequence, element: DataType) -> Column:
+    """An array literal. Sent as JSON it is one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element), _EXACT_JSON)
+
+
 def _is_among(name: str, values: Sequence) -> Column:
     among = F.col(name).isin([value for value in values if value is not None])
     return among | F.col(name).isNull() if None in values else among

@@ -117,7 +117,7 @@ def with_trailing(
     timed = with_clock(drop_nulls(rows, [key, time]).distinct())
     placed = segments.place(timed, F.xxhash64(*rows.columns))
     placed = placed.withColumns(parts | {"_own": F.lit(True)})
-    if segments.cut_count:
+    if segments.cuts:
         # Rows of an instant that is spread over segments contribute through their stand-in only.
         alone = F.col(FIRST_SEGMENT) == F.col(LAST_SEGMENT)
         muted = placed.withColumns({name: F.when(alone, F.col(name)) for name in parts})

@@ -1,6 +1,7 @@
 """Publishing models and checking what was published."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ def _publish_and_check(relations: Definitions, models: Sequence[Model], target:
     def publish_one(model: Model) -> None:
         relations[model.name] = publish(model, relations[model.name], target)
 
-    run_together(relations.spark, publish_one, models)
+    run_together(relations.spark, [partial(publish_one, model) for model in models])
     checks = declared(models) + [(model.name, _ROW_COUNT) for model in models]
     failures = {
         (row.relation, row.kind, row.subject): row.failures

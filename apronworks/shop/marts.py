@@ -1,7 +1,7 @@
 """Items, orders and customers, each enriched from the others. Joins never add or drop a row.
 
-No join carries a broadcast hint. Spark broadcasts the product tables after checking their size, and
-splits a skewed order or product by adaptive execution when it has to shuffle instead.
+No join carries a broadcast hint: Spark broadcasts the product tables once it has checked their size.
+Where items meet their orders, adaptive execution splits an order that has very many.
 """
 
 from pyspark.sql import Column, DataFrame

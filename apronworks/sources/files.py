@@ -5,7 +5,6 @@ a directory of part files. A writer replaces that data set and nothing else in t
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 # Quotes are doubled inside quotes, as RFC 4180 has it, and outer spaces are data.
 _CSV_DIALECT = {
@@ -21,7 +20,7 @@ def _parse_mode(strict: bool) -> str:
 
 
 def read_csv(
-    spark: SparkSession, folder: str, name: str, schema: StructType | str, strict: bool = True
+    spark: SparkSession, folder: str, name: str, schema: str, strict: bool = True
 ) -> DataFrame:
     """Read CSV with a header. Empty text is null; all other text is kept as written.
 
@@ -42,17 +41,30 @@ def read_csv(
 def export_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write CSV with a header in every part file, and return the rows as read back."""
     rows.write.csv(f"{folder}/{name}.csv", mode="overwrite", **_CSV_DIALECT)
-    return read_csv(rows.sparkSession, folder, name, rows.schema)
+    return read_csv(rows.sparkSession, folder, name, rows.schema.toDDL())
 
 
 def read_jsonl(
-    spark: SparkSession, folder: str, name: str, schema: StructType | str, strict: bool = True
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: str,
+    strict: bool = True,
+    malformed: str | None = None,
 ) -> DataFrame:
-    """Read JSON Lines. A malformed line stops the read if ``strict``, else it is a row of nulls."""
-    return spark.read.json(f"{folder}/{name}.jsonl", schema=schema, mode=_parse_mode(strict))
+    """Read JSON Lines. If ``strict``, a line that does not fit the schema stops the read.
+
+    Otherwise what cannot be read of it is null, and a column named ``malformed`` keeps its text.
+    """
+    return spark.read.json(
+        f"{folder}/{name}.jsonl",
+        schema=f"{schema}, {malformed} string" if malformed else schema,
+        mode=_parse_mode(strict),
+        columnNameOfCorruptRecord=malformed,
+    )
 
 
 def export_jsonl(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write UTF-8 JSON Lines, leaving null fields out, and return the rows as read back."""
     rows.write.json(f"{folder}/{name}.jsonl", mode="overwrite")
-    return read_jsonl(rows.sparkSession, folder, name, rows.schema)
+    return read_jsonl(rows.sparkSession, folder, name, rows.schema.toDDL())

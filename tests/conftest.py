@@ -1,5 +1,7 @@
 """Fixtures that all tests share."""
 
+import contextlib
+
 import pytest
 
 from apronworks.session import build_session
@@ -8,10 +10,15 @@ from tests.support import data_folder, write_source
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+def spark(tmp_path_factory):
+    """A session whose Python workers, like those of a cluster, cannot import the package."""
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

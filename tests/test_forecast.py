@@ -99,14 +99,7 @@ def test_no_readings_give_no_forecast(spark, empty_source):
 @pytest.mark.parametrize("tables", ["messy_source", "sample_source"])
 def test_every_operator_and_type_gets_a_lawful_forecast(spark, request, tables):
     source = request.getfixturevalue(tables)
-    expected = f"""
-        SELECT operator, component_type, CAST(reading_timestamp AS DATE) AS ds,
-               count(*) FILTER (status = 'CRITICAL') AS y
-        FROM ({plain_sql("stg_telemetry")})
-        WHERE operator IS NOT NULL AND component_type IS NOT NULL AND ds IS NOT NULL
-        GROUP BY operator, component_type, ds
-        QUALIFY count(*) OVER (PARTITION BY operator, component_type) > 1
-    """
+    expected = plain_sql("operator_type_history")
     result = queries.forecast_by_operator_type(spark, source)
     assert_same(result.where("NOT is_future").select(result.columns[:4]), run_plain_sql(source, expected))
     groups = defaultdict(list)

@@ -3,15 +3,17 @@
 import csv
 import json
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
+from apronworks.fleet.vocabulary import ATTRIBUTES, SEVERITY
 from apronworks.jobs import ingest
 from apronworks.sources.schemas import FLEET_TABLES, SHOP_TABLES
 from apronworks.sources.tables import read_table
 from tests.support import assert_same, column, reading, records, write_delivery
 
-LIFTED = ["sensor_readings", "alert_severity_score", "maintenance_protocol", "model", "operator", "base_location"]
+LIFTED = ["sensor_readings", SEVERITY, *ATTRIBUTES]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,7 @@ def properties_of(record: dict) -> dict | None:
 )
 def test_loading_twice_gives_exactly_the_delivered_rows(spark, messy_tables, delivery, tmp_path, load, names):
     load(spark, delivery, str(tmp_path))
-    totals = {(row.table_name, row.column_name): row for row in load(spark, delivery, str(tmp_path)).collect()}
+    totals = {row[:2]: row for row in load(spark, delivery, str(tmp_path)).collect()}
     for name in names:
         rows = messy_tables[name]
         rows = rows if name == "raw_telemetry" else [without_empty_text(row) for row in rows]
@@ -58,20 +60,29 @@ def test_flattening_equals_parsing_each_record_in_python(spark, messy_tables, de
     got = records(ingest.flatten_telemetry_files(spark, delivery, str(tmp_path)))
     for row in got:
         row["sensor_readings"] = json.loads(row["sensor_readings"] or "null")
-    assert sorted(got, key=lambda row: row["reading_id"]) == sorted(expected, key=lambda row: row["reading_id"])
+    assert sorted(got, key=itemgetter("reading_id")) == sorted(expected, key=itemgetter("reading_id"))
 
     with next((tmp_path / "telemetry_flat.csv").glob("part-*")).open(encoding="utf-8") as file:
         assert next(csv.reader(file)) == list(expected[0])
-    unreadable = [r for r in messy_tables["raw_telemetry"] if r["properties"] is not None and not properties_of(r)]
-    reported = spark.read.json(str(tmp_path / "unreadable_properties.jsonl"))
+    with_text = [row for row in messy_tables["raw_telemetry"] if row["properties"] is not None]
+    unreadable = [row for row in with_text if properties_of(row) is None]
+    reported = spark.read.json(str(tmp_path / "unreadable.jsonl"))
     assert sorted(column(reported, "reading_id")) == sorted(row["reading_id"] for row in unreadable)
 
 
-def test_strict_flattening_stops_at_unreadable_properties_only(spark, delivery, tmp_path):
-    with pytest.raises(Exception, match="has unreadable properties"):
-        ingest.flatten_telemetry_files(spark, delivery, strict=True)
+def test_strict_flattening_stops_at_unreadable_json_and_keeps_the_earlier_output(spark, delivery, tmp_path):
     clean = write_delivery(tmp_path, raw_telemetry=[reading(1, None), reading(2, None, properties=None)])
-    assert ingest.flatten_telemetry_files(spark, clean, strict=True).count() == 2
+    earlier = ingest.flatten_telemetry_files(spark, clean, str(tmp_path), strict=True)
+    with pytest.raises(ValueError, match="unreadable JSON in reading R"):
+        ingest.flatten_telemetry_files(spark, delivery, str(tmp_path), strict=True)
+    assert earlier.count() == 2
+
+
+def test_a_line_that_is_no_reading_is_reported_with_its_text(spark, tmp_path):
+    # The stray line is made up for the test.
+    (tmp_path / "raw_telemetry.jsonl").write_text(f"{json.dumps(reading(1, None))}\nlink reset\n")
+    assert ingest.flatten_telemetry_files(spark, str(tmp_path), str(tmp_path)).count() == 1
+    assert column(spark.read.json(str(tmp_path / "unreadable.jsonl")), "line") == ["link reset"]
 
 
 def test_validation_describes_the_delivery(spark, messy_tables, delivery):
@@ -82,7 +93,8 @@ def test_validation_describes_the_delivery(spark, messy_tables, delivery):
     assert {key[2]: row.n for key, row in findings.items() if key[1] == "status"} == statuses
     assert {key[2] for key in findings if key[1] == "column"} == set(telemetry[0])
     assert findings["telemetry", "rows", None].n == len(telemetry)
-    assert findings["components", "unlinked", None].n == sum(c["aircraft_id"] not in known for c in components)
+    unlinked = sum(component["aircraft_id"] not in known for component in components)
+    assert findings["components", "unlinked", None].n == unlinked
     assert findings["aircraft", "missing_cells", None].n == sum(
         value in (None, "") for row in aircraft for value in row.values()
     )

@@ -15,6 +15,7 @@ from apronworks.operators.quantiles import box_plot, column_medians, summarize
 from apronworks.operators.reshape import attach
 from apronworks.operators.segments import MAX_SEGMENTS, Segments, cumulate, file_position, segment_rows
 from apronworks.operators.selection import filter_rows, ordered_head, top_per_group
+from apronworks.operators.sketches import merge_in_stages
 from apronworks.operators.trailing import greatest_before, trailing_mean, trailing_stddev, with_trailing
 from apronworks.sources.tables import literal_table
 from tests.support import assert_same, column, records, segments_of
@@ -64,9 +65,8 @@ def test_look_back_is_right_even_if_the_cuts_were_planned_for_other_rows(spark,
 
 @pytest.mark.parametrize("hot_order", ["id", "0"], ids=["distinct rows", "copies of one row"])
 def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, tmp_path, hot_order):
-    hot = "id % 3 = 0"
-    rows = spark.range(30_000).selectExpr(f"if({hot}, -1, id % 500) AS key", f"if({hot}, {hot_order}, id) AS at")
-    rows.write.parquet(str(tmp_path / "rows"))
+    columns = ["if(id % 3 = 0, -1, id % 500) AS key", f"if(id % 3 = 0, {hot_order}, id) AS at"]
+    spark.range(30_000).selectExpr(*columns).write.parquet(str(tmp_path / "rows"))
     stored = spark.read.parquet(str(tmp_path / "rows"))
     with segments_of(spark, 500):
         segments = Segments.plan(stored, ["key"], ["at"])
@@ -167,3 +167,9 @@ def test_attach_matches_null_keys_and_needs_no_key(series, keys):
     expected = series.withColumn("n", F.count("*").over(Window.partitionBy(*keys)))
     summary = series.groupBy(*keys).agg(F.count("*").alias("n"))
     assert_same(attach(series, summary, keys), records(expected))
+
+
+def test_merging_in_stages_equals_a_plain_aggregate(series):
+    figures = {"n": (F.count("at"), F.sum), "most": (F.max("amount"), F.max)}
+    expected = series.groupBy("key").agg(F.count("at").alias("n"), F.max("amount").alias("most"))
+    assert_same(merge_in_stages(series.repartition(7), ["key"], figures, fan_in=2), records(expected))

@@ -81,8 +81,17 @@ def test_nothing_is_cross_joined(plan_of, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query))
 
 
+@pytest.mark.parametrize("query", [fleet.stg_telemetry, fleet.sensor_trends, fleet.sensor_trends_by_time])
+def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, sample_source, capsys, query):
+    with segments_of(spark, 1), session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, sample_source).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) < 8000 for size in sizes)
+
+
 def test_an_order_with_a_third_of_the_items_is_split_in_the_join(spark):
-    items = spark.range(60_000, numPartitions=8).selectExpr("uuid() AS id", "if(id % 3 = 0, 0, id) AS order_id")
+    columns = ["uuid() AS order_item_id", "if(id % 3 = 0, 0, id) AS order_id"]
+    items = spark.range(60_000, numPartitions=8).selectExpr(*columns)
     orders = spark.range(60_000).selectExpr("id AS order_id", "DATE '2024-01-01' AS order_date")
     as_if_large = {
         "spark.sql.shuffle.partitions": 32,

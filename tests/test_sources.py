@@ -86,9 +86,9 @@ def test_settings_are_restored_after_their_block(spark):
 
 
 def test_actions_run_together_keep_their_order_and_their_errors(spark):
-    assert run_together(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
+    assert run_together(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, lambda n: 1 / n, [1, 0])
+        run_together(spark, [spark.range(1).count, lambda: 1 / 0])
 
 
 class TestKeyedTable:
