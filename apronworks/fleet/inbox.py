@@ -16,8 +16,8 @@ _RECORD_SCHEMA = RAW_SCHEMAS["raw_telemetry"]
 def parse_lines(inbox: DataFrame, strict: bool = False) -> DataFrame:
     """Add each line's ``verdict`` and the raw telemetry fields that it holds.
 
-    A line is blank, malformed (not one whole JSON object), without a reading id, or ok. If
-    ``strict``, a malformed line stops the job.
+    A line is blank, malformed (not one whole JSON object), without a reading id, or ok; only
+    the first three keep their text. If ``strict``, a malformed line stops the job.
     """
     # A generator keeps filters on the result from being pushed below it, where each would parse anew.
     record = F.explode(F.array(parse_object("line", _RECORD_SCHEMA)))
@@ -32,7 +32,8 @@ def parse_lines(inbox: DataFrame, strict: bool = False) -> DataFrame:
     )
     fields = [f"_record.{name}" for name in StructType.fromDDL(_RECORD_SCHEMA).names]
     parsed = inbox.withColumn("_record", record)
-    return parsed.select(*inbox.columns, verdict.alias("verdict"), *fields)
+    lines = parsed.select(*inbox.columns, verdict.alias("verdict"), *fields)
+    return lines.withColumn("line", F.when(F.col("verdict") != OK, F.col("line")))
 
 
 def accepted(lines: DataFrame) -> DataFrame:

@@ -41,12 +41,20 @@ _FORECAST_SCHEMA = (
 
 
 def forecast(
-    daily: DataFrame, horizon: int = HORIZON, by: Sequence[str] = (), coverage: float = COVERAGE
+    daily: DataFrame,
+    horizon: int = HORIZON,
+    by: Sequence[str] = (),
+    coverage: float = COVERAGE,
+    cautious_below: int = 0,
 ) -> DataFrame:
     """Fit each series of ``y`` by date ``ds``, and extend it ``horizon`` days past its last date.
 
     ``yhat`` is ``trend`` plus ``yearly``. The interval holds ``coverage`` of the history, and
     widens over the future as far as the trend has tended to bend. Series of one date are left out.
+
+    The fit is about as close as that of a line plus a freely chosen yearly wave, or closer. On a
+    short series such a wave can swing wildly; one with fewer dates than ``cautious_below`` keeps
+    its wave small instead.
     """
     if horizon < 0:
         raise ValueError(f"horizon must not be negative, but is {horizon}")
@@ -57,7 +65,7 @@ def forecast(
     def fit(keys, series):
         if len(series) < 2:
             return empty
-        fitted = _forecast_series(series.sort_by("ds"), horizon, coverage)
+        fitted = _forecast_series(series.sort_by("ds"), horizon, coverage, len(series) < cautious_below)
         labels = {name: pa.repeat(key, len(series) + horizon) for name, key in zip(by, keys)}
         return pa.table(labels | fitted)
 
@@ -67,7 +75,9 @@ def forecast(
     return spread.groupBy(*by).applyInArrow(fit, schema)
 
 
-def _fit_weights(trend_terms: np.ndarray, cycle_terms: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+def _fit_weights(
+    trend_terms: np.ndarray, cycle_terms: np.ndarray, y: np.ndarray, cautious: bool
+) -> list[np.ndarray]:
     """The most probable weights of both kinds of term. The first two, a straight line, are free."""
     design, bends = np.hstack([trend_terms, cycle_terms]), slice(2, trend_terms.shape[1])
     basis, reduced = np.linalg.qr(design)
@@ -86,18 +96,17 @@ def _fit_weights(trend_terms: np.ndarray, cycle_terms: np.ndarray, y: np.ndarray
             penalties[bends] = (_BEND_SCALE * np.abs(weights[bends]) / size + 1e-8) ** -0.5
         return weights
 
-    # The fit should match that of a line plus one free wave. Under a year of history such a wave
-    # can swing wildly, so ours is freed only as far as that takes.
+    # The first wave is freed only as far as it takes to match a line plus a free wave.
     simple = np.hstack([trend_terms[:, :2], cycle_terms[:, :2]])
     to_match = 1.02 * np.linalg.norm(y - simple @ np.linalg.lstsq(simple, y)[0]) + 1e-9 * size
     for restraint in (1, 1e-1, 1e-2, 1e-3, 0):
         weights = fit(restraint)
-        if np.linalg.norm(y - design @ weights) <= to_match:
+        if cautious or np.linalg.norm(y - design @ weights) <= to_match:
             break
     return np.split(weights, [bends.stop])
 
 
-def _forecast_series(series: pa.Table, horizon: int, coverage: float) -> dict:
+def _forecast_series(series: pa.Table, horizon: int, coverage: float, cautious: bool) -> dict:
     y, known = series["y"].to_numpy().astype(float), len(series)
     history = series["ds"].to_numpy()
     dates = np.concatenate([history, history[-1] + np.arange(1, horizon + 1)])
@@ -108,7 +117,7 @@ def _forecast_series(series: pa.Table, horizon: int, coverage: float) -> dict:
     trend_terms = np.column_stack([np.ones_like(time), time, hinges])
     angle = 2 * np.pi * dates.astype(float)[:, None] * _ORDERS / YEAR_DAYS
     cycle_terms = np.sin(angle + np.tile([0, np.pi / 2], HARMONICS))
-    trend_weights, cycle_weights = _fit_weights(trend_terms[:known], cycle_terms[:known], y)
+    trend_weights, cycle_weights = _fit_weights(trend_terms[:known], cycle_terms[:known], y, cautious)
     trend, yearly = trend_terms @ trend_weights, cycle_terms @ cycle_weights
     yhat = trend + yearly
 

@@ -101,7 +101,7 @@ def forecast_by_operator_type(spark: SparkSession, source: str) -> DataFrame:
     """Daily CRITICAL readings 90 days ahead, for every operator and component type."""
     series = ["operator", "component_type"]
     daily = health.daily_critical_counts(fleet.stg_telemetry(spark, source, ["operator"]), series)
-    return forecast.forecast(daily, by=series).drop("trend", "yearly")
+    return forecast.forecast(daily, by=series, cautious_below=365).drop("trend", "yearly")
 
 
 def forecast_backtest(spark: SparkSession, source: str) -> DataFrame:

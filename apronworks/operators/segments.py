@@ -35,8 +35,10 @@ SEGMENT = "_segment"
 FIRST_SEGMENT = "_first_segment"
 LAST_SEGMENT = "_last_segment"
 
+# Several segments per shuffle partition even out their hashing. A table of very few is left whole.
 _SEGMENTS_PER_PARTITION = 4
 _FEWEST_SEGMENTS = 4
+
 _SAMPLES_PER_SEGMENT = 32
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -95,12 +97,14 @@ class Segments:
         sample = rows.select(*keys, *order).sample(stride / size, seed=0)
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         chosen = sample.withColumn("_number", number).where(F.col("_number") % stride == 0)
-        cuts, *long_keys = chosen.agg(
+        # Several keys are also told apart by their joint hash, or any mix of them would count as long.
+        marks = [*map(F.col, keys), *([F.xxhash64(*keys)] if len(keys) > 1 else [])]
+        cuts, *long_marks = chosen.agg(
             F.to_json(F.sort_array(F.collect_list(F.struct(*keys, *order))), _EXACT_JSON),
-            *[F.collect_set(F.struct(key)) for key in keys],
+            *[F.collect_set(F.struct(mark)) for mark in marks],
         ).first()
         # As constants of the plan, the cuts need no join and this filter reaches the scan.
-        tests = [_is_among(key, [row[0] for row in found]) for key, found in zip(keys, long_keys)]
+        tests = [_is_among(mark, [row[0] for row in found]) for mark, found in zip(marks, long_marks)]
         is_long = reduce(operator.and_, tests, F.lit(True))
         return cls(keys, order, json.loads(cuts), sample.schema, is_long)
 
@@ -195,6 +199,7 @@ class Segments:
             .agg(*named(sums))
             .select(*self.partition, *named(carried))
         )
+        # One row per segment, so the size is bounded.
         joined = attach(rows, F.broadcast(offsets), self.partition)
         return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in carried})
 
@@ -219,9 +224,9 @@ def _constant(values: Sequence, element: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element), _EXACT_JSON)
 
 
-def _is_among(name: str, values: Sequence) -> Column:
-    among = F.col(name).isin([value for value in values if value is not None])
-    return among | F.col(name).isNull() if None in values else among
+def _is_among(column: Column, values: Sequence) -> Column:
+    among = column.isin([value for value in values if value is not None])
+    return among | column.isNull() if None in values else among
 
 
 def without_segments(placed: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Ready-made quality results. Each takes a session and the folder that holds the raw tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from apronworks.fleet import queries as fleet
 from apronworks.fleet.vocabulary import ATTRIBUTES, SENSORS, SEVERITY, STATUSES
 from apronworks.functions import iso_date, iso_time
 from apronworks.operators.reshape import union_all
-from apronworks.plans.models import FLEET_MODELS, MODELS, SHOP_MODELS, Definitions, Model, declared
+from apronworks.plans.models import FLEET_MODELS, MODELS, SHOP_MODELS, Definitions, declared
 from apronworks.quality import profiles
 from apronworks.quality.checks import (
     AcceptedValues,
@@ -96,18 +94,14 @@ def unbalanced_amounts(spark: SparkSession, source: str) -> DataFrame:
     return listed.withColumnRenamed("column_name", "rule")
 
 
-def _report(relations: Definitions, models: Sequence[Model]) -> DataFrame:
-    return quality_report(relations, declared(models))
-
-
 def fleet_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """The failure count of every check declared on the fleet models."""
-    return _report(_definitions(spark, source), FLEET_MODELS)
+    return quality_report(_definitions(spark, source), declared(FLEET_MODELS))
 
 
 def shop_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """The failure count of every check declared on the shop models."""
-    return _report(Definitions(spark, source), SHOP_MODELS)
+    return quality_report(Definitions(spark, source), declared(SHOP_MODELS))
 
 
 def raw_table_profiles(spark: SparkSession, source: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronworks.operators.selection import top_per_group
+from apronworks.sources.tables import literal_table
 
 _VERSION = "_version"
 _DELETED = "_deleted"
@@ -110,9 +111,10 @@ class KeyedTable:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_VERSION} bigint, {_DELETED} boolean")
-        rows = reader.parquet(*[f"{self.path}/{part.name}" for part in parts])
-        return rows if parts else rows.where(F.lit(False))
+        schema = f"{self.schema}, {_VERSION} bigint, {_DELETED} boolean"
+        if not parts:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{part.name}" for part in parts])
 
     def _parts(self) -> list[_Part]:
         """The complete folders, oldest first; a snapshot follows the changes of its version."""
