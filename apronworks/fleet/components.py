@@ -6,14 +6,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apronworks.fleet.staging import expand_properties
 from apronworks.fleet.vocabulary import CRITICAL, SEVERITY, STATUSES, WARNING, has_status, is_alert
 from apronworks.functions import boundary_diff
 from apronworks.operators.reshape import named
 from apronworks.operators.selection import top_per_group
+from apronworks.sources.scratch import materialize
 
 FEATURE_FIELDS = ("pressure_psi", "temp_c", SEVERITY)
 RISK_FIELDS = (SEVERITY, "maintenance_protocol", "model", "operator")
 _OUTCOME_KEYS = ("component_id", "component_type", "maintenance_protocol")
+_BROADCAST_COMPONENTS = 100_000
 
 
 def _status_counts(*statuses: str) -> dict[str, Column]:
@@ -85,18 +88,23 @@ def inspection_shortlist(
     costs: DataFrame,
     per_operator: int = 10,
 ) -> DataFrame:
-    """Each operator's components with the most CRITICAL readings, beside their aircraft's cost."""
-    risks = _per_registered(
-        components.select("component_id", "component_type", "aircraft_id"),
-        telemetry,
-        _status_counts(CRITICAL, WARNING),
-        {"max_severity": F.max(SEVERITY)},
-    )
+    """Each operator's components with the most CRITICAL readings, beside their aircraft's cost.
+
+    Ranking needs only statuses, so if the readings' properties are still unparsed, only those of
+    the shortlisted components ever are.
+    """
+    alerts = telemetry.where(is_alert()).groupBy("component_id")
+    counts = alerts.agg(*named(_status_counts(CRITICAL, WARNING))).where(F.col("critical_count") > 0)
     operated = aircraft.select("aircraft_id", "operator", "model").dropna(subset="operator")
-    candidates = risks.where(F.col("critical_count") > 0).join(operated, "aircraft_id")
+    candidates = components.join(counts, "component_id").join(operated, "aircraft_id")
     riskiest = [F.desc("critical_count"), F.desc("warning_count"), "component_id"]
-    shortlist = top_per_group(candidates, ["operator"], riskiest, per_operator, "position")
-    return shortlist.join(costs, "aircraft_id", "left").select(
+    shortlist = materialize(top_per_group(candidates, ["operator"], riskiest, per_operator, "position"))
+
+    if shortlist.count() <= _BROADCAST_COMPONENTS:
+        telemetry = telemetry.join(F.broadcast(shortlist), "component_id", "left_semi")
+    severities = expand_properties(telemetry, [SEVERITY]).groupBy("component_id")
+    peaks = severities.agg(F.max(SEVERITY).alias("max_severity"))
+    return shortlist.join(peaks, "component_id").join(costs, "aircraft_id", "left").select(
         "operator",
         "position",
         "component_id",

@@ -246,7 +246,7 @@ def inspection_shortlist(spark: SparkSession, source: str) -> DataFrame:
     return components.inspection_shortlist(
         stg_components(spark, source),
         stg_aircraft(spark, source),
-        reading_severities(spark, source),
+        staging.time_readings(read_table(spark, source, "raw_telemetry")),
         _aircraft_costs(spark, source),
     )
 

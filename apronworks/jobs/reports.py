@@ -6,16 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apronworks.fleet import costs, experiment, health, survival
+from apronworks.fleet import components, costs, degradation, experiment, health, survival
 from apronworks.fleet import queries as fleet
 from apronworks.ml.effects import held_out_effects
 from apronworks.operators.reshape import union_all
-from apronworks.plans.build import publish
 from apronworks.plans.models import MODELS
 from apronworks.session import run_together
 from apronworks.sources.files import export_csv
-from apronworks.sources.scratch import output_folder, scratch_folder
-from apronworks.sources.tables import read_table
+from apronworks.sources.scratch import output_folder, temporary_folder
+from apronworks.sources.tables import read_table, write_table
 from apronworks.stats.labels import LABEL
 from apronworks.stats.protocols import PROTOCOL, ab_report, in_experiment
 from apronworks.stats.queries import component_outcomes
@@ -32,11 +31,6 @@ CONTROL_COLUMNS = {
     "maintenance_experiment": "total_components",
     "high_risk_components": "warning_count",
 }
-_FROM_READINGS = {
-    "fleet_health_daily": fleet.fleet_health_daily,
-    "maintenance_costs": fleet.maintenance_costs,
-    "high_risk_components": fleet.high_risk_components,
-}
 
 # What is derived from each export, without going back to the readings.
 _SUMMARIES: Derived = {
@@ -62,30 +56,43 @@ def export_fleet_reports(
     """Export the six fleet reports and their summaries; give each report's rows and control total.
 
     ``marts`` is the folder in which the fleet build published its tables. Without it they are
-    published afresh in a scratch folder. ``chart_data`` adds the figures behind the usual charts.
+    published afresh for this run only. ``chart_data`` adds the figures behind the usual charts.
     """
     output = output_folder(spark, output, "fleet-reports")
-    published = marts or scratch_folder(spark, "fleet-marts")
-
-    def report(name: str) -> DataFrame:
-        if name in _FROM_READINGS:
-            return _FROM_READINGS[name](spark, source)
-        if marts is None:
-            return publish(MODELS[name], MODELS[name].define(spark, source), published)
-        return read_table(spark, published, name)
 
-    def export(name: str) -> DataFrame:
-        exported = export_csv(report(name), output, name)
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        if name in MODELS:
+            rows = read_table(spark, marts, name) if marts else write_table(rows, scratch, name)
+        exported = export_csv(rows, output, name)
+        # A mart is its own best source: unlike its CSV, it keeps empty text apart from null.
+        stored = rows if name in MODELS else exported
         derived = {**_SUMMARIES.get(name, {}), **(_CHART_DATA.get(name, {}) if chart_data else {})}
         for summary, derive in derived.items():
-            export_csv(derive(exported), f"{output}/summaries", summary)
+            export_csv(derive(stored), f"{output}/summaries", summary)
         return exported.agg(
             F.lit(name).alias("export_name"),
             F.count("*").alias("row_count"),
             F.coalesce(F.sum(CONTROL_COLUMNS[name]), F.lit(0)).alias("control_total"),
         )
 
-    return union_all(run_together(spark, [partial(export, name) for name in CONTROL_COLUMNS]))
+    with temporary_folder(spark, "fleet-staging") as scratch:
+        reports = _fleet_reports(spark, source, scratch)
+        return union_all(run_together(spark, [partial(export, *report) for report in reports.items()]))
+
+
+def _fleet_reports(spark: SparkSession, source: str, scratch: str) -> dict[str, DataFrame]:
+    """The six reports, over readings whose JSON has been parsed once for all of them."""
+    staged = fleet.stg_telemetry(spark, source, components.RISK_FIELDS)
+    readings = write_table(staged.drop("flight_hours_at_reading"), scratch, "readings")
+    registry = fleet.stg_components(spark, source)
+    return {
+        "fleet_health_daily": health.fleet_health_daily(readings),
+        "degradation_funnel": degradation.degradation_funnel(readings),
+        "component_survival": survival.component_survival(registry, readings),
+        "maintenance_costs": costs.maintenance_costs(readings),
+        "maintenance_experiment": experiment.maintenance_experiment(readings, registry),
+        "high_risk_components": components.high_risk_components(readings),
+    }
 
 
 def export_ab_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

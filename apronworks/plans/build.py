@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apronworks.plans.models import Definitions, Model, declared
+from apronworks.plans.models import CheckedRelations, Model, declared
 from apronworks.quality.checks import Expression, quality_report
 from apronworks.session import run_together
 from apronworks.sources.tables import write_table
@@ -36,7 +36,7 @@ def publish(model: Model, rows: DataFrame, target: str) -> DataFrame:
 
 def build(spark: SparkSession, models: Sequence[Model], source: str, target: str) -> list[Built]:
     """Publish all the models, then check them. A failed check holds nothing back."""
-    return _publish_and_check(Definitions(spark, source), models, target)
+    return _publish_and_check(CheckedRelations(spark, source), models, target)
 
 
 def build_gated(
@@ -46,7 +46,7 @@ def build_gated(
 
     A skipped mart keeps the table of its last build.
     """
-    relations = Definitions(spark, source)
+    relations = CheckedRelations(spark, source)
     done: dict[str, Built] = {}
 
     def is_ready(model: Model) -> bool:
@@ -59,9 +59,11 @@ def build_gated(
     return [done.get(model.name, Built(model, SKIPPED)) for model in models]
 
 
-def _publish_and_check(relations: Definitions, models: Sequence[Model], target: str) -> list[Built]:
+def _publish_and_check(relations: CheckedRelations, models: Sequence[Model], target: str) -> list[Built]:
     def publish_one(model: Model) -> None:
-        relations[model.name] = publish(model, relations[model.name], target)
+        published = publish(model, model.define(relations.spark, relations.source), target)
+        if not model.pruned:
+            relations[model.name] = published
 
     run_together(relations.spark, [partial(publish_one, model) for model in models])
     checks = declared(models) + [(model.name, _ROW_COUNT) for model in models]

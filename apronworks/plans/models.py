@@ -19,7 +19,8 @@ class Model:
 
     ``define`` derives it from the raw tables, reading no more than it needs. ``parents`` are the
     models whose data it rests on, and whose failed checks hold it back in a gated build. A ``key``
-    is checked to be unique and not null.
+    is checked to be unique and not null. ``pruned`` defines the same view with fewer columns, for
+    checks to read where Spark cannot prune the others itself.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Model:
     key: str | None = None
     parents: Sequence[str] = ()
     rules: Sequence[Check] = ()
+    pruned: Callable[[SparkSession, str], DataFrame] | None = None
 
     @property
     def is_table(self) -> bool:
@@ -47,6 +49,7 @@ FLEET_MODELS = (
         fleet.stg_telemetry,
         key="reading_id",
         rules=[NotNull(SEVERITY), AcceptedValues("status", STATUSES)],
+        pruned=fleet.reading_severities,
     ),
     Model("stg_aircraft", STAGING, fleet.stg_aircraft, key="aircraft_id"),
     Model(
@@ -56,7 +59,7 @@ FLEET_MODELS = (
         key="component_id",
         rules=[Relationship("aircraft_id", "stg_aircraft", "aircraft_id")],
     ),
-    Model("sensor_trends", INTERMEDIATE, fleet.sensor_trends, "reading_id", ["stg_telemetry"]),
+    Model("sensor_trends", INTERMEDIATE, fleet.sensor_trends, key="reading_id", parents=["stg_telemetry"]),
     Model("degradation_funnel", MARTS, fleet.degradation_funnel, parents=["sensor_trends"]),
     Model(
         "component_survival",
@@ -135,8 +138,8 @@ def declared(models: Iterable[Model]) -> list[tuple[str, Check]]:
     return [(model.name, check) for model in models for check in model.checks]
 
 
-class Definitions(dict[str, DataFrame]):
-    """Relations by name. A model that has not been put here is defined when it is first asked for."""
+class CheckedRelations(dict[str, DataFrame]):
+    """What checks read, by model name. One that has not been put here is defined on first use."""
 
     def __init__(self, spark: SparkSession, source: str):
         super().__init__()
@@ -144,5 +147,6 @@ class Definitions(dict[str, DataFrame]):
         self.source = source
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = MODELS[name].define(self.spark, self.source)
+        define = MODELS[name].pruned or MODELS[name].define
+        self[name] = define(self.spark, self.source)
         return self[name]

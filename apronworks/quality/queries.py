@@ -7,7 +7,7 @@ from apronworks.fleet import queries as fleet
 from apronworks.fleet.vocabulary import ATTRIBUTES, SENSORS, SEVERITY, STATUSES
 from apronworks.functions import iso_date, iso_time
 from apronworks.operators.reshape import union_all
-from apronworks.plans.models import FLEET_MODELS, MODELS, SHOP_MODELS, Definitions, declared
+from apronworks.plans.models import FLEET_MODELS, MODELS, SHOP_MODELS, CheckedRelations, declared
 from apronworks.quality import profiles
 from apronworks.quality.checks import (
     AcceptedValues,
@@ -21,25 +21,18 @@ from apronworks.quality.checks import (
 from apronworks.sources.tables import read_table
 
 
-def _definitions(spark: SparkSession, source: str) -> Definitions:
-    """The models, with telemetry staged only as far as its checks look."""
-    relations = Definitions(spark, source)
-    relations["stg_telemetry"] = fleet.reading_severities(spark, source)
-    return relations
-
-
 def _row_id(relation: str) -> Column:
     return F.col(MODELS[relation].key).alias("row_id")
 
 
-def _listed(relations: Definitions, relation: str, check: Check, *details: Column | str) -> DataFrame:
+def _listed(relations: CheckedRelations, relation: str, check: Check, *details: Column | str) -> DataFrame:
     labels = (F.lit(relation).alias("relation"), F.lit(check.subject).alias("column_name"))
     return check.offenders(relations[relation], relations).select(*labels, *details)
 
 
 def repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     """The keys that occur more than once among readings, order items and supplies."""
-    relations = _definitions(spark, source)
+    relations = CheckedRelations(spark, source)
     return union_all(
         _listed(relations, name, Unique(MODELS[name].key), "value", "n")
         for name in ("stg_telemetry", "stg_order_items", "stg_supplies")
@@ -48,7 +41,7 @@ def repeated_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def missing_values(spark: SparkSession, source: str) -> DataFrame:
     """The readings without a severity and the items without an order."""
-    relations = _definitions(spark, source)
+    relations = CheckedRelations(spark, source)
     required = {"stg_telemetry": SEVERITY, "stg_order_items": "order_id"}
     return union_all(
         _listed(relations, name, NotNull(column), _row_id(name)) for name, column in required.items()
@@ -65,7 +58,7 @@ def orphaned_rows(spark: SparkSession, source: str, allow_null: bool = True) ->
 
     Without ``allow_null``, those that name none are listed too.
     """
-    relations = Definitions(spark, source)
+    relations = CheckedRelations(spark, source)
     links = (
         ("stg_components", "aircraft_id", "stg_aircraft"),
         ("stg_order_items", "order_id", "stg_orders"),
@@ -85,7 +78,7 @@ def orphaned_rows(spark: SparkSession, source: str, allow_null: bool = True) ->
 
 def unbalanced_amounts(spark: SparkSession, source: str) -> DataFrame:
     """The orders and customers whose amounts do not add up, and by how much."""
-    relations = Definitions(spark, source)
+    relations = CheckedRelations(spark, source)
     listed = union_all(
         _listed(relations, name, check, _row_id(name), "difference")
         for name, check in declared(SHOP_MODELS)
@@ -96,12 +89,12 @@ def unbalanced_amounts(spark: SparkSession, source: str) -> DataFrame:
 
 def fleet_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """The failure count of every check declared on the fleet models."""
-    return quality_report(_definitions(spark, source), declared(FLEET_MODELS))
+    return quality_report(CheckedRelations(spark, source), declared(FLEET_MODELS))
 
 
 def shop_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """The failure count of every check declared on the shop models."""
-    return quality_report(Definitions(spark, source), declared(SHOP_MODELS))
+    return quality_report(CheckedRelations(spark, source), declared(SHOP_MODELS))
 
 
 def raw_table_profiles(spark: SparkSession, source: str) -> DataFrame:

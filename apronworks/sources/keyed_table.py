@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronworks.operators.selection import top_per_group
+from apronworks.sources.scratch import locate
 from apronworks.sources.tables import literal_table
 
 _VERSION = "_version"
@@ -118,9 +119,7 @@ class KeyedTable:
 
     def _parts(self) -> list[_Part]:
         """The complete folders, oldest first; a snapshot follows the changes of its version."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        pattern = hadoop_path(f"{self.path}/{{{_SNAPSHOT},{_CHANGES}}}-*/_SUCCESS")
-        system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        system, pattern = locate(self.spark, f"{self.path}/{{{_SNAPSHOT},{_CHANGES}}}-*/_SUCCESS")
         parts = []
         for marker in system.globStatus(pattern) or ():
             name = marker.getPath().getParent().getName()

@@ -3,6 +3,8 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _log = logging.getLogger(__name__)
 
 
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that serves a path, and the path in Hadoop's own form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -29,6 +37,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed again after the ``with`` block."""
+    folder = scratch_folder(spark, purpose)
+    system, path = locate(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
     """Where a job delivers: the caller's folder or, for a trial run without one, a scratch folder."""
     folder = given or scratch_folder(spark, purpose)

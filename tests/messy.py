@@ -31,7 +31,8 @@ class _Dice(random.Random):
 
 def _reading(dice: _Dice, number: int) -> dict:
     component = 0 if dice.random() < 1 / 3 else dice.randrange(1, 46)
-    level = min(3, int(dice.random() * (1.5 + component % 5)))
+    # A fifth of the components never turn critical and most others do, so both labels occur.
+    level = min(3, int(dice.random() * (2.8 + component % 5)))
     sensors = {
         name: dice.mostly(
             round(dice.uniform(0, 9) + level, 1), [None, "84.2", "ERR", "1e3", True, [1], 7, -2.5e-7], 0.2
@@ -42,7 +43,7 @@ def _reading(dice: _Dice, number: int) -> dict:
         "diagnostics": {"alert_severity_score": 99, "model": "nested"},
         "sensor_readings": dice.mostly(sensors, [None, {}, {"PRESSURE_PSI": 1.0}]),
         "alert_severity_score": dice.mostly(level * 25 + dice.randrange(26), [None, -5, 999]),
-        "maintenance_protocol": dice.mostly(PROTOCOLS[component % 2], [None, "Standard"]),
+        "maintenance_protocol": dice.mostly(PROTOCOLS[component % 2], [None, "", "Standard"]),
         "model": dice.mostly("M1", AWKWARD_TEXT),
         "operator": dice.mostly(f"Opérateur {component % 2}", [None, ""]),
     }
@@ -94,7 +95,7 @@ def _fleet(dice: _Dice) -> dict[str, list[dict]]:
         {
             "component_id": f"C{number}",
             "aircraft_id": dice.mostly(f"A{number % 12}", [None, ""]),
-            "component_type": dice.mostly(TYPES[number % 3], [None, "Fuel_Sensor"]),
+            "component_type": dice.mostly(TYPES[number % 3], [None, "", "Fuel_Sensor"], 0.15),
             "install_date": dice.date(),
             "expected_life_hours": 8000,
             "maintenance_protocol": dice.mostly(PROTOCOLS[number % 2], [None, "trial"], 0.15),

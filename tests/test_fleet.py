@@ -103,6 +103,12 @@ def test_copies_are_charged_but_make_one_event(spark):
     assert costs.aircraft_costs(rows, (day, day), {"CRITICAL": 7}).collect() == [("A1", 7, "Low")]
 
 
+def test_a_shortlist_too_long_to_broadcast_is_the_same(spark, messy_source, monkeypatch):
+    monkeypatch.setattr("apronworks.fleet.components._BROADCAST_COMPONENTS", 0)
+    expected = run_plain_sql(messy_source, plain_sql("inspection_shortlist"))
+    assert_same(queries.inspection_shortlist(spark, messy_source), expected)
+
+
 def test_a_silent_component_is_censored(spark):
     registry = raw_frame(spark, "raw_components", [{"component_id": "C9", "install_date": "2020-01-01"}])
     row = survival.component_survival(stage_components(registry), staged(spark, [])).first()

@@ -64,7 +64,9 @@ def test_plain_conditions_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize("query", [fleet.latest_readings, fleet.inspection_shortlist])
-def test_a_top_per_group_is_limited_before_its_shuffle(plan_of, query):
+def test_a_top_per_group_is_limited_before_its_shuffle(plan_of, monkeypatch, query):
+    # Storing the shortlist would hide the part of the plan that made it.
+    monkeypatch.setattr("apronworks.fleet.components.materialize", lambda rows: rows)
     assert re.search("WindowGroupLimit .* Partial", plan_of(query))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from apronworks.session import run_together, session_settings
 from apronworks.sources.files import export_csv, export_jsonl, read_csv, read_jsonl
 from apronworks.sources.keyed_table import KeyedTable
-from apronworks.sources.scratch import CHECKPOINT_SETTING, shared_folder
+from apronworks.sources.scratch import CHECKPOINT_SETTING, shared_folder, temporary_folder
 from apronworks.sources.tables import literal_table, use_all_cores
 from tests.messy import AWKWARD_TEXT
 from tests.support import column
@@ -71,6 +71,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert Path(shared_folder(_session("local[2]", {}))).is_dir()
 
 
+def test_a_temporary_folder_goes_even_after_an_error_and_takes_nothing_else(spark):
+    with pytest.raises(InterruptedError), temporary_folder(spark, "trial") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+        raise InterruptedError
+    local = Path(folder.removeprefix("file:"))
+    assert local.parent.exists() and not local.exists()
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)
