@@ -28,7 +28,8 @@ _STEP_POSITIONS = 1 << 12
 class Training:
     """A fit sees at most ``max_rows`` distinct labelled texts of ``max_bytes`` in all, drawn by the seed.
 
-    It takes ``steps`` steps of Adam on ``batch_size`` whole texts each.
+    It takes ``steps`` steps of Adam on ``batch_size`` whole texts each. The embedding has its own
+    rate, since a large one could otherwise learn the examples by heart.
     """
 
     max_rows: int = 12_000
@@ -36,6 +37,7 @@ class Training:
     steps: int = 400
     batch_size: int = 16
     rate: float = 0.02
+    embedding_rate: float = 0.02
     seed: int = 0
 
 
@@ -118,8 +120,9 @@ class Network:
             # Each class has a quarter of the batch for sure, however rare it is.
             pools = [*classes, len(labels), len(labels)]
             batch = np.concatenate([random.choice(pool, -(-training.batch_size // 4)) for pool in pools])
-            rate = training.rate * min(1, 2 * (1 - (step - 1) / training.steps))
+            decay = min(1, 2 * (1 - (step - 1) / training.steps))
             for name, (rows, gradient) in self.gradients([encoded[at] for at in batch], labels[batch]).items():
+                rate = decay * (training.embedding_rate if name == "embedding" else training.rate)
                 first, second = moments[name]
                 first[rows] = 0.9 * first[rows] + 0.1 * gradient
                 second[rows] = 0.99 * second[rows] + 0.01 * gradient**2

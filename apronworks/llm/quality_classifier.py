@@ -16,7 +16,7 @@ from apronworks.llm.work import ids_and_texts
 def fit_quality_classifier(
     documents: DataFrame,
     labels: DataFrame,
-    training: Training = Training(),
+    training: Training = Training(steps=800),
     filters: int = 24,
     width: int = 5,
     depth: int = 6,

@@ -51,15 +51,24 @@ class Rule:
         return F.when(F.expr(self.bad), -1).when(F.expr(self.good), 1).otherwise(0)
 
 
+# A rule about one defect only objects: most junk is free of all defects but its own.
 RULES = (
-    Rule("symbols", bad="n_symbols > 0.1 * n_words", good="n_symbols < 0.01 * n_words"),
-    Rule("shouting", bad="n_upper_words > 0.3 * n_words", good="n_upper_words < 0.05 * n_words"),
-    Rule("plain_words", bad="n_plain_words < 0.7 * n_words", good="n_plain_words > 0.9 * n_words"),
-    Rule("repeated_phrases", bad="n_repeat_words > 0.4 * n_words", good="n_repeat_words < 0.2 * n_words"),
-    Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines", good="n_dup_lines = 0 AND n_lines > 2"),
-    Rule("vocabulary", bad="n_distinct_words < 2 * sqrt(n_words)", good="n_distinct_words > 5 * sqrt(n_words)"),
+    Rule("symbols", bad="n_symbols > 0.1 * n_words"),
+    Rule("shouting", bad="n_upper_words > 0.3 * n_words"),
+    Rule("repeated_phrases", bad="n_repeat_words > 0.4 * n_words"),
+    Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
-    Rule("sentences", bad="n_words > 100 * (n_sentences + 1)", good="n_words < 40 * n_sentences"),
+    Rule("endless_sentences", bad="n_words > 100 * (n_sentences + 1)"),
+    Rule(
+        "plain_words",
+        bad="n_plain_words < 0.7 * n_words",
+        good="n_plain_words > 0.9 * n_words AND n_repeat_words <= 0.5 * n_words",
+    ),
+    Rule(
+        "vocabulary",
+        bad="n_distinct_words < least(2 * sqrt(n_words), 0.5 * n_words)",
+        good="n_distinct_words > 5 * sqrt(n_words) AND n_symbols < 0.01 * n_words",
+    ),
 )
 
 
@@ -74,14 +83,16 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, steps: int = 500) -> "LabelModel":
         """Estimate both from the distinct rows of votes (-1, 0 or 1) and how often each occurs.
 
-        Ten imagined votes, seven of them right, keep the estimates finite and say which class is good.
+        Ten imagined votes, seven of them right, keep the estimates finite. A rule that does no better
+        than chance is ignored, not inverted.
         """
         prior, accuracies = 0.5, np.full(votes.shape[1], 0.7)
         for _ in range(steps):
             good = counts / (1 + np.exp(-_logit(prior) - votes @ _logit(accuracies)))
             right = good @ (votes == 1) + (counts - good) @ (votes == -1)
             earlier = np.append(accuracies, prior)
-            prior, accuracies = (good.sum() + 1) / (counts.sum() + 2), (right + 7) / (counts @ (votes != 0) + 10)
+            prior = (good.sum() + 1) / (counts.sum() + 2)
+            accuracies = np.maximum((right + 7) / (counts @ (votes != 0) + 10), 0.5)
             if np.abs(np.append(accuracies, prior) - earlier).max() < 1e-10:
                 break
         return cls(float(prior), tuple(accuracies.tolist()))

@@ -26,7 +26,7 @@ _THRESHOLD_STEPS = 100
 def fit_toxicity_classifier(
     documents: DataFrame,
     labels: DataFrame,
-    training: Training = Training(),
+    training: Training = Training(rate=0.05, embedding_rate=0.003),
     widths: Sequence[int] = (1, 2, 3),
     filters_per_width: int = 8,
     depth: int = 4,
