@@ -20,10 +20,10 @@ def connected_components(links: DataFrame, store: Store, task_links: int, level:
     if links.count() <= task_links:
         return store(links.coalesce(1).mapInArrow(_label, "node long, component long"))
 
-    ends = F.array("a", "b")
-    choice = F.array_min(F.transform(ends, lambda end: F.struct(F.xxhash64(F.lit(level), end), end.alias("end"))))
+    ends = ("a", "b")
+    choice = F.least(*(F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("end")) for end in ends))
     leaders = store(
-        links.select(F.explode(ends).alias("node"), choice.alias("choice"))
+        links.select(F.explode(F.array(*ends)).alias("node"), choice.alias("choice"))
         .groupBy("node")
         .agg(F.min("choice")["end"].alias("leader"))
     )

@@ -19,7 +19,9 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     """
     size = len(data)
     grams = np.ndarray(size, ">u8", np.pad(data, (0, _GRAM_BYTES)), strides=1).astype(np.uint64)
-    order, pointers, matched = np.arange(size), np.zeros(size, np.int64), np.zeros(size, np.int32)
+    # Shorter suffixes start in front, where the stable sorts keep them if only padding tells them apart.
+    order = np.arange(size - 1, -1, -1)
+    pointers, matched = np.zeros(size, np.int64), np.zeros(size, np.int32)
 
     def split(slots: np.ndarray, keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Sort whole buckets by key, make each key a bucket, and return the slots still unsettled."""
@@ -40,7 +42,7 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
         ranks = np.where(later < size, targets, size - 1 - later)
         return split(slots, (buckets << 32) + ranks, matched[buckets] + matched[targets])
 
-    unsettled = split(order.copy(), grams, np.full(size, _GRAM_BYTES, np.int32)) if size else order
+    unsettled = split(np.arange(size), grams[::-1], np.full(size, _GRAM_BYTES, np.int32)) if size else order
     while len(unsettled):
         heads = np.append(np.flatnonzero(pointers[order[unsettled]] == unsettled), len(unsettled))
         sweep = spans_of(np.diff(heads), _SWEEP_SUFFIXES)

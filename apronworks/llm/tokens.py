@@ -46,7 +46,9 @@ class FragmentTokenizer:
         self.known_ids = pa.array([], pa.list_(pa.uint32()))
         self.uses = np.zeros(0, np.int32)
         self.starts_word = np.arange(256) > 0x20
-        self.starts_word[_SPACE_LEADS] = False
+        # A special token ends the text before it, which changes how white space in front is split.
+        specials = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.starts_word[[*_SPACE_LEADS, *(special[0] for special in specials)]] = False
         whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE]))[0].tolist() != whole:
             self.starts_word[:] = False
@@ -57,6 +59,8 @@ class FragmentTokenizer:
         is_cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
         is_cut[gaps] = self.starts_word[data[gaps + 1]]
+        # What follows the last byte of a text belongs to the next text.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
