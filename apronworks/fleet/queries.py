@@ -19,31 +19,49 @@ from apronworks.fleet import (
 )
 from apronworks.fleet.vocabulary import ALERT_STATUSES, PROPERTY_FIELDS, SENSORS, SEVERITY, STANDARD
 from apronworks.operators.selection import DateRange, filter_computed, filter_rows, ordered_head
-from apronworks.sources.tables import read_table, use_all_cores
+from apronworks.sources.files import read_csv
+from apronworks.sources.schemas import FLAT_TELEMETRY, FLAT_TELEMETRY_SCHEMA
+from apronworks.sources.scratch import exists
+from apronworks.sources.tables import read_table, table_path, use_all_cores
 
 # The date at which the ready-made results measure recency, so that they can be reproduced.
 AS_OF = datetime.date(2025, 4, 1)
 
 
-def _raw_for_parsing(spark: SparkSession, source: str) -> DataFrame:
-    return use_all_cores(read_table(spark, source, "raw_telemetry"), "reading_id")
+def _stored_readings(spark: SparkSession, source: str, period: DateRange | None = None) -> DataFrame:
+    """A source's telemetry: its raw table or, without one, its staged table or else its flat files.
+
+    Raw readings outside the ``period`` may be left out.
+    """
+    if not exists(spark, table_path(source, "raw_telemetry")):
+        if exists(spark, table_path(source, "stg_telemetry")):
+            return read_table(spark, source, "stg_telemetry")
+        if exists(spark, f"{source}/{FLAT_TELEMETRY}.csv"):
+            return stg_flat_telemetry(spark, source)
+    raw = read_table(spark, source, "raw_telemetry")
+    return staging.narrow_to(raw, period) if period else raw
 
 
-def _timed_readings(spark: SparkSession, source: str) -> DataFrame:
-    return staging.time_readings(_raw_for_parsing(spark, source))
+def _timed_readings(spark: SparkSession, source: str, period: DateRange | None = None) -> DataFrame:
+    return staging.time_readings(use_all_cores(_stored_readings(spark, source, period), "reading_id"))
 
 
 def _reading_count(spark: SparkSession, source: str) -> int:
     """The number of readings, which Parquet's footers give without a scan."""
-    return read_table(spark, source, "raw_telemetry").count()
+    return _stored_readings(spark, source).count()
 
 
 def stg_telemetry(
     spark: SparkSession, source: str, fields: Sequence[str] = PROPERTY_FIELDS
 ) -> DataFrame:
     """Typed readings, with the named fields of their properties as columns."""
-    raw = _raw_for_parsing(spark, source) if fields else read_table(spark, source, "raw_telemetry")
-    return staging.stage_telemetry(raw, fields)
+    read = _timed_readings if fields else _stored_readings
+    return staging.stage_telemetry(read(spark, source), fields)
+
+
+def stg_flat_telemetry(spark: SparkSession, source: str) -> DataFrame:
+    """Typed readings from the flat CSV data set ``telemetry_flat.csv``, in which empty text is null."""
+    return staging.stage_flat_telemetry(read_csv(spark, source, FLAT_TELEMETRY, FLAT_TELEMETRY_SCHEMA))
 
 
 def reading_statuses(spark: SparkSession, source: str) -> DataFrame:
@@ -74,7 +92,7 @@ def filter_alerts(
     period: DateRange = costs.REPORT_PERIOD,
 ) -> DataFrame:
     """The alerts of one component type and protocol within a period."""
-    raw = read_table(spark, source, "raw_telemetry")
+    raw = _stored_readings(spark, source, period)
     alerts = filter_rows(
         staging.stage_telemetry(raw, [*trends.TREND_FIELDS, "maintenance_protocol"]),
         equals={"component_type": component_type},
@@ -96,7 +114,7 @@ def filter_alerts(
 
 def earliest_readings(spark: SparkSession, source: str, count: int = 20) -> DataFrame:
     """A preview of the readings in time order, undated ones last. Only these few are parsed."""
-    readings = staging.time_readings(read_table(spark, source, "raw_telemetry"))
+    readings = staging.time_readings(_stored_readings(spark, source))
     head = ordered_head(readings, [F.asc_nulls_last("reading_timestamp"), "reading_id"], count)
     return staging.expand_properties(head, [SEVERITY]).select(
         "position", "reading_id", "component_id", "reading_timestamp", "status", SEVERITY
@@ -116,7 +134,7 @@ def sensor_trends_by_time(spark: SparkSession, source: str) -> DataFrame:
 
 def latest_readings(spark: SparkSession, source: str) -> DataFrame:
     """Each component's current condition."""
-    return trends.latest_readings(staging.time_readings(read_table(spark, source, "raw_telemetry")))
+    return trends.latest_readings(staging.time_readings(_stored_readings(spark, source)))
 
 
 def status_history(spark: SparkSession, source: str) -> DataFrame:
@@ -211,13 +229,14 @@ def daily_critical_counts(spark: SparkSession, source: str) -> DataFrame:
     return health.daily_critical_counts(reading_statuses(spark, source))
 
 
-def maintenance_costs(spark: SparkSession, source: str) -> DataFrame:
-    """Each aircraft's maintenance cost, events and tier in the reported year."""
-    return costs.maintenance_costs(reading_severities(spark, source))
+def maintenance_costs(spark: SparkSession, source: str, period: DateRange = costs.REPORT_PERIOD) -> DataFrame:
+    """Each aircraft's maintenance cost, events and tier in a period, by default the reported year."""
+    readings = staging.stage_telemetry(_timed_readings(spark, source, period), [SEVERITY])
+    return costs.maintenance_costs(readings, period)
 
 
 def _aircraft_costs(spark: SparkSession, source: str) -> DataFrame:
-    return costs.aircraft_costs(reading_statuses(spark, source))
+    return costs.aircraft_costs(staging.time_readings(_stored_readings(spark, source, costs.REPORT_PERIOD)))
 
 
 def cost_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -246,7 +265,7 @@ def inspection_shortlist(spark: SparkSession, source: str) -> DataFrame:
     return components.inspection_shortlist(
         stg_components(spark, source),
         stg_aircraft(spark, source),
-        staging.time_readings(read_table(spark, source, "raw_telemetry")),
+        staging.time_readings(_stored_readings(spark, source)),
         _aircraft_costs(spark, source),
     )
 

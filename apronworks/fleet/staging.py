@@ -1,5 +1,6 @@
 """From raw fleet tables to typed ones. No row is dropped; what cannot be read becomes null."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from apronworks.fleet.vocabulary import ATTRIBUTES, PROPERTY_FIELDS, SENSORS, SEVERITY
 from apronworks.functions import iso_date, iso_time, parse_object, quoted_numbers
+from apronworks.operators.selection import DateRange
 
 _READING_COLUMNS = (
     "reading_id",
@@ -30,8 +32,21 @@ def stage_components(raw: DataFrame) -> DataFrame:
     return raw.withColumn("install_date", iso_date("install_date"))
 
 
+def narrow_to(raw: DataFrame, period: DateRange) -> DataFrame:
+    """Drop the raw readings whose ``timestamp`` text cannot lie in a period.
+
+    ISO times sort like their text, and unlike a test on the typed time this one reaches the scan.
+    Unreadable times may remain, so the typed test is still needed.
+    """
+    first, last = period
+    after = last + datetime.timedelta(days=1)
+    return raw.where((F.col("timestamp") >= first.isoformat()) & (F.col("timestamp") < after.isoformat()))
+
+
 def time_readings(raw: DataFrame) -> DataFrame:
-    """Replace the ``timestamp`` text with a typed ``reading_timestamp``."""
+    """Replace the ``timestamp`` text with a typed ``reading_timestamp``, unless that has been done."""
+    if "timestamp" not in raw.columns:
+        return raw
     return raw.withColumn("reading_timestamp", iso_time("timestamp")).drop("timestamp")
 
 
@@ -56,30 +71,41 @@ def expand_properties(
     text = "properties" if only_if is None else F.when(only_if, F.col("properties"))
     return (
         rows.withColumn("properties", parse_object(text, ", ".join(declared)))
-        .withColumn("_quoted", quoted_numbers(F.col("properties"), "sensor_readings"))
-        .select(*kept, *[_sensor(name) if name in SENSORS else f"properties.{name}" for name in fields])
+        .withColumn("_quoted", quoted_numbers(F.col("properties"), "$.sensor_readings"))
+        .select(*kept, *[_field(name, "properties.sensor_readings", "properties.") for name in fields])
     )
 
 
-def _sensor(name: str) -> Column:
-    """A sensor's value, which some gateways send as a quoted number."""
-    return F.coalesce(f"properties.sensor_readings.{name}", f"_quoted.{name}").alias(name)
+def _field(name: str, sensors: str, prefix: str = "") -> Column:
+    """A parsed property. Some gateways send a sensor's value as a quoted number."""
+    if name in SENSORS:
+        return F.coalesce(f"{sensors}.{name}", f"_quoted.{name}").alias(name)
+    return F.col(f"{prefix}{name}")
 
 
 def stage_telemetry(raw: DataFrame, fields: Sequence[str] = PROPERTY_FIELDS) -> DataFrame:
-    """One typed row per raw reading, with the named fields of its properties as columns."""
-    return expand_properties(time_readings(raw).select(*_READING_COLUMNS, "properties"), fields)
+    """One typed row per raw, timed or staged reading, with the named fields of its properties as columns."""
+    return expand_properties(time_readings(raw), fields).select(*_READING_COLUMNS, *fields)
+
+
+def stage_flat_telemetry(flat: DataFrame) -> DataFrame:
+    """The same rows as :func:`stage_telemetry`, from the columns of :func:`flatten_telemetry`."""
+    declared = ", ".join(f"{name} double" for name in SENSORS)
+    return (
+        time_readings(flat)
+        .withColumn("sensor_readings", parse_object("sensor_readings", declared))
+        .withColumn("_quoted", quoted_numbers(F.col("sensor_readings")))
+        .select(*_READING_COLUMNS, *[_field(name, "sensor_readings") for name in PROPERTY_FIELDS])
+    )
 
 
 def flatten_telemetry(raw: DataFrame) -> DataFrame:
-    """Lift the top-level properties into columns for flat files, with the sensors as JSON text."""
+    """Lift the top-level properties into columns for flat files, with the sensors as JSON text.
+
+    ``properties`` remains only where it is text, but not one whole JSON object. It is null elsewhere.
+    """
     types = {"sensor_readings": "string"} | _SCALAR_TYPES
     declared = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    kept = [name for name in raw.columns if name != "properties"]
-    parsed = raw.withColumn("properties", parse_object("properties", declared))
-    return parsed.select(*kept, *[f"properties.{name}" for name in types])
-
-
-def has_unreadable_properties() -> Column:
-    """Whether a raw reading's properties are text, but not one whole JSON object."""
-    return F.col("properties").isNotNull() & parse_object("properties", f"{SEVERITY} int").isNull()
+    parsed = raw.withColumn("_parsed", parse_object("properties", declared))
+    unreadable = parsed.withColumn("properties", F.when(F.col("_parsed").isNull(), F.col("properties")))
+    return unreadable.select(*raw.columns, *[f"_parsed.{name}" for name in types])

@@ -40,11 +40,11 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     return F.when(is_clean | is_json_object(text), parsed)
 
 
-def quoted_numbers(parsed: Column, field: str) -> Column:
-    """A map of the plain decimal numbers, such as "84.2", in an object that is a document's field.
+def quoted_numbers(parsed: Column, path: str = "$") -> Column:
+    """A map of the plain decimal numbers, such as "84.2", in the object at a path of a document.
 
     :func:`parse_object` gives null for a number in quotes. The map is null if it met no wrong type.
     """
-    texts = F.try_variant_get(F.try_parse_json(parsed[_DOUBTFUL]), f"$.{field}", "map<string,string>")
+    texts = F.try_variant_get(F.try_parse_json(parsed[_DOUBTFUL]), path, "map<string,string>")
     pattern = F.lit(_PLAIN_DECIMAL)
     return F.transform_values(texts, lambda _, text: F.regexp_substr(text, pattern).cast("double"))

@@ -1,45 +1,64 @@
 """Jobs at the edge of the warehouse: checking, loading, flattening and exporting files."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronworks.fleet import inbox, staging
+from apronworks.fleet.queries import stg_flat_telemetry
 from apronworks.functions import iso_time
 from apronworks.operators.reshape import named, union_all
+from apronworks.plans.models import MODELS, declared
 from apronworks.quality import profiles
-from apronworks.quality.checks import Relationship
+from apronworks.quality.checks import Relationship, quality_report
 from apronworks.session import run_together
 from apronworks.sources.files import export_csv, export_jsonl, read_csv, read_jsonl
-from apronworks.sources.schemas import FLEET_TABLES, RAW_SCHEMAS, SHOP_TABLES
-from apronworks.sources.scratch import materialize, output_folder
+from apronworks.sources.schemas import FLAT_TELEMETRY, FLEET_TABLES, RAW_SCHEMAS, SHOP_TABLES
+from apronworks.sources.scratch import materialize, output_folder, temporary_folder
 from apronworks.sources.tables import literal_table, read_table, use_all_cores, write_table
 
 
-def read_delivery(spark: SparkSession, folder: str, name: str, strict: bool = True) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, folder: str, name: str, strict: bool = True, line_breaks: bool | None = None
+) -> DataFrame:
     """A delivered raw table: telemetry comes as JSON Lines, everything else as CSV."""
-    read = read_jsonl if name == "raw_telemetry" else read_csv
-    return read(spark, folder, name, RAW_SCHEMAS[name], strict)
+    if name == "raw_telemetry":
+        return read_jsonl(spark, folder, name, RAW_SCHEMAS[name], strict)
+    return read_csv(spark, folder, name, RAW_SCHEMAS[name], strict, line_breaks)
 
 
-def _load(spark: SparkSession, source: str, target: str, names: Sequence[str]) -> DataFrame:
+def _load(
+    spark: SparkSession, source: str, target: str, names: Sequence[str], single_line: Collection[str]
+) -> DataFrame:
     def load_one(name: str) -> DataFrame:
-        return write_table(read_delivery(spark, source, name), target, name)
+        rows = read_delivery(spark, source, name, line_breaks=False if name in single_line else None)
+        if name == "raw_telemetry":
+            # In time order, a report on one period can skip the files of all others.
+            rows = rows.orderBy("timestamp", "reading_id")
+        return write_table(rows, target, name)
 
     tables = run_together(spark, [partial(load_one, name) for name in names])
     return profiles.control_totals(dict(zip(names, tables)))
 
 
-def load_shop_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the six shop CSV files into raw tables, and give each column's control totals."""
-    return _load(spark, source, output_folder(spark, output, "shop-tables"), SHOP_TABLES)
+def load_shop_files(
+    spark: SparkSession, source: str, output: str | None = None, single_line: Collection[str] = ()
+) -> DataFrame:
+    """Load the six shop CSV files into raw tables, and give each column's control totals.
 
+    A file is read by many tasks unless a value in it holds a line break. For the tables named in
+    ``single_line``, that stops the job instead of slowing it.
+    """
+    return _load(spark, source, output_folder(spark, output, "shop-tables"), SHOP_TABLES, single_line)
 
-def load_fleet_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+
+def load_fleet_files(
+    spark: SparkSession, source: str, output: str | None = None, single_line: Collection[str] = ()
+) -> DataFrame:
     """Load both registries and the telemetry into raw tables, with each column's control totals."""
-    return _load(spark, source, output_folder(spark, output, "fleet-tables"), FLEET_TABLES)
+    return _load(spark, source, output_folder(spark, output, "fleet-tables"), FLEET_TABLES, single_line)
 
 
 def validate_fleet_files(spark: SparkSession, source: str) -> DataFrame:
@@ -104,17 +123,32 @@ def flatten_telemetry_files(
     output = output_folder(spark, output, "flat-telemetry")
     schema = RAW_SCHEMAS["raw_telemetry"]
     lines = read_jsonl(spark, source, "raw_telemetry", schema, strict=False, malformed="line")
-    is_malformed = F.col("line").isNotNull()
-    unreadable = lines.where(is_malformed | staging.has_unreadable_properties())
-    if strict and (first := unreadable.first()):
-        raise ValueError(f"unreadable JSON in {first.line or f'reading {first.reading_id}'}")
-
-    flat = staging.flatten_telemetry(lines.where(~is_malformed).drop("line"))
-    exports = [
-        partial(export_csv, flat, output, "telemetry_flat"),
-        partial(export_jsonl, unreadable, output, "unreadable"),
-    ]
-    return run_together(spark, exports)[0]
+    with temporary_folder(spark, "flattening") as scratch:
+        # Both outputs are made from this table, so the JSON is read and parsed only once.
+        parsed = write_table(staging.flatten_telemetry(lines), scratch, "parsed")
+        unreadable = parsed.where("line IS NOT NULL OR properties IS NOT NULL").select(lines.columns)
+        if strict and (first := unreadable.first()):
+            raise ValueError(f"unreadable JSON in {first.line or f'reading {first.reading_id}'}")
+
+        flat = parsed.where("line IS NULL").drop("line", "properties")
+        exports = [
+            partial(export_csv, flat, output, FLAT_TELEMETRY),
+            partial(export_jsonl, unreadable, output, "unreadable"),
+        ]
+        return run_together(spark, exports)[0]
+
+
+def stage_flat_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Stage ``telemetry_flat.csv`` as the table and view ``stg_telemetry``, and return its rows.
+
+    The failures of its four declared checks go to ``stg_telemetry_checks``, and hold nothing back.
+    In a source without raw telemetry, the fleet models read this table or else the flat files.
+    """
+    output, model = output_folder(spark, output, "staged-telemetry"), MODELS["stg_telemetry"]
+    staged = write_table(stg_flat_telemetry(spark, source), output, model.name)
+    staged.createOrReplaceTempView(model.name)
+    write_table(quality_report({model.name: staged}, declared([model])), output, f"{model.name}_checks")
+    return staged
 
 
 def read_telemetry_lines(

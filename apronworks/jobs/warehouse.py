@@ -1,13 +1,19 @@
 """Jobs that build the warehouses: views in the session, marts as tables in the output folder."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from apronworks.operators.reshape import union_all
 from apronworks.plans.build import build, build_gated
 from apronworks.plans.models import FLEET_MODELS, SHOP_MODELS, Model
-from apronworks.sources.scratch import output_folder
-from apronworks.sources.tables import literal_table
+from apronworks.quality import quarantine
+from apronworks.session import run_together
+from apronworks.sources.schemas import FLEET_TABLES, SHOP_TABLES
+from apronworks.sources.scratch import output_folder, temporary_folder
+from apronworks.sources.tables import literal_table, read_table, write_table
 
 
 def _build(spark: SparkSession, models: Sequence[Model], source: str, target: str) -> DataFrame:
@@ -41,3 +47,42 @@ def build_all_gated(spark: SparkSession, source: str, output: str | None = None)
         [(model.name, *outcome) for model, *outcome in results],
         "relation string, outcome string, row_count bigint, checks_failed bigint",
     )
+
+
+def build_with_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Set aside the raw rows that break declared checks, list them, and build everything from the rest.
+
+    The folders ``quarantine`` and ``kept`` each get all nine tables, and together hold every input
+    row. Beside them go the ``marts``, each table's ``row_counts`` and the gated build's ``outcomes``.
+    The source is only read and every output is replaced whole, so after a stop just run it again.
+    """
+    output, names = output_folder(spark, output, "quarantine-build"), [*FLEET_TABLES, *SHOP_TABLES]
+    with temporary_folder(spark, "quarantine") as scratch:
+
+        def distinct(name: str) -> DataFrame:
+            return quarantine.distinct_rows(read_table(spark, source, name))
+
+        def divide(name: str, judged: DataFrame) -> tuple[DataFrame, tuple]:
+            judged = judged if judged is orders else write_table(judged, scratch, name)
+            kept = write_table(quarantine.kept(judged), f"{output}/kept", name)
+            rest = write_table(quarantine.set_aside(judged), f"{output}/quarantine", name)
+            listed = rest.select(F.lit(name).alias("table_name"), rest[0].alias("row_id"), quarantine.REASON)
+            return listed, (name, read_table(spark, source, name).count(), kept.count(), rest.count())
+
+        rows = {name: distinct(name) for name in names}
+        items = write_table(rows["raw_items"], scratch, "distinct_items")
+        orders = quarantine.judge_orders(rows["raw_orders"], rows["raw_customers"], items, rows["raw_products"])
+        orders = write_table(orders, scratch, "raw_orders")
+        rows |= {
+            "raw_telemetry": quarantine.judge_telemetry(rows["raw_telemetry"]),
+            "raw_components": quarantine.judge_components(rows["raw_components"], rows["raw_aircraft"]),
+            "raw_supplies": quarantine.judge_supplies(rows["raw_supplies"]),
+            "raw_orders": orders,
+            "raw_items": quarantine.judge_items(items, orders),
+        }
+        lists, counts = zip(*run_together(spark, [partial(divide, *table) for table in rows.items()]))
+
+    schema = "table_name string, input_rows bigint, kept_rows bigint, set_aside_rows bigint"
+    write_table(literal_table(spark, counts, schema), output, "row_counts")
+    write_table(build_all_gated(spark, f"{output}/kept", f"{output}/marts"), output, "outcomes")
+    return union_all(lists)

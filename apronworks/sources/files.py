@@ -5,6 +5,9 @@ a directory of part files. A writer replaces that data set and nothing else in t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from apronworks.sources.scratch import replacing
 
 # Quotes are doubled inside quotes, as RFC 4180 has it, and outer spaces are data.
 _CSV_DIALECT = {
@@ -19,19 +22,37 @@ def _parse_mode(strict: bool) -> str:
     return "FAILFAST" if strict else "PERMISSIVE"
 
 
+def first_broken_line(spark: SparkSession, folder: str, name: str) -> str | None:
+    """A line of a CSV data set that ends inside quotes, if there is any. Large files are read in parallel."""
+    lines = spark.read.text(f"{folder}/{name}.csv")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.agg(F.min(F.when(quotes % 2 == 1, F.col("value")))).first()[0]
+
+
 def read_csv(
-    spark: SparkSession, folder: str, name: str, schema: str, strict: bool = True
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: str,
+    strict: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read CSV with a header. Empty text is null; all other text is kept as written.
 
-    Quoted values may hold line breaks, so Spark reads each file in one task: deliver a large table
-    as many files. If ``strict``, a header that names other columns (in any case) or a value of the
-    wrong type stops the read. Otherwise columns are taken by position and such values are null.
+    Spark can split a file over many tasks only if no quoted value holds a line break. By default
+    the lines are searched for one first. ``line_breaks=True`` skips that and gives each file to one
+    task, and with ``False`` a line break is an error. No record is lost either way.
+
+    If ``strict``, a header that names other columns (in any case) or a value of the wrong type stops
+    the read. Otherwise columns are taken by position and such values are null.
     """
+    broken = None if line_breaks else first_broken_line(spark, folder, name)
+    if broken and line_breaks is False:
+        raise ValueError(f"a record of {name}.csv goes on past the end of the line {broken[:200]!r}")
     return spark.read.csv(
         f"{folder}/{name}.csv",
         schema=schema,
-        multiLine=True,
+        multiLine=bool(line_breaks or broken),
         enforceSchema=not strict,
         mode=_parse_mode(strict),
         **_CSV_DIALECT,
@@ -40,8 +61,9 @@ def read_csv(
 
 def export_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write CSV with a header in every part file, and return the rows as read back."""
-    rows.write.csv(f"{folder}/{name}.csv", mode="overwrite", **_CSV_DIALECT)
-    return read_csv(rows.sparkSession, folder, name, rows.schema.toDDL())
+    with replacing(rows.sparkSession, f"{folder}/{name}.csv") as path:
+        rows.write.csv(path, **_CSV_DIALECT)
+    return read_csv(rows.sparkSession, folder, name, rows.schema.toDDL(), line_breaks=True)
 
 
 def read_jsonl(
@@ -66,5 +88,6 @@ def read_jsonl(
 
 def export_jsonl(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write UTF-8 JSON Lines, leaving null fields out, and return the rows as read back."""
-    rows.write.json(f"{folder}/{name}.jsonl", mode="overwrite")
+    with replacing(rows.sparkSession, f"{folder}/{name}.jsonl") as path:
+        rows.write.json(path)
     return read_jsonl(rows.sparkSession, folder, name, rows.schema.toDDL())

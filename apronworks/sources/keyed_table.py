@@ -3,7 +3,8 @@
 Plain Parquet has no atomic update, and rewriting a large table for a few scattered keys is waste.
 So each update writes only its own rows, into a new numbered folder, which counts once Spark has
 marked it complete. A stop at any moment therefore leaves either the old table or the new one.
-Reading overlays the changes on the last snapshot; a new snapshot is written when they pile up.
+Reading overlays the changes on the last snapshot. Changes that pile up are merged with each other,
+and the snapshot is rewritten only once they rival it in size, so an update costs what it changes.
 
 One writer at a time may update a table. Nothing is ever deleted here; see ``superseded``.
 """
@@ -23,6 +24,10 @@ _VERSION = "_version"
 _DELETED = "_deleted"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_MERGED = "merged"
+
+# The snapshot is rewritten when the changes on top of it reach this share of its bytes.
+_REWRITE_SHARE = 0.25
 
 
 class _Part(NamedTuple):
@@ -35,7 +40,7 @@ class KeyedTable:
     """The table at ``path``, whose rows are unique and non-null in ``keys``.
 
     Versions are numbers that the writer chooses in rising order, such as a stream's batch ids.
-    Files are sorted by ``sort_by``, so that filters on those columns can skip most of each.
+    Each file holds one range of ``sort_by``, so that a filter on those columns skips the others.
     """
 
     def __init__(
@@ -45,14 +50,14 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         sort_by: Sequence[str] = (),
-        snapshot_every: int = 20,
+        compact_every: int = 20,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.sort_by = list(sort_by)
-        self.snapshot_every = snapshot_every
+        self.compact_every = compact_every
 
     def versions(self) -> list[int]:
         """The versions that can be read, oldest first."""
@@ -66,12 +71,9 @@ class KeyedTable:
         """The current rows, or those at version ``as_of``."""
         parts = _needed([p for p in self._parts() if as_of is None or p.version <= as_of])
         rows = self._scan([part for part in parts if part.kind == _SNAPSHOT])
-        if changes := [part for part in parts if part.kind == _CHANGES]:
-            newest = changed = self._scan(changes)
-            if len(changes) > 1:
-                newest = top_per_group(changed, self.keys, [F.desc(_VERSION)], 1)
-            rows = rows.join(changed, self.keys, "left_anti")
-            rows = rows.unionByName(newest.where(~F.col(_DELETED))).select(changed.columns)
+        if changes := [part for part in parts if part.kind != _SNAPSHOT]:
+            untouched = rows.join(self._scan(changes), self.keys, "left_anti").select(rows.columns)
+            rows = untouched.unionByName(self._newest(changes).where(~F.col(_DELETED)))
         return rows.drop(_VERSION, _DELETED)
 
     def changes(self, since: int) -> DataFrame:
@@ -96,18 +98,34 @@ class KeyedTable:
             gone = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._write(changes, _CHANGES, version)
-        if len(_needed(self._parts())) > self.snapshot_every:
-            self._write(self.read().withColumn(_DELETED, F.lit(False)), _SNAPSHOT, version)
+        if len(parts := _needed(self._parts())) > self.compact_every:
+            self._compact(parts, version)
 
     def superseded(self) -> list[str]:
         """The folders that the current table no longer needs, for a retention job to remove."""
         parts = self._parts()
-        return [f"{self.path}/{part.name}" for part in parts[: len(parts) - len(_needed(parts))]]
+        needed = _needed(parts)
+        return [f"{self.path}/{part.name}" for part in parts if part not in needed]
+
+    def _compact(self, parts: Sequence[_Part], version: int) -> None:
+        base, *changes = parts
+        if base.kind == _SNAPSHOT and sum(map(self._bytes, changes)) < _REWRITE_SHARE * self._bytes(base):
+            self._write(self._newest(changes), _MERGED, version)
+        else:
+            self._write(self.read().withColumn(_DELETED, F.lit(False)), _SNAPSHOT, version)
+
+    def _newest(self, changes: Sequence[_Part]) -> DataFrame:
+        rows = self._scan(changes)
+        return top_per_group(rows, self.keys, [F.desc(_VERSION)], 1) if len(changes) > 1 else rows
+
+    def _bytes(self, part: _Part) -> int:
+        system, folder = locate(self.spark, f"{self.path}/{part.name}")
+        return system.getContentSummary(folder).getLength()
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}"
         if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
+            rows = rows.orderBy(*self.sort_by, *self.keys)
         writer = rows.withColumn(_VERSION, F.lit(version).cast("long")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
@@ -118,8 +136,8 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{part.name}" for part in parts])
 
     def _parts(self) -> list[_Part]:
-        """The complete folders, oldest first; a snapshot follows the changes of its version."""
-        system, pattern = locate(self.spark, f"{self.path}/{{{_SNAPSHOT},{_CHANGES}}}-*/_SUCCESS")
+        """The complete folders, oldest first; a compaction follows the changes of its version."""
+        system, pattern = locate(self.spark, f"{self.path}/{{{_SNAPSHOT},{_CHANGES},{_MERGED}}}-*/_SUCCESS")
         parts = []
         for marker in system.globStatus(pattern) or ():
             name = marker.getPath().getParent().getName()
@@ -129,6 +147,10 @@ class KeyedTable:
 
 
 def _needed(parts: list[_Part]) -> list[_Part]:
-    """The last snapshot and everything after it."""
-    start = max((i for i, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0)
-    return parts[start:]
+    """The last snapshot, the last merge after it, and all changes after those."""
+    needed: list[_Part] = []
+    for part in parts:
+        if part.kind != _CHANGES:
+            needed = needed[:1] if part.kind == _MERGED else []
+        needed.append(part)
+    return needed

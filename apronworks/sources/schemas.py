@@ -28,6 +28,14 @@ RAW_SCHEMAS = {
     "raw_items": "id string, order_id string, sku string",
 }
 
+# Telemetry with its top-level properties as columns, and its sensors as JSON text.
+FLAT_TELEMETRY = "telemetry_flat"
+FLAT_TELEMETRY_SCHEMA = RAW_SCHEMAS["raw_telemetry"].replace(
+    "properties string",
+    "sensor_readings string, alert_severity_score int, maintenance_protocol string, model string, "
+    "operator string, base_location string",
+)
+
 FLEET_TABLES = ("raw_aircraft", "raw_components", "raw_telemetry")
 SHOP_TABLES = (
     "raw_customers",

@@ -1,6 +1,8 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
+import atexit
 import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PREVIOUS = "_previous"
 
 _log = logging.getLogger(__name__)
 
@@ -19,14 +22,24 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    It then gets a new temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="apronworks-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -49,6 +62,32 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(path, True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path beside ``path`` to write to, which takes its place if the ``with`` block succeeds.
+
+    What was there stays readable until then. It is not deleted but moved into the folder
+    ``_previous`` beside it, for a rollback or a retention job.
+    """
+    system, target = locate(spark, path)
+    # Spark's readers skip a name that starts with an underscore, unless it looks like a partition.
+    parent, name = target.getParent().toString(), f"{target.getName().replace('=', '-')}-{uuid.uuid4().hex}"
+    new, previous = (locate(spark, f"{parent}/{place}{name}")[1] for place in (".new-", f"{PREVIOUS}/"))
+
+    def move(source, destination) -> None:
+        if not (system.mkdirs(destination.getParent()) and system.rename(source, destination)):
+            raise OSError(f"cannot move {source.toString()} to {destination.toString()}")
+
+    try:
+        yield new.toString()
+        if system.exists(target):
+            move(target, previous)
+        move(new, target)
+    finally:
+        system.delete(new, True)
+    spark.catalog.refreshByPath(path)
+
+
 def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
     """Where a job delivers: the caller's folder or, for a trial run without one, a scratch folder."""
     folder = given or scratch_folder(spark, purpose)

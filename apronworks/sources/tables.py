@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from apronworks.sources.schemas import RAW_SCHEMAS
+from apronworks.sources.scratch import replacing
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,8 +23,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace a table with ``rows`` and return it as stored."""
-    rows.write.parquet(table_path(folder, name), mode="overwrite")
+    """Replace a table with ``rows`` once they are all written, and return it as stored."""
+    with replacing(rows.sparkSession, table_path(folder, name)) as path:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
 
 

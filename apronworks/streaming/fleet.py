@@ -24,8 +24,8 @@ _STATE_SCHEMA = (
 
 
 def stage_telemetry(raw: DataFrame, sink: Sink) -> LiveTable:
-    """Append each reading once, typed, to ``stg_telemetry``."""
-    return sink.append(staging.stage_telemetry(first_arrivals(raw, ["reading_id"])), "stg_telemetry")
+    """Append each reading once, typed, to ``stg_telemetry``. Staged first, rows are shuffled without JSON."""
+    return sink.append(first_arrivals(staging.stage_telemetry(raw), ["reading_id"]), "stg_telemetry")
 
 
 def fleet_health(raw: DataFrame, sink: Sink) -> LiveTable:
@@ -71,25 +71,28 @@ def component_state(raw: DataFrame, sink: Sink) -> LiveTable:
     table = sink.table(raw.sparkSession, "component_state", _STATE_SCHEMA, ["component_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_advance_state(table.read(), batch), batch_id)
+        readings = staging.stage_telemetry(batch, [SEVERITY, "pressure_psi", "temp_c"])
+        readings = readings.select("component_id", SEVERITY, *_RECENT_FIELDS).persist()
+        try:
+            table.upsert(_advance_state(table.read(), readings), batch_id)
+        finally:
+            readings.unpersist()
 
     query = sink.for_each_batch(raw, "component_state", merge)
     return LiveTable([query], lambda: table.read().drop("recent"))
 
 
-def _advance_state(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """The new state of the components that have readings in ``raw``."""
-    readings = staging.time_readings(raw).dropna(subset=["component_id", "reading_timestamp"])
-    totals = staging.expand_properties(readings, [SEVERITY]).groupBy("component_id").agg(
+def _advance_state(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The new state of the components that have readings in ``staged``."""
+    readings = staged.dropna(subset=["component_id", "reading_timestamp"])
+    totals = readings.groupBy("component_id").agg(
         F.count("*").alias("total_readings"),
         F.max(SEVERITY).alias("max_severity"),
         F.min(F.when(is_alert(), F.col("reading_timestamp"))).alias("first_alert_time"),
     )
     newest = top_per_group(readings, ["component_id"], [F.desc(c) for c in SERIES_ORDER], MEAN_SPAN)
-    arrivals = staging.expand_properties(newest, ["pressure_psi", "temp_c"]).select(
-        "component_id", F.array(F.struct(*_RECENT_FIELDS)).alias("recent")
-    )
-    earlier = stored.join(raw.select("component_id").distinct(), "component_id", "left_semi")
+    arrivals = newest.select("component_id", F.array(F.struct(*_RECENT_FIELDS)).alias("recent"))
+    earlier = stored.join(readings.select("component_id").distinct(), "component_id", "left_semi")
     candidates = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
     merged = union_all([earlier, totals, arrivals]).groupBy("component_id").agg(
         F.sum("total_readings").alias("total_readings"),

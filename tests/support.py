@@ -30,6 +30,17 @@ def segments_of(spark: SparkSession, rows: int):
     return session_settings(spark, {SEGMENT_ROWS_SETTING: rows})
 
 
+def as_if_large(spark: SparkSession):
+    """Inside the ``with`` block, nothing is broadcast and a few thousand rows of one key count as skew."""
+    settings = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    return session_settings(spark, settings)
+
+
 def reading(number: int, timestamp: str | None, status: str | None = "NORMAL", **fields) -> dict:
     """A raw telemetry record. ``severity``, ``sensors`` and ``protocol`` go into its properties."""
     properties = {

@@ -2,16 +2,22 @@
 
 import csv
 import json
+import re
 from collections import Counter
 from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 
 from apronworks.fleet.vocabulary import ATTRIBUTES, SEVERITY
 from apronworks.jobs import ingest
+from apronworks.jobs.warehouse import build_fleet
+from apronworks.plain_sql import plain_sql
+from apronworks.quality.profiles import control_totals
+from apronworks.session import session_settings
 from apronworks.sources.schemas import FLEET_TABLES, SHOP_TABLES
 from apronworks.sources.tables import read_table
-from tests.support import assert_same, column, reading, records, write_delivery
+from tests.support import assert_same, column, reading, records, run_plain_sql, write_delivery, write_parquet, write_source
 
 LIFTED = ["sensor_readings", SEVERITY, *ATTRIBUTES]
 
@@ -123,3 +129,61 @@ def test_bad_lines_are_quarantined_with_their_text(spark, messy_tables, messy_so
 def test_strict_reading_stops_at_a_malformed_line(spark, messy_source):
     with pytest.raises(Exception, match=r"line \d+ of file-\d.jsonl is malformed"):
         ingest.read_telemetry_lines(spark, messy_source, strict=True)
+
+
+def test_one_large_file_is_loaded_by_several_tasks(spark, delivery, tmp_path):
+    whole = ingest.read_delivery(spark, delivery, "raw_items", line_breaks=True)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        totals = ingest.load_shop_files(spark, delivery, str(tmp_path), single_line=["raw_items"])
+    assert len(list((tmp_path / "raw_items.parquet").glob("*.parquet"))) > 2
+    assert_same(totals.where(totals[0] == "raw_items"), records(control_totals({"raw_items": whole})))
+    assert_same(read_table(spark, str(tmp_path), "raw_items"), records(whole))
+
+
+def test_a_line_break_survives_or_stops_the_load_but_never_splits_a_record(spark, tmp_path):
+    # Read line by line, this made-up item would pass for two.
+    item = {"id": "i", "order_id": "o", "sku": "first\nj,o,second"}
+    source = write_delivery(tmp_path, raw_items=[item])
+    assert records(ingest.read_delivery(spark, source, "raw_items")) == [item]
+    with pytest.raises(ValueError, match="past the end of the line"):
+        ingest.read_delivery(spark, source, "raw_items", line_breaks=False)
+
+
+def test_loaded_telemetry_is_in_time_order(spark, delivery, tmp_path):
+    ingest.load_fleet_files(spark, delivery, str(tmp_path))
+    times = pq.read_table(tmp_path / "raw_telemetry.parquet")["timestamp"].drop_null().to_pylist()
+    assert times == sorted(times)
+
+
+@pytest.fixture(scope="module")
+def nulled_source(messy_tables, tmp_path_factory):
+    """The messy tables with null for the readings' empty texts, which CSV cannot tell apart."""
+    readings = [
+        without_empty_text(row | {"properties": re.sub(r':\s*""', ":null", row["properties"] or "")})
+        for row in messy_tables["raw_telemetry"]
+    ]
+    return write_source(tmp_path_factory.mktemp("nulled"), **messy_tables | {"raw_telemetry": readings})
+
+
+def test_flat_files_stage_like_raw_telemetry_and_are_checked(spark, delivery, nulled_source, tmp_path):
+    ingest.flatten_telemetry_files(spark, delivery, str(tmp_path))
+    expected = run_plain_sql(nulled_source, plain_sql("stg_telemetry"))
+    session = spark.newSession()
+    assert_same(ingest.stage_flat_files(session, str(tmp_path), str(tmp_path)), expected)
+    assert session.table("stg_telemetry").count() == len(expected)
+    checks = f"SELECT * FROM ({plain_sql('fleet_quality_report')}) WHERE relation = 'stg_telemetry'"
+    assert_same(read_table(spark, str(tmp_path), "stg_telemetry_checks"), run_plain_sql(nulled_source, checks))
+
+
+@pytest.mark.parametrize("staged_first", [False, True])
+def test_the_fleet_is_built_from_flat_files_alone(spark, delivery, messy_tables, nulled_source, tmp_path, staged_first):
+    source = str(tmp_path)
+    ingest.flatten_telemetry_files(spark, delivery, source)
+    for name in ("raw_aircraft", "raw_components"):
+        write_parquet(tmp_path / f"{name}.parquet", name, messy_tables[name])
+    if staged_first:
+        ingest.stage_flat_files(spark.newSession(), source, source)
+    built = build_fleet(spark.newSession(), source, source)
+    assert_same(built, run_plain_sql(nulled_source, plain_sql("fleet_build_summary")))
+    survival = read_table(spark, source, "component_survival")
+    assert_same(survival, run_plain_sql(nulled_source, plain_sql("component_survival")))

@@ -6,17 +6,19 @@ import pytest
 
 from apronworks.fleet import queries as fleet
 from apronworks.quality import queries as quality
+from apronworks.quality.checks import Relationship
 from apronworks.session import session_settings
 from apronworks.shop import marts
 from apronworks.shop import queries as shop
 from apronworks.stats import queries as stats
-from tests.support import physical_plan, segments_of
+from tests.support import as_if_large, physical_plan, segments_of
 
 
 @pytest.fixture
 def plan_of(spark, sample_source):
     """Plans as for a large table, which has more splits than there are cores."""
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+    settings = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.maxMetadataStringLength": 1000}
+    with session_settings(spark, settings):
         yield lambda query: physical_plan(query(spark, sample_source))
 
 
@@ -63,6 +65,14 @@ def test_plain_conditions_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: \[.*EqualTo\(component_type", plan_of(fleet.filter_alerts))
 
 
+@pytest.mark.parametrize(
+    "query", [fleet.maintenance_costs, fleet.cost_summary, fleet.filter_alerts, fleet.inspection_shortlist]
+)
+def test_both_ends_of_the_period_reach_the_scan(plan_of, query):
+    pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", plan_of(query)))
+    assert "GreaterThanOrEqual(timestamp,2024-01-01)" in pushed and "LessThan(timestamp,2025-01-01)" in pushed
+
+
 @pytest.mark.parametrize("query", [fleet.latest_readings, fleet.inspection_shortlist])
 def test_a_top_per_group_is_limited_before_its_shuffle(plan_of, monkeypatch, query):
     # Storing the shortlist would hide the part of the plan that made it.
@@ -95,13 +105,15 @@ def test_an_order_with_a_third_of_the_items_is_split_in_the_join(spark):
     columns = ["uuid() AS order_item_id", "if(id % 3 = 0, 0, id) AS order_id"]
     items = spark.range(60_000, numPartitions=8).selectExpr(*columns)
     orders = spark.range(60_000).selectExpr("id AS order_id", "DATE '2024-01-01' AS order_date")
-    as_if_large = {
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-    }
-    with session_settings(spark, as_if_large):
+    with as_if_large(spark):
         dated = marts.date_items(items, orders)
         assert len(dated.collect()) == 60_000
     assert "skew=true" in physical_plan(dated)
+
+
+def test_a_customer_with_a_third_of_the_orders_is_split_in_the_search_for_orphans(spark):
+    orders = spark.range(60_000, numPartitions=8).selectExpr("uuid() AS order_id", "if(id % 3 = 0, 0, id) AS buyer")
+    with as_if_large(spark):
+        orphans = Relationship("buyer", "customers", "id").offenders(orders, {"customers": spark.range(59_997)})
+        assert len(orphans.collect()) == 2
+    assert "skew=true" in physical_plan(orphans)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from apronworks.session import run_together, session_settings
 from apronworks.sources.files import export_csv, export_jsonl, read_csv, read_jsonl
 from apronworks.sources.keyed_table import KeyedTable
-from apronworks.sources.scratch import CHECKPOINT_SETTING, shared_folder, temporary_folder
-from apronworks.sources.tables import literal_table, use_all_cores
+from apronworks.sources.scratch import CHECKPOINT_SETTING, PREVIOUS, shared_folder, temporary_folder
+from apronworks.sources.tables import literal_table, read_table, use_all_cores, write_table
 from tests.messy import AWKWARD_TEXT
 from tests.support import column
 
@@ -59,6 +59,16 @@ def test_strict_json_lines_stop_at_a_malformed_line(spark, tmp_path):
     assert column(read_jsonl(spark, str(tmp_path), "t", "n int", strict=False), "n") == [1, None]
 
 
+def test_a_table_is_replaced_only_by_a_complete_one_and_the_old_one_is_kept(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "mart")
+    with pytest.raises(Exception, match="lost"):
+        write_table(spark.range(5).where("id < 4 OR raise_error('lost')"), str(tmp_path), "mart")
+    assert [path.name for path in tmp_path.iterdir()] == ["mart.parquet"]
+    assert write_table(read_table(spark, str(tmp_path), "mart").where("id > 0"), str(tmp_path), "mart").count() == 2
+    (previous,) = (tmp_path / PREVIOUS).iterdir()
+    assert spark.read.parquet(str(previous)).count() == 3
+
+
 def _session(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=print)
     return SimpleNamespace(conf=settings, sparkContext=context)
@@ -104,7 +114,7 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return KeyedTable(spark, str(tmp_path / "table"), self.SCHEMA, ["key"], snapshot_every=3)
+        return KeyedTable(spark, str(tmp_path / "table"), self.SCHEMA, ["key"], compact_every=3)
 
     def rows(self, table, **values):
         return literal_table(table.spark, list(values.items()), self.SCHEMA)
@@ -145,3 +155,12 @@ class TestKeyedTable:
         assert self.content(table) == "dec"
         assert [Path(folder).name.split("-")[0] for folder in table.superseded()] == ["changes"] * 4
         assert not set(table.superseded()) & {str(Path(f[5:]).parent) for f in table.read().inputFiles()}
+
+    def test_small_changes_are_merged_and_leave_a_large_snapshot_alone(self, table):
+        table.replace(table.spark.range(20_000).selectExpr("md5(string(id)) AS value", "int(id) AS key"), 0)
+        for version, value in enumerate("abcdef", 1):
+            table.upsert(self.rows(table, **{value: version % 2}), version, self.rows(table, gone=1 + version))
+        in_use = {Path(file).parent.name.rpartition("-")[0] for file in table.read().inputFiles()}
+        assert in_use == {"snapshot-0000000000", "merged-0000000005", "changes-0000000006"}
+        assert column(table.read().where("key < 8"), "value", "key") == ["f", "e"]
+        assert table.read().count() == 20_000 - 6

@@ -14,7 +14,7 @@ from apronworks.shop.queries import customer_order_summary
 from apronworks.sources.tables import read_table
 from apronworks.streaming import fleet, shop
 from apronworks.streaming.runner import Sink, read_stream
-from tests.support import assert_same, reading, records, write_parquet
+from tests.support import as_if_large, assert_same, reading, records, write_parquet
 
 
 def distinct_readings(spark, source):
@@ -117,3 +117,23 @@ def test_a_continuous_stream_of_json_lines_is_current_after_each_file(spark, tmp
     finally:
         live.stop()
     assert tiers == ["Low", "Low", "Medium"]
+
+
+def test_a_component_with_a_third_of_the_alerts_is_split_in_the_feed(spark, tmp_path, capsys):
+    def line(number: int) -> dict:
+        owner = number if number % 3 else 0
+        alert = reading(number, "2024-06-01T12:00:00", "WARNING", component_id=f"C{owner}", aircraft_id=f"A{owner}")
+        return {"line_id": number, "line": json.dumps(alert)}
+
+    for part in range(6):
+        lines = [line(number) for number in range(6000 * part, 6000 * (part + 1))]
+        write_parquet(tmp_path / "arrivals" / f"{part}.parquet", "telemetry_inbox", lines)
+    ids = spark.range(36_000)
+    components = ids.selectExpr("concat('C', id) AS component_id", "DATE '2024-05-31' AS install_date")
+    aircraft = ids.selectExpr("concat('A', id) AS aircraft_id", "'North' AS operator", "'Hub' AS base_location")
+    with as_if_large(spark):
+        arrivals = read_stream(spark, str(tmp_path / "arrivals"), "telemetry_inbox")
+        feed = fleet.alert_feed(arrivals, Sink(str(tmp_path / "sink")), components, aircraft)
+        assert feed.result().where("component_age_days = 1 AND operator = 'North'").count() == 36_000
+    feed.queries[0].explain()
+    assert capsys.readouterr().out.count("skew=true") == 2
