@@ -26,10 +26,17 @@ BEND_RANGE = 0.8
 HARMONICS = 10
 YEAR_DAYS = 365.25
 
-# The sizes expected of a bend and of the first harmonic, relative to the series' largest value.
+# The sizes expected of a year's growth, a bend and the first harmonic, relative to the series' largest
+# value. They hold at every length, and keep a short series from reading much into its noise.
+_GROWTH_SCALE = 2.0
 _BEND_SCALE = 0.05
 _CYCLE_SCALE = 0.1
 _REWEIGHTINGS = 8
+_IMAGINED_DAYS = 4
+_REHEARSALS = 4
+
+# The error on history may be this many times that of the best straight line plus one yearly wave.
+_ERROR_ALLOWANCE = 1.04
 
 # The harmonic of each seasonal term: a sine and a cosine for each.
 _ORDERS = np.repeat(np.arange(1, HARMONICS + 1), 2)
@@ -45,8 +52,9 @@ def forecast(
 ) -> DataFrame:
     """Fit each series of ``y`` by date ``ds``, and extend it ``horizon`` days past its last date.
 
-    ``yhat`` is ``trend`` plus ``yearly``. The interval holds ``coverage`` of the history, and
-    widens over the future as far as the trend has tended to bend. Series of one date are left out.
+    ``yhat`` is ``trend`` plus ``yearly``. The interval holds ``coverage`` of the history. Over the
+    future it widens by the uncertainty of the weights and as far as the trend has tended to bend, and
+    would have held that share of the last year's own forecasts. Series of one date are left out.
     """
     if horizon < 0:
         raise ValueError(f"horizon must not be negative, but is {horizon}")
@@ -67,64 +75,116 @@ def forecast(
     return spread.groupBy(*by).applyInArrow(fit, schema)
 
 
-def _fit_weights(trend_terms: np.ndarray, cycle_terms: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-    """The most probable weights of both kinds of term. The first two, a straight line, are free."""
+def _fit_weights(
+    trend_terms: np.ndarray, cycle_terms: np.ndarray, y: np.ndarray, years: float, noise: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The most probable weights, and a square root of their covariance at unit noise. Only the level is free."""
     design, bends = np.hstack([trend_terms, cycle_terms]), slice(2, trend_terms.shape[1])
     basis, reduced = np.linalg.qr(design)
     target = np.pad(basis.T @ y, (0, design.shape[1]))
     size = max(np.abs(y).max(), 1)
-    # Neighbouring days share their trend and season, so their differences measure the noise.
-    noise = max(np.sqrt(np.mean(np.diff(y) ** 2) / 2) / size, 1e-3)
-
-    def fit(first_wave: float) -> np.ndarray:
-        penalties = np.zeros(design.shape[1])
-        penalties[bends] = 1 / _BEND_SCALE
-        penalties[bends.stop :] = np.where(_ORDERS == 1, first_wave, _ORDERS) / _CYCLE_SCALE
-        # Reweighting turns the bends' squared penalty into an absolute one: few, but sharp, bends.
-        for _ in range(_REWEIGHTINGS):
-            weights = np.linalg.lstsq(np.vstack([reduced, np.diag(noise * penalties)]), target)[0]
-            penalties[bends] = (_BEND_SCALE * np.abs(weights[bends]) / size + 1e-8) ** -0.5
-        return weights
-
-    # The fit should match that of a line plus one free wave. Under a year of history such a wave
-    # can swing wildly, so ours is freed only as far as that takes.
-    simple = np.hstack([trend_terms[:, :2], cycle_terms[:, :2]])
-    to_match = 1.02 * np.linalg.norm(y - simple @ np.linalg.lstsq(simple, y)[0]) + 1e-9 * size
-    for restraint in (1, 1e-1, 1e-2, 1e-3, 0):
-        weights = fit(restraint)
-        if np.linalg.norm(y - design @ weights) <= to_match:
+    restraint = max(noise / size, 1e-3)
+
+    penalties = np.zeros(design.shape[1])
+    penalties[1], penalties[bends] = 1 / (_GROWTH_SCALE * years), 1 / _BEND_SCALE
+    penalties[bends.stop :] = _ORDERS / _CYCLE_SCALE
+    # Reweighting turns the bends' squared penalty into an absolute one: few, but sharp, bends.
+    for _ in range(_REWEIGHTINGS):
+        system = np.vstack([reduced, np.diag(restraint * penalties)])
+        weights = np.linalg.lstsq(system, target)[0]
+        penalties[bends] = (_BEND_SCALE * np.abs(weights[bends]) / size + 1e-8) ** -0.5
+    return weights, np.linalg.pinv(system)
+
+
+def _detours(time: np.ndarray, errors: np.ndarray, allowed: float) -> np.ndarray:
+    """Further bends of the trend within the history, as few as bring its errors down to ``allowed``.
+
+    A restrained model can fit a short series worse than a free line and wave would. These bends make
+    that up without touching the final slope, so unlike a freed wave they cannot run away.
+    """
+    known, pieces = len(errors), 2
+    detours = np.zeros_like(time)
+    while np.linalg.norm(errors - detours[:known]) > allowed and pieces < 2 * known:
+        knots = time[np.unique(np.linspace(0, known - 1, pieces + 1).astype(int))]
+        hats = np.column_stack([np.interp(time, knots, peak) for peak in np.eye(len(knots))])
+        detours, pieces = hats @ np.linalg.lstsq(hats[:known], errors)[0], 2 * pieces
+    if not detours.any():
+        return detours
+    # Only as much of them is used as the allowance takes.
+    spare = max(allowed**2 - np.sum((errors - detours[:known]) ** 2), 0)
+    return detours * (1 - np.sqrt(spare / np.sum(detours[:known] ** 2)))
+
+
+def _noise(y: np.ndarray) -> float:
+    """The day-to-day spread. Neighbouring days share trend and season, so their differences measure it.
+
+    A few imagined days with the variance of pure chance keep a short calm run from passing for certainty.
+    """
+    return np.sqrt(np.mean([*np.diff(y) ** 2 / 2, *[np.abs(y).mean()] * _IMAGINED_DAYS]))
+
+
+def _cycle_terms(days: np.ndarray) -> np.ndarray:
+    return np.sin(2 * np.pi * days[:, None] * _ORDERS / YEAR_DAYS + np.tile([0, np.pi / 2], HARMONICS))
+
+
+def _fit(days: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit the first ``len(y)`` days. For all days, give the trend, the yearly term and their sum's variance."""
+    known, noise = len(y), _noise(y)
+    span = days[known - 1] - days[0]
+    time = (days - days[0]) / span
+    places = np.linspace(0, BEND_RANGE * (known - 1), BENDS + 1).astype(int)
+    hinges = np.maximum(time[:, None] - time[np.unique(places)[1:]], 0)
+    trend_terms, cycle_terms = np.column_stack([np.ones_like(time), time, hinges]), _cycle_terms(days)
+    weights, doubt = _fit_weights(trend_terms[:known], cycle_terms[:known], y, span / YEAR_DAYS, noise)
+    trend_weights, cycle_weights = np.split(weights, [trend_terms.shape[1]])
+
+    uncertainty = noise**2 * np.sum((np.hstack([trend_terms, cycle_terms]) @ doubt) ** 2, axis=1)
+    drift = np.sum(trend_weights[2:] ** 2) * np.maximum(time - 1, 0) ** 3 / 3
+    return trend_terms @ trend_weights, cycle_terms @ cycle_weights, uncertainty + drift
+
+
+def _rehearsal_errors(days: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The errors of forecasting each of the last few quarters from the days before it."""
+    errors, stop = [np.zeros(1)], len(y)
+    for _ in range(_REHEARSALS):
+        start = np.searchsorted(days, days[stop - 1] - HORIZON, side="right")
+        if start < max(2, len(y) / 2):
             break
-    return np.split(weights, [bends.stop])
+        trend, yearly, _ = _fit(days[:stop], y[:start])
+        errors.append((y[:stop] - trend - yearly)[start:])
+        stop = start
+    return np.concatenate(errors)
 
 
 def _forecast_series(series: pa.Table, horizon: int, coverage: float) -> dict:
     y, known = series["y"].to_numpy().astype(float), len(series)
     history = series["ds"].to_numpy()
     dates = np.concatenate([history, history[-1] + np.arange(1, horizon + 1)])
-    time = (dates - history[0]) / (history[-1] - history[0])
+    days = dates.astype(float)
+    trend, yearly, variance = _fit(days, y)
 
-    places = np.linspace(0, BEND_RANGE * (known - 1), BENDS + 1).astype(int)
-    hinges = np.maximum(time[:, None] - time[np.unique(places)[1:]], 0)
-    trend_terms = np.column_stack([np.ones_like(time), time, hinges])
-    angle = 2 * np.pi * dates.astype(float)[:, None] * _ORDERS / YEAR_DAYS
-    cycle_terms = np.sin(angle + np.tile([0, np.pi / 2], HARMONICS))
-    trend_weights, cycle_weights = _fit_weights(trend_terms[:known], cycle_terms[:known], y)
-    trend, yearly = trend_terms @ trend_weights, cycle_terms @ cycle_weights
+    simple = np.column_stack([np.ones(known), days[:known] - days[0], _cycle_terms(days[:known])[:, :2]])
+    allowed = _ERROR_ALLOWANCE * np.linalg.norm(y - simple @ np.linalg.lstsq(simple, y)[0])
+    detours = _detours(days, y - (trend + yearly)[:known], allowed)
+    trend = trend + detours
     yhat = trend + yearly
 
-    tail = (1 - coverage) / 2
-    below, above = np.quantile(y - yhat[:known], [tail, 1 - tail])
-    drift_variance = np.sum(trend_weights[2:] ** 2) * np.maximum(time - 1, 0) ** 3 / 3
-    drift = NormalDist().inv_cdf(1 - tail) * np.sqrt(drift_variance)
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    z = NormalDist().inv_cdf(tails[1])
+    past = np.maximum([-1, 1] * np.quantile(y - yhat[:known], tails), 0)
+    doubt = z * np.sqrt(variance + detours**2)[known:, None]
+    rehearsed = np.quantile(np.abs(_rehearsal_errors(days, y)), coverage)
+    ahead = np.maximum(np.hypot(np.maximum(past, z * _noise(y)), doubt), rehearsed)
+    below, above = np.vstack([np.tile(past, (known, 1)), ahead]).T
     return {
         "ds": dates,
         "y": pa.chunked_array([*series["y"].chunks, pa.nulls(horizon, series["y"].type)]),
-        "is_future": time > 1,
+        "is_future": dates > history[-1],
         "trend": trend,
         "yearly": yearly,
         "yhat": yhat,
-        "yhat_lower": yhat - np.hypot(min(below, 0), drift),
-        "yhat_upper": yhat + np.hypot(max(above, 0), drift),
+        "yhat_lower": yhat - below,
+        "yhat_upper": yhat + above,
     }
 
 

@@ -6,12 +6,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from apronworks.fleet.health import daily_critical_counts
+from apronworks.fleet.queries import reading_statuses
 from apronworks.jobs.learning import forecast_criticals
 from apronworks.ml import queries
 from apronworks.ml.forecast import backtest, forecast
 from apronworks.plain_sql import plain_sql
 from apronworks.sources.tables import literal_table, read_table
-from tests.support import assert_same, records, run_plain_sql
+from tests.support import assert_same, column, data_folder, records, run_plain_sql
 
 START = datetime.date(2021, 1, 1)
 
@@ -80,6 +82,45 @@ def test_short_and_flat_series_stay_lawful_and_do_not_affect_each_other(spark):
     assert_same(together.where("name = 'five'"), records(alone))
 
 
+@pytest.mark.parametrize("days", [5, 14, 30, 60])
+def test_a_short_flat_series_gets_a_modest_forecast_whose_interval_covers_its_mean(spark, days):
+    draws = np.random.default_rng(days).poisson(10, (50, days))
+    series = daily(spark, **{f"trial{number}": values for number, values in enumerate(draws)})
+    future = forecast(series, by=["name"]).where("is_future").toPandas()
+    assert future["yhat"].between(-10, 30).all()
+    assert ((future["yhat_lower"] < 10) & (future["yhat_upper"] > 10)).mean() > 0.95
+
+
+def test_a_few_wild_days_do_not_run_away(spark):
+    future = forecast(daily(spark, fleet=[0, 9, 0, 2, 7])).where("is_future").orderBy("ds").toPandas()
+    assert future["yhat"].between(0, 9).all()
+    widths = future["yhat_upper"] - future["yhat_lower"]
+    assert 9 < widths.iloc[0] < widths.iloc[-1] < 40
+
+
+def test_a_steep_clean_series_is_followed_without_bending_the_future(spark):
+    rows = forecast(daily(spark, line=np.arange(12) * 5, wave=sum(planted(np.arange(200)))), by=["name"])
+    for name in ("line", "wave"):
+        series = rows.where(f"name = '{name}'").orderBy("ds").collect()
+        assert_lawful(series)
+        assert np.diff([row.trend for row in series[-91:]], 2) == pytest.approx(0, abs=1e-9)
+
+
+def test_the_ready_made_backtest_finds_the_stated_coverage_over_all_types(spark):
+    result = queries.forecast_backtest(spark, data_folder("sf0.1")).where("days >= 80")
+    assert result.count() == 5
+    assert np.mean(column(result, "coverage")) == pytest.approx(0.8, abs=0.03)
+
+
+def test_the_interval_of_every_type_holds_over_a_year_of_forecasts(spark):
+    # Alerts come in spells, so one quarter of one type is too few independent days to judge by.
+    counts = daily_critical_counts(reading_statuses(spark, data_folder("sf0.1")), ["component_type"])
+    shortened = counts.selectExpr("*", "explode(sequence(0, 315, 45)) AS back").where("ds + back < '2025-04-01'")
+    quarters = backtest(shortened, by=["component_type", "back"]).where("days >= 80")
+    coverages = column(quarters.groupBy("component_type").avg("coverage"), "avg(coverage)")
+    assert coverages == pytest.approx([0.8] * 5, abs=0.06)
+
+
 @pytest.mark.parametrize("tables", ["messy_source", "sample_source"])
 def test_the_job_writes_a_lawful_forecast_of_the_daily_counts(spark, request, tmp_path, tables):
     source = request.getfixturevalue(tables)
