@@ -74,6 +74,7 @@ def run_stream(
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "validate-fleet-files": ingest.validate_fleet_files,
     "flatten-telemetry": ingest.flatten_telemetry_files,
+    "stage-flat-telemetry": ingest.stage_flat_files,
     "load-fleet-files": ingest.load_fleet_files,
     "load-shop-files": ingest.load_shop_files,
     "read-lines": ingest.read_telemetry_lines,
@@ -81,11 +82,14 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "build-fleet": warehouse.build_fleet,
     "build-shop": warehouse.build_shop,
     "build-gated": warehouse.build_all_gated,
+    "build-quarantined": warehouse.build_with_quarantine,
     "upsert-telemetry": incremental.upsert_telemetry,
     "refresh-health": incremental.refresh_fleet_health,
     "fleet-report": reports.export_fleet_reports,
     "ab-report": reports.export_ab_report,
     "failure-models": learning.train_failure_models,
+    "score-components": learning.score_components,
+    "early-warning": learning.warn_early,
     "forecast": learning.forecast_criticals,
     "query": run_query,
     "sql": run_sql,
@@ -106,6 +110,14 @@ _OPTIONS = {
     "chart_data": {"action": "store_true", "help": "also export the figures behind the charts"},
     "as_of": {"type": datetime.date.fromisoformat, "help": "date of recency (default %(default)s)"},
     "seed": {"type": int, "help": "seed of the split and the trees (default %(default)s)"},
+    "max_rows": {"type": int, "help": "most train rows that the trees are fitted to (default %(default)s)"},
+    "models": {"help": "folder in which the classifiers were stored"},
+    "model": {"choices": learning.CLASSIFIERS, "help": "classifier to score with (default %(default)s)"},
+    "cutoffs": {"type": datetime.date.fromisoformat, "nargs": "+", "help": "dates to predict from"},
+    "test_from": {"type": datetime.date.fromisoformat, "help": "first test cutoff (default %(default)s)"},
+    "days_back": {"type": int, "help": "days of readings behind the features (default %(default)s)"},
+    "days_ahead": {"type": int, "help": "days to warn of (default %(default)s)"},
+    "single_line": {"nargs": "+", "metavar": "TABLE", "help": "tables whose values must hold no line break"},
     "horizon": {"type": int, "help": "days to forecast (default %(default)s)"},
     "interval": {"help": "run until stopped, with a batch every interval, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most files in one batch (default %(default)s)"},

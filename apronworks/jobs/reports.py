@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from apronworks.fleet import components, costs, degradation, experiment, health, survival
 from apronworks.fleet import queries as fleet
 from apronworks.ml.effects import held_out_effects
+from apronworks.ml.examples import SingleClassError
 from apronworks.operators.reshape import union_all
 from apronworks.plans.models import MODELS
 from apronworks.session import run_together
 from apronworks.sources.files import export_csv
 from apronworks.sources.scratch import output_folder, temporary_folder
-from apronworks.sources.tables import read_table, write_table
+from apronworks.sources.tables import literal_table, read_table, write_table
 from apronworks.stats.labels import LABEL
 from apronworks.stats.protocols import PROTOCOL, ab_report, in_experiment
 from apronworks.stats.queries import component_outcomes
@@ -99,7 +100,7 @@ def export_ab_report(spark: SparkSession, source: str, output: str | None = None
     """Compare the two maintenance protocols in one row, and export it with the figures behind it.
 
     Those are the contingency table, each arm's rate with its error bars, and the logistic effects
-    with their held-out scores.
+    with their held-out scores. If one class leaves nothing to fit, the last two hold that ``error``.
     """
     output = output_folder(spark, output, "ab-report")
     outcomes = component_outcomes(spark, source)
@@ -111,9 +112,12 @@ def export_ab_report(spark: SparkSession, source: str, output: str | None = None
         return export_csv(ab_report(outcomes), output, "ab_report")
 
     def export_effects() -> None:
-        effects = held_out_effects(outcomes, allow_single_class=True)
-        export_csv(effects.terms, output, "failure_effects")
-        export_csv(effects.held_out, output, "held_out_scores")
+        try:
+            terms, held_out = held_out_effects(outcomes)
+        except SingleClassError as error:
+            terms = held_out = literal_table(spark, [(str(error),)], "error string")
+        export_csv(terms, output, "failure_effects")
+        export_csv(held_out, output, "held_out_scores")
 
     report, _ = run_together(spark, [export_tests, export_effects])
     return report

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from apronworks.fleet.vocabulary import PREDICTIVE
 from apronworks.functions import flag
-from apronworks.ml.classifiers import SCORES_SCHEMA
 from apronworks.ml.examples import Examples
 from apronworks.ml.features import SEED, TEST, TEST_SHARE
 from apronworks.ml.logistic import fit_logistic
@@ -36,21 +35,14 @@ def _examples(outcomes: DataFrame, test_share: float, seed: int) -> Examples:
     return Examples.prepare(rows, EFFECT_FEATURES, (), test_share, seed, stratified=False)
 
 
-def held_out_effects(
-    outcomes: DataFrame,
-    test_share: float = TEST_SHARE,
-    seed: int = SEED,
-    allow_single_class: bool = False,
-) -> Effects:
+def held_out_effects(outcomes: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Effects:
     """Fit a logistic regression to part of the labelled outcomes and score it on the rest.
 
-    If the train rows hold one class only that is an error or, if allowed, both results are empty.
+    If the train rows hold one class only, that is an error.
     """
     spark, examples = outcomes.sparkSession, _examples(outcomes, test_share, seed)
-    if allow_single_class and not examples.has_both_classes:
-        return Effects(literal_table(spark, [], _TERMS_SCHEMA), literal_table(spark, [], SCORES_SCHEMA))
     classifier = fit_logistic(examples)
-    scores = classifier.scores(TEST)
+    scores = classifier.scores(examples.part(TEST))
     auc = roc_auc(scores, F.col(LABEL) == 1, "probability").first().auc
     fit = (examples.count(), examples.count(TEST), auc)
     terms = [

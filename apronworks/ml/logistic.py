@@ -6,111 +6,221 @@ needs hundreds of passes. Newton's method needs about a dozen, but only suits fe
 A row has at most one indicator per column, though. So rows are partitioned by the column with the
 most levels, and each task solves its own levels' *local* coefficients for the given *shared* ones.
 Spark sums the resulting gradient and curvature, and only the shared coefficients take a step.
+
+The curvature is summed in full only among the numeric features and the most frequent indicators. If
+dirty text brings more shared levels than those, conjugate gradients find the step, a pass at a time.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronworks.ml.classifiers import Classifier
 from apronworks.ml.examples import Examples
-from apronworks.ml.features import KEY, TRAIN
+from apronworks.ml.features import KEY, TRAIN, Encoding
+from apronworks.operators.reshape import union_all
 from apronworks.operators.segments import segment_rows
 from apronworks.sources.scratch import materialize
-from apronworks.sources.tables import literal_table, write_table
+from apronworks.sources.tables import literal_table, read_table, write_table
 from apronworks.stats.labels import LABEL
 
-MAX_SHARED_INDICATORS = 1000
+LOGISTIC = "logistic_regression"
 
-_COEFFICIENT_SCHEMA = "feature string, coefficient double"
+_FREQUENT_INDICATORS = 64
 _TOLERANCE = 1e-10
+_STEP_ACCURACY = 1e-4
 
+# A fit makes many passes, so a task's rows should be few enough to cache, yet worth a task.
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 1_000, 500_000
 
-@dataclass(frozen=True, eq=False)
-class LogisticModel(Classifier):
-    """``weights`` for the intercept, numeric features and shared ``indicators``; ``local`` for the rest.
 
-    ``level`` gives a row's local indicator, if it has one.
+class _Lookup(NamedTuple):
+    """A number per indicator: ``frequent`` ones by name, the others in the table ``rare``.
+
+    Its first two columns are the name and the number, and only the columns in ``slots`` have any.
     """
 
-    indicators: Sequence[str]
+    frequent: Mapping[str, float]
+    rare: DataFrame
+    slots: Sequence[int]
+
+    def attach(self, rows: DataFrame, columns: Sequence[str], default: float) -> DataFrame:
+        """Add ``_found``, an array with the number of each column's indicator."""
+        kept, found = rows.columns, []
+        constants = F.create_map(*(F.lit(part) for item in {"": default, **self.frequent}.items() for part in item))
+        for slot, name in enumerate(columns):
+            choices = [F.try_element_at(constants, F.col(name))]
+            if slot in self.slots:
+                # A row with a frequent level, or none, joins on its own key, so that no key is hot.
+                key = F.coalesce(F.when(choices[0].isNull(), F.col(name)), F.concat(F.lit("\0"), KEY))
+                table = self.rare.select(self.rare.columns[:2]).toDF(f"_name{slot}", f"_number{slot}")
+                rows = rows.join(table, key == F.col(f"_name{slot}"), "left")
+                choices.append(F.col(f"_number{slot}"))
+            found.append(F.coalesce(*choices, F.lit(default)))
+        return rows.select(*kept, F.array(F.lit(default), *found).alias("_found"))
+
+
+@dataclass(frozen=True, eq=False)
+class LogisticModel(Classifier):
+    """``weights`` for the intercept and the numeric features, and the coefficients of the ``indicators``."""
+
     weights: Sequence[float]
-    level: Column
-    local: DataFrame
+    indicators: _Lookup
 
     def coefficients(self) -> DataFrame:
-        """Each ``feature`` and its ``coefficient``. One that no train row has would get 0."""
-        names = ["intercept", *self.examples.numeric, *self.indicators]
-        shared = list(zip(names, self.weights))
-        return literal_table(self.local.sparkSession, shared, _COEFFICIENT_SCHEMA).union(self.local)
+        """Each ``feature`` and its ``coefficient``. One that no train row has would get 0.
+
+        Indicators too rare to be constants of the plan also have the ``slot`` of their column.
+        """
+        named = [*zip(["intercept", *self.encoding.numeric], self.weights), *self.indicators.frequent.items()]
+        rare = self.indicators.rare
+        return union_all([literal_table(rare.sparkSession, named, "feature string, coefficient double"), rare])
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the failure ``probability`` to rows that are encoded like the examples."""
+        """Add the failure ``probability`` to encoded rows."""
         intercept, *weights = self.weights
-        terms = F.zip_with(self.examples.values(self.indicators), F.lit(weights), lambda x, w: x * w)
-        offset = intercept + F.coalesce("coefficient", F.lit(0.0))
-        log_odds = F.aggregate(terms, offset, lambda total, term: total + term)
-        joined = rows.join(self.local, self.level == F.col("feature"), "left")
+        terms = [F.col(name) * weight for name, weight in zip(self.encoding.numeric, weights)]
+        log_odds = F.aggregate("_found", sum(terms, F.lit(intercept)), lambda total, term: total + term)
+        joined = self.indicators.attach(rows, self.encoding.categorical, 0.0)
         return joined.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
-    def save(self, folder: str) -> None:
+    def _save_model(self, spark: SparkSession, folder: str) -> None:
         """Write the table ``<name>_coefficients``."""
         write_table(self.coefficients(), folder, f"{self.name}_coefficients")
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, name: str = LOGISTIC) -> "LogisticModel":
+        """The model that was saved under that name."""
+        encoding, table = Encoding.load(spark, folder, name), read_table(spark, folder, f"{name}_coefficients")
+        constants = dict(table.where("slot IS NULL").drop("slot").collect())
+        weights = [constants.pop(feature) for feature in ("intercept", *encoding.numeric)]
+        rare = table.where("slot IS NOT NULL")
+        slots = [row.slot for row in rare.select("slot").distinct().collect()]
+        return cls(name, encoding, weights, _Lookup(constants, rare, slots))
+
 
 def fit_logistic(examples: Examples, iterations: int = 1000) -> LogisticModel:
     """Minimise the summed log loss plus half the squared coefficients, the intercept excepted."""
     examples.require_both_classes()
-    indicators, level = _divide_indicators(examples)
-    values = F.concat(F.array(F.lit(1.0)), examples.values(indicators))
+    spark, encoding, rows = examples.rows.sparkSession, examples.encoding, examples.count(TRAIN)
+    widest, shared = _shared_indicators(examples)
+    first = 1 + len(encoding.numeric)
+    size, dense = first + len(shared), first + min(len(shared), _FREQUENT_INDICATORS)
+
+    def lookup(numbers: Sequence, kind: str) -> _Lookup:
+        listed = [(feature, number, slot) for (slot, feature), number in zip(shared, numbers)]
+        frequent, rare = listed[:_FREQUENT_INDICATORS], listed[_FREQUENT_INDICATORS:]
+        table = literal_table(spark, rare, f"feature string, coefficient {kind}, slot int")
+        return _Lookup({row[0]: row[1] for row in frequent}, table, sorted({row[2] for row in rare}))
+
+    # Place ``size`` stands for no shared indicator.
+    placed = lookup(range(first, size), "int").attach(examples.part(TRAIN), encoding.categorical, size)
+    level = F.lit(None).cast("string")
+    if widest is not None:
+        level = F.when(F.col("_found")[1 + widest] == size, F.col(encoding.categorical[widest]))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(rows / _FEWEST_TASK_ROWS)), math.ceil(rows / _MOST_TASK_ROWS))
     train = materialize(
-        examples.rows.where(F.col("split") == TRAIN)
-        .withColumn("level", level)
-        .repartition(examples.tasks(worthwhile_rows=1000), F.coalesce("level", KEY))
+        placed.withColumn("level", level)
+        .repartition(tasks, F.coalesce("level", KEY))
         .sortWithinPartitions("level")
-        .select(LABEL, "level", values.alias("values"))
-    )
-    weights = _newton(train, 1 + len(examples.numeric) + len(indicators), iterations)
+        .select(LABEL, "level", F.array(F.lit(1.0), *encoding.numeric).alias("values"), "_found")
+    ).persist()
+    try:
+        weights = _newton(train, size, dense, iterations)
+        indicators = lookup(weights[first:].tolist(), "double")
+        if widest is not None:
+            local = materialize(_local_coefficients(train, weights).withColumn("slot", F.lit(widest)))
+            indicators = _Lookup(indicators.frequent, indicators.rare.union(local), [*indicators.slots, widest])
+    finally:
+        train.unpersist()
+    return LogisticModel(LOGISTIC, encoding, weights[:first].tolist(), indicators)
+
+
+def _shared_indicators(examples: Examples) -> tuple[int | None, list[tuple[int, str]]]:
+    """The slot of the local levels, and all other levels, most frequent first.
+
+    A level of that slot is shared too if it is too large for one task.
+    """
+    if not examples.encoding.categorical:
+        return None, []
+    indicators = examples.indicators().where(F.col("train_rows") > 0)
+    widths = dict(indicators.groupBy("slot").count().collect())
+    widest = max(sorted(widths), key=widths.get, default=0)
+    largest = segment_rows(indicators.sparkSession, examples.count(TRAIN))
+    shared = indicators.where((F.col("slot") != widest) | (F.col("train_rows") > largest)).collect()
+    ranked = sorted(shared, key=lambda row: (-row.train_rows, row.feature))
+    return widest, [(row.slot, row.feature) for row in ranked]
 
-    def local_coefficients(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _solved_blocks(batches, weights):
-            yield pd.DataFrame({"feature": block.levels, "coefficient": block.offsets[1:]})
 
-    local = literal_table(train.sparkSession, [], _COEFFICIENT_SCHEMA)
-    if examples.categorical:
-        local = materialize(train.mapInPandas(local_coefficients, _COEFFICIENT_SCHEMA))
-    return LogisticModel("logistic_regression", examples, indicators, weights.tolist(), level, local)
+class _Block:
+    """Rows that hold whole local levels, with those levels' ``offsets`` solved for the shared weights.
 
+    Code 0 stands for no level, and has offset 0.
+    """
 
-def _divide_indicators(examples: Examples) -> tuple[list[str], Column]:
-    """The shared indicators, and a row's local one. A level too large for one task is shared."""
-    if not examples.categorical:
-        return [], F.lit(None).cast("string")
-    indicators = examples.indicators()
-    widths = dict(indicators.groupBy("slot").count().collect())
-    widest = max(sorted(widths), key=widths.get, default=0)
-    rows = examples.count(TRAIN)
-    largest = max(segment_rows(indicators.sparkSession, rows), 2 * rows // MAX_SHARED_INDICATORS)
-    is_shared = (F.col("slot") != widest) | (F.col("train_rows") > largest)
-    shared = sorted(indicators.where(is_shared).take(MAX_SHARED_INDICATORS + 1))
-    if len(shared) > MAX_SHARED_INDICATORS:
-        raise ValueError(f"only one of the columns {examples.categorical} may have very many levels")
-    names, level = [row.feature for row in shared], F.col(examples.categorical[widest])
-    return names, F.when(~level.isin(names), level)
+    def __init__(self, rows: pa.Table, weights: np.ndarray):
+        self.values, self.places = (
+            pc.list_flatten(rows[name]).to_numpy().reshape(len(rows), -1) for name in ("values", "_found")
+        )
+        levels = rows["level"].combine_chunks().dictionary_encode()
+        self.levels, self.codes = levels.dictionary, levels.indices.fill_null(-1).to_numpy() + 1
+        self.labels, self.size = rows[LABEL].to_numpy(), len(weights)
+
+        shared, self.offsets, step = self.times(weights), np.zeros(len(self.levels) + 1), np.ones(1)
+        while np.abs(step).max() > _TOLERANCE:
+            chance = _sigmoid(shared + self.offsets[self.codes])
+            slope = np.bincount(self.codes, chance - self.labels) + self.offsets
+            step = slope / (np.bincount(self.codes, chance * (1 - chance)) + 1)
+            step[0] = 0
+            # Damped like this, a Newton step on the log loss cannot overshoot.
+            self.offsets -= np.sign(step) * np.log1p(np.abs(step))
+        self.log_odds = shared + self.offsets[self.codes]
+        self.chance = _sigmoid(self.log_odds)
+        self.variance = self.chance * (1 - self.chance)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The product of each row's shared features with a vector."""
+        return self.values @ vector[: self.values.shape[1]] + np.append(vector, 0)[self.places].sum(axis=1)
+
+    def summed(self, per_row: np.ndarray) -> np.ndarray:
+        """The sum of the rows' shared features, each row weighted."""
+        sums = np.bincount(self.places.ravel(), np.repeat(per_row, self.places.shape[1]), self.size + 1)[:-1]
+        sums[: self.values.shape[1]] = per_row @ self.values
+        return sums
+
+    def bend(self, change: np.ndarray) -> np.ndarray:
+        """How each row's slope answers a change of its log-odds, as the local coefficients follow along."""
+        followed = np.bincount(self.codes, self.variance * change) / (np.bincount(self.codes, self.variance) + 1)
+        followed[0] = 0
+        return self.variance * (change - followed[self.codes])
+
+
+def _newton(train: DataFrame, size: int, dense: int, iterations: int) -> np.ndarray:
+    """The optimal shared coefficients. A step that makes matters worse is halved."""
 
+    def terms(block: _Block) -> np.ndarray:
+        flags = (block.places[:, :, None] == np.arange(block.values.shape[1], dense)).any(axis=1)
+        columns = np.hstack([block.values, flags]).T
+        curvature = np.stack([block.bend(column) for column in columns]) @ columns.T
+        loss = np.sum(np.logaddexp(0, block.log_odds) - block.labels * block.log_odds)
+        loss += block.offsets @ block.offsets / 2
+        slopes = [block.summed(block.chance - block.labels), block.summed(block.variance)]
+        return np.concatenate([[loss], *slopes, curvature.ravel()])
 
-def _newton(train: DataFrame, size: int, iterations: int) -> np.ndarray:
-    """The optimal shared coefficients. A step that makes matters worse is halved."""
     penalised = np.arange(size) > 0
     weights, step, best = np.zeros(size), np.zeros(size), np.inf
     for _ in range(iterations):
         trial = weights - step
-        loss, gradient, curvature = _summed_terms(train, trial)
+        sums = _summed(train, trial, terms, 1 + 2 * size + dense**2)
+        (loss,), gradient, diagonal, corner = np.split(sums, [1, 1 + size, 1 + 2 * size])
         loss += trial[penalised] @ trial[penalised] / 2
         if not np.isfinite(loss):
             raise ValueError("cannot fit a logistic regression to features that are not finite")
@@ -118,67 +228,71 @@ def _newton(train: DataFrame, size: int, iterations: int) -> np.ndarray:
             step = step / 2
             continue
         weights, best, gradient = trial, loss, gradient + penalised * trial
-        step = np.linalg.solve(curvature + np.diag(penalised), gradient)
+        corner = corner.reshape(dense, dense) + np.diag(penalised[:dense])
+        step = _newton_step(train, weights, gradient, corner, diagonal[dense:] + 1)
         if gradient @ step <= _TOLERANCE * loss:
             return weights - step
     return weights
 
 
-def _summed_terms(train: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass: the loss, with its gradient and curvature as the local coefficients follow along."""
+def _newton_step(
+    train: DataFrame, weights: np.ndarray, gradient: np.ndarray, corner: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Divide the gradient by the curvature, of which a ``corner`` and the remaining ``diagonal`` are known."""
+
+    def estimate(vector: np.ndarray) -> np.ndarray:
+        head, tail = np.split(vector, [len(corner)])
+        return np.concatenate([np.linalg.solve(corner, head), tail / diagonal])
+
+    def curvature_times(vector: np.ndarray) -> np.ndarray:
+        bent = _summed(train, weights, lambda block: block.summed(block.bend(block.times(vector))), len(vector))
+        return bent + np.append(0, vector[1:])
+
+    step, rest, direction = np.zeros_like(gradient), gradient, estimate(gradient)
+    if not len(diagonal):
+        return direction
+    # Far from the optimum, a rough step does as well as an exact one.
+    error = rest @ direction
+    enough = error * np.clip(error, _STEP_ACCURACY**2, 0.01)
+    while error > enough:
+        bent = curvature_times(direction)
+        length = error / (direction @ bent)
+        step, rest, earlier = step + length * direction, rest - length * bent, error
+        error = rest @ estimate(rest)
+        direction = estimate(rest) + error / earlier * direction
+    return step
+
+
+def _summed(train: DataFrame, weights: np.ndarray, terms: Callable[[_Block], np.ndarray], size: int) -> np.ndarray:
+    """One pass over the rows: the sum of every block's ``size`` terms."""
 
-    def block_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for x, y, codes, _, offsets, log_odds in _solved_blocks(batches, weights):
-            chance = _sigmoid(log_odds)
-            weighted = x * (chance * (1 - chance))[:, None]
-            coupling = np.column_stack([np.bincount(codes, column)[1:] for column in weighted.T])
-            absorbed = coupling.T @ (coupling / (1 + coupling[:, :1]))
-            loss = np.sum(np.logaddexp(0, log_odds) - y * log_odds) + offsets @ offsets / 2
-            terms = np.concatenate([[loss], x.T @ (chance - y), (x.T @ weighted - absorbed).ravel()])
-            yield pd.DataFrame({"place": np.arange(len(terms)), "term": terms})
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(map(terms, _blocks(batches, weights)), np.zeros(size))
+        yield pa.record_batch({"place": np.flatnonzero(sums), "term": sums[sums != 0]})
 
-    sums = train.mapInPandas(block_terms, "place long, term double").groupBy("place").sum("term")
-    terms, size = np.array([term for _, term in sorted(sums.collect())]), len(weights)
-    return terms[0], terms[1 : size + 1], terms[size + 1 :].reshape(size, size)
+    totals = train.mapInArrow(listed, "place long, term double").groupBy("place").sum("term").toArrow()
+    return np.bincount(*(column.to_numpy() for column in totals.columns), size)
 
 
-class _Block(NamedTuple):
-    """Rows with their local coefficients solved. Code 0 stands for no level, and has offset 0."""
+def _local_coefficients(train: DataFrame, weights: np.ndarray) -> DataFrame:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, weights):
+            yield pa.record_batch({"feature": block.levels, "coefficient": block.offsets[1:]})
 
-    values: np.ndarray
-    labels: np.ndarray
-    codes: np.ndarray
-    levels: np.ndarray
-    offsets: np.ndarray
-    log_odds: np.ndarray
+    return train.mapInArrow(listed, "feature string, coefficient double")
 
 
-def _solved_blocks(batches: Iterator[pd.DataFrame], weights: np.ndarray) -> Iterator[_Block]:
+def _blocks(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[_Block]:
     """Solve a task's rows batch by batch, holding back a level until all its rows have come."""
-    held = pd.DataFrame()
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = pd.concat([held, batch]) if len(held) else batch
-        is_open = rows["level"].to_numpy() == (rows["level"].iloc[-1] or "")
-        held = rows[is_open]
-        if not is_open.all():
-            yield _solve_levels(rows[~is_open], weights)
-    if len(held):
-        yield _solve_levels(held, weights)
-
-
-def _solve_levels(rows: pd.DataFrame, weights: np.ndarray) -> _Block:
-    values, labels = np.stack(rows["values"]), rows[LABEL].to_numpy()
-    codes, levels = pd.factorize(rows["level"].to_numpy())
-    codes, shared, offsets = codes + 1, values @ weights, np.zeros(len(levels) + 1)
-    step = np.ones(1)
-    while np.abs(step).max() > _TOLERANCE:
-        chance = _sigmoid(shared + offsets[codes])
-        slope = np.bincount(codes, chance - labels) + offsets
-        step = slope / (np.bincount(codes, chance * (1 - chance)) + 1)
-        step[0] = 0
-        # Damped like this, a Newton step on the log loss cannot overshoot.
-        offsets -= np.sign(step) * np.log1p(np.abs(step))
-    return _Block(values, labels, codes, levels, offsets, shared + offsets[codes])
+        rows = pa.Table.from_batches([*held, batch])
+        closed = len(rows) - (pc.sum(pc.equal(rows["level"], rows["level"][-1])).as_py() or 0)
+        held = [part for part in rows.slice(closed).to_batches() if len(part)]
+        if closed:
+            yield _Block(rows.slice(0, closed), weights)
+    if held:
+        yield _Block(pa.Table.from_batches(held), weights)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

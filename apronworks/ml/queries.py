@@ -4,6 +4,7 @@ Those that fit a model also deliver it, to ``output`` or else to a new folder in
 """
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,39 +46,44 @@ def failure_examples(
     return Examples.prepare(median_label(fleet.component_features(spark, source, as_of)), seed=seed)
 
 
-def _delivered_scores(spark: SparkSession, classifier: Classifier, output: str | None) -> DataFrame:
-    classifier.save(output_folder(spark, output, classifier.name))
-    return classifier.scores()
+def _delivered_scores(
+    spark: SparkSession, fit: Callable[[Examples], Classifier], source: str, output: str | None
+) -> DataFrame:
+    examples = failure_examples(spark, source)
+    classifier = fit(examples)
+    return classifier.deliver(examples, output_folder(spark, output, classifier.name))
 
 
 def logistic_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every component's failure probability by logistic regression."""
-    return _delivered_scores(spark, fit_logistic(failure_examples(spark, source)), output)
+    return _delivered_scores(spark, fit_logistic, source, output)
 
 
 def forest_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every component's failure probability by a random forest."""
-    return _delivered_scores(spark, fit_random_forest(failure_examples(spark, source)), output)
+    return _delivered_scores(spark, fit_random_forest, source, output)
 
 
 def boosted_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every component's failure probability by boosted trees."""
-    return _delivered_scores(spark, fit_boosted_trees(failure_examples(spark, source)), output)
+    return _delivered_scores(spark, fit_boosted_trees, source, output)
 
 
 def top_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The forest's ten most important features. All importances are delivered as a table."""
-    importances = explain.feature_importance(fit_random_forest(failure_examples(spark, source)))
+    examples = failure_examples(spark, source)
+    importances = explain.feature_importance(fit_random_forest(examples), examples)
     folder = output_folder(spark, output, "importances")
     return explain.top_features(write_table(importances, folder, "feature_importance"))
 
 
 def shapley_values(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each held-out component's boosted-tree score as a sum of feature contributions."""
-    boosted = fit_boosted_trees(failure_examples(spark, source))
+    examples = failure_examples(spark, source)
+    boosted = fit_boosted_trees(examples)
     folder = output_folder(spark, output, boosted.name)
-    boosted.save(folder)
-    return explain.shapley_values(boosted, folder)
+    boosted.save(spark, folder)
+    return explain.shapley_values(boosted, examples, folder)
 
 
 def shapley_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ from apronworks.jobs import reports, warehouse
 from apronworks.plain_sql import plain_sql
 from apronworks.plans.adhoc import run_sql
 from apronworks.plans.models import MODELS
+from apronworks.quality import quarantine
 from apronworks.sources.tables import read_table, table_path, write_table
-from tests.support import CLEAN_TABLES, assert_same, records, run_plain_sql, write_source
+from tests.support import CLEAN_TABLES, assert_same, column, records, run_plain_sql, write_source
 
 
 def outcomes(spark, source, target) -> dict[str, str]:
@@ -89,3 +90,28 @@ def test_the_protocol_report_comes_with_the_figures_behind_it(spark, sample_sour
 def test_the_protocol_report_of_an_empty_fleet_is_all_null(spark, empty_source):
     report = reports.export_ab_report(spark, empty_source).first().asDict()
     assert report == dict.fromkeys(report) | {"standard_n": 0, "predictive_n": 0}
+
+
+def test_one_class_puts_its_error_in_place_of_the_effects(spark, tmp_path):
+    source = write_source(tmp_path / "source", **CLEAN_TABLES)
+    assert reports.export_ab_report(spark, source, str(tmp_path)).count() == 1
+    assert "one class only" in csv_rows(tmp_path / "failure_effects.csv")[0]["error"]
+
+
+def test_the_quarantine_loses_nothing_and_lets_every_relation_pass(spark, messy_source, messy_tables, tmp_path):
+    for _ in range(2):
+        warehouse.build_with_quarantine(spark.newSession(), messy_source, str(tmp_path))
+    counts = read_table(spark, str(tmp_path), "row_counts").collect()
+    assert len(counts) == 9
+    for name, *sizes in counts:
+        kept = records(read_table(spark, f"{tmp_path}/kept", name))
+        rest = records(read_table(spark, f"{tmp_path}/quarantine", name).drop("reason"))
+        assert_same(kept + rest, run_plain_sql(messy_source, f"FROM {name}"))
+        assert sizes == [len(messy_tables[name]), len(kept), len(rest)]
+    assert column(read_table(spark, str(tmp_path), "outcomes"), "outcome") == ["passed"] * 19
+
+
+def test_every_copy_of_a_much_repeated_row_is_set_aside(spark):
+    judged = quarantine.distinct_rows(spark.range(30_002).selectExpr("least(id, 1) AS id"))
+    assert quarantine.set_aside(judged).groupBy("id", "reason").count().collect() == [(1, "copy", 30_000)]
+    assert column(quarantine.kept(judged), "id", "id") == [0, 1]
