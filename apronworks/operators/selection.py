@@ -49,6 +49,15 @@ def ordered_head(rows: DataFrame, order: Sequence[ColumnOrName], count: int) ->
     return rows.orderBy(*order).limit(count).select(position, "*")
 
 
+def lowest_draws(rows: DataFrame, draw: Column, count: int, total: int) -> DataFrame:
+    """A sample of ``count`` of the ``total`` rows: those lowest in the evenly spread long ``draw``.
+
+    Rows far too high to be among them are dropped first, or every task would send ``count`` of its own.
+    """
+    share = min((2 * count + 100) / max(total, 1), 1)
+    return rows.where(draw <= (2 * share - 1) * 2.0**63).orderBy(draw).limit(count)
+
+
 def sort_prefix(keys: Sequence[str]) -> Column:
     """A number to lead a window's partition columns with.
 

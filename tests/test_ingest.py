@@ -17,7 +17,16 @@ from apronworks.quality.profiles import control_totals
 from apronworks.session import session_settings
 from apronworks.sources.schemas import FLEET_TABLES, SHOP_TABLES
 from apronworks.sources.tables import read_table
-from tests.support import assert_same, column, reading, records, run_plain_sql, write_delivery, write_parquet, write_source
+from tests.support import (
+    assert_same,
+    column,
+    reading,
+    records,
+    run_plain_sql,
+    write_delivery,
+    write_parquet,
+    write_source,
+)
 
 LIFTED = ["sensor_readings", SEVERITY, *ATTRIBUTES]
 
