@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronworks.llm.arrays import SLAB_BYTES, bounds_of, ragged_range, spans_of
-from apronworks.llm.work import readable_text
+from apronworks.llm.work import readable_text, stored
+from apronworks.operators.selection import lowest_draws
 
 # Turns texts into their symbols, a row per position, and each text's bounds. Symbol 0 is padding.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -28,12 +29,14 @@ _STEP_POSITIONS = 1 << 12
 class Training:
     """A fit sees at most ``max_rows`` distinct labelled texts of ``max_bytes`` in all, drawn by the seed.
 
-    It takes ``steps`` steps of Adam on ``batch_size`` whole texts each. The embedding has its own
-    rate, since a large one could otherwise learn the examples by heart.
+    It takes ``steps`` steps of Adam on ``batch_size`` whole texts each, so a text over ``max_text_bytes``
+    is scored but never drawn. The embedding has its own rate, since a large one could otherwise learn
+    the examples by heart.
     """
 
     max_rows: int = 12_000
     max_bytes: int = 32 << 20
+    max_text_bytes: int = 256 << 10
     steps: int = 400
     batch_size: int = 16
     rate: float = 0.02
@@ -48,16 +51,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, training: Training)
     """
     digest = F.xxhash64(F.lit(training.seed), F.coalesce("text", F.lit(""))).alias("digest")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
-    drawn = (
+    labelled = stored(
         documents.select("doc_id", digest, size)
         .join(labels.select("doc_id", F.col("label").cast("double")).where("label IN (0, 1)").distinct(), "doc_id")
-        .where(F.col("size") <= training.max_bytes)
+        .where(F.col("size") <= min(training.max_bytes, training.max_text_bytes))
         .groupBy("digest")
         .agg(F.avg("label").alias("label"), F.max("size").alias("size"))
-        .orderBy("digest")
-        .limit(training.max_rows)
-        .toArrow()
     )
+    drawn = lowest_draws(labelled, F.col("digest"), training.max_rows, labelled.count()).toArrow()
     drawn = drawn.filter(pa.array(bounds_of(drawn["size"].to_numpy())[1:] <= training.max_bytes))
     chosen = F.broadcast(documents.sparkSession.createDataFrame(drawn))
     sample = documents.select(digest, "text").join(chosen, "digest").dropDuplicates(["digest"])

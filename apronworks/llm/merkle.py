@@ -2,7 +2,8 @@
 
 A paragraph is what lies between line feeds. A section ends at an empty paragraph, or after one whose
 hash happens to be low, as a quarter are. Sections thus follow the content and not the position: a new
-paragraph changes its own branch and leaves all others as they were.
+paragraph changes its own branch and leaves all others as they were. The leaves under a paragraph are
+its sentences, so that texts of one long paragraph can be more or less alike too.
 """
 
 from collections.abc import Callable
@@ -12,50 +13,55 @@ from pyspark.sql import functions as F
 
 _HASH_CHARS = 64
 _SECTION_ENDS_BELOW = "4"
+_AFTER_SENTENCE = "(?<=[.!?] )"
 
 
 def merkle_tree(text: Column) -> Column:
     """A text's tree: its root ``hash`` and its ``sections``. Equal roots mean equal texts.
 
-    A section has a ``hash`` and ``paragraphs``. A paragraph has a ``hash``, its ``number`` in the
-    text from 0, and its ``n_chars`` with the line feed. Hashes are SHA-256 in hex, tagged by level.
-    A null text is the empty one, which has a single empty paragraph.
+    A section has a ``hash`` and ``paragraphs``. A paragraph has a ``hash``, ``sentences``, its ``number``
+    in the text from 0, and its ``n_chars`` with the line feed. A sentence has a ``hash`` and ``n_chars``.
+    Hashes are SHA-256 in hex, tagged by level. A null text is the empty one: a single empty paragraph.
     """
 
-    def leaf(paragraph: Column, number: Column) -> Column:
-        size = F.length(paragraph) + 1
-        return F.struct(_hash("paragraph", paragraph), number.alias("number"), size.alias("n_chars"))
+    def branch(level: str, name: str, *details: Column) -> Callable[[Column], Column]:
+        return lambda children: F.struct(_hash(level, children["hash"]), children.alias(name), *details)
 
-    def branch(level: str, name: str) -> Callable[[Column], Column]:
-        return lambda children: F.struct(_hash(level, children["hash"]), children.alias(name))
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_hash("sentence", sentence), F.length(sentence).alias("n_chars"))
 
-    def sections(leaves: Column) -> Column:
-        def is_end(paragraph: Column) -> Column:
-            is_last = paragraph.number == F.size(leaves) - 1
-            return is_last | (paragraph.n_chars == 1) | (paragraph.hash < _SECTION_ENDS_BELOW)
+    def paragraph(line: Column, number: Column) -> Column:
+        leaves = F.transform(F.split(F.concat(line, F.lit("\n")), _AFTER_SENTENCE), leaf)
+        details = number.alias("number"), (F.length(line) + 1).alias("n_chars")
+        return _once(leaves, branch("paragraph", "sentences", *details))
+
+    def sections(paragraphs: Column) -> Column:
+        def is_end(node: Column) -> Column:
+            is_last = node.number == F.size(paragraphs) - 1
+            return is_last | (node.n_chars == 1) | (node.hash < _SECTION_ENDS_BELOW)
 
         def cut(ends: Column) -> Column:
             def up_to(end: Column, place: Column) -> Column:
                 previous = F.coalesce(F.get(ends, place - 1), F.lit(-1))
-                return F.slice(leaves, previous + 2, end - previous)
+                return F.slice(paragraphs, previous + 2, end - previous)
 
             return F.transform(ends, up_to)
 
-        return F.transform(_once(F.filter(leaves, is_end)["number"], cut), branch("section", "paragraphs"))
+        return F.transform(_once(F.filter(paragraphs, is_end)["number"], cut), branch("section", "paragraphs"))
 
-    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
-    return _once(_once(F.transform(paragraphs, leaf), sections), branch("text", "sections"))
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    return _once(_once(F.transform(lines, paragraph), sections), branch("text", "sections"))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two trees' characters that lie in paragraphs which both have, from 0 to 1.
+    """The share of two trees' characters that lie in sentences which both have, from 0 to 1.
 
-    A paragraph counts once however often it recurs, and wherever it stands.
+    A sentence counts once however often it recurs, and wherever it stands.
     """
 
     def leaves(of: Column) -> Column:
-        paragraphs = F.flatten(of["sections"]["paragraphs"])
-        return F.transform(paragraphs, lambda leaf: F.concat(leaf.hash, leaf.n_chars.cast("string")))
+        sentences = F.flatten(F.flatten(of["sections"]["paragraphs"])["sentences"])
+        return F.transform(sentences, lambda leaf: F.concat(leaf.hash, leaf.n_chars.cast("string")))
 
     def characters(named: Column) -> Column:
         def add(total: Column, leaf: Column) -> Column:

@@ -35,7 +35,7 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def token_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the corpus as coded token files, and list each document as it is read back from them."""
-    folder = output_folder(spark, output, "token-stream")
+    folder = f"{output_folder(spark, output, 'token-stream')}/tokens"
     token_files.write_tokens(read_table(spark, source, "documents"), folder, tokenizer_file(STREAM_TOKENIZER))
     return token_files.read_documents(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

@@ -7,11 +7,10 @@ A data set is a folder with two Parquet tables, so it can live wherever Spark ca
     ``start`` in the stream and ``n_tokens``, its documents' ``doc_ids`` and ``lengths``, and the rANS
     ``payload`` with its ``checkpoints``. No block depends on another.
 ``frequencies``
-    The ``frequency`` of each ``token``, counted over the whole corpus and shared by all blocks. It
-    is written last, so a data set that has it is complete.
+    The ``frequency`` of each ``token``, counted over the whole corpus and shared by all blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,7 +25,7 @@ from apronworks.llm.arrays import binary_parts, bounds_of, spans_of
 from apronworks.llm.rans import FrequencyTable, scaled_frequencies
 from apronworks.llm.tokens import share_tokenizer, tokenized
 from apronworks.llm.work import ids_and_texts, stored
-from apronworks.sources.scratch import temporary_folder
+from apronworks.sources.scratch import replacing, temporary_folder
 
 _DIRECTORY = "start long, n_tokens long, doc_ids array<long>, lengths array<long>"
 _PLAIN_BLOCKS = f"{_DIRECTORY}, ids binary, tokens array<long>, counts array<long>, part int"
@@ -52,7 +51,7 @@ def write_tokens(
     lanes: int = 2048,
     checkpoint_steps: int = 512,
 ) -> None:
-    """Write all documents to a new data set, by ascending ``doc_id``, with ``end_id`` after each.
+    """Replace a data set with all documents, by ascending ``doc_id``, with ``end_id`` after each.
 
     A null or empty text is just the end id. Null ids come first, equal ids are ordered by a hash
     of their texts, and every repeated row is written. A document is never split, so a very long one
@@ -68,7 +67,7 @@ def write_tokens(
         .sortWithinPartitions(*order)
     )
     tokenize = partial(_plain_blocks, share_tokenizer(spark, tokenizer_path), end_id, block_tokens)
-    with temporary_folder(spark, "tokens") as scratch:
+    with temporary_folder(spark, "tokens") as scratch, replacing(spark, folder) as new:
         plain = stored(_map_rows(in_order, tokenize, _PLAIN_BLOCKS), f"{scratch}/plain", **_WIDE_ROWS)
         frequencies = scaled_frequencies(_token_counts(plain))
         sizes = sorted(plain.groupBy("part").sum("n_tokens").collect())
@@ -76,9 +75,9 @@ def write_tokens(
         encode = partial(_coded_blocks, FrequencyTable(frequencies), starts, lanes, checkpoint_steps)
         blocks = _map_rows(plain.drop("tokens", "counts"), encode, _BLOCKS)
         writer = blocks.sortWithinPartitions("part", "start").write.options(**_WIDE_ROWS)
-        writer.parquet(f"{folder}/blocks", partitionBy="part", compression="none")
-    table = pa.table({"token": np.arange(len(frequencies)), "frequency": frequencies})
-    spark.createDataFrame(table.filter(frequencies > 0)).coalesce(1).write.parquet(f"{folder}/frequencies")
+        writer.parquet(f"{new}/blocks", partitionBy="part", compression="none")
+        table = pa.table({"token": np.arange(len(frequencies)), "frequency": frequencies})
+        spark.createDataFrame(table.filter(frequencies > 0)).coalesce(1).write.parquet(f"{new}/frequencies")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +188,7 @@ def _rows(batches: Batches) -> Iterator[dict]:
             yield from batch.slice(number, 1).to_pylist()
 
 
-def _map_rows(rows: DataFrame, make_rows, schema: str) -> DataFrame:
+def _map_rows(rows: DataFrame, make_rows: Callable[[Batches], Iterator[dict]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function whose rows are so large that each is a batch of its own."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(

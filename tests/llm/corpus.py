@@ -30,7 +30,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "  Leading and  trailing \n\n",
-    "no break em\u0085next   line\x1c 　wide ́mark",
+    "no\u00a0break\u2003em\u0085next \u00a0 line\x1c \u3000wide \u0301mark",
     "naïve 東京 🙂 ΟΔΟΣ İx \x00 nul 's  it's <|endoftext|> #1 <b>&amp;</b>",
     "same line\nsame line\n \n \nsame line\r\nsame line",
     "go " * 300,

@@ -111,7 +111,8 @@ def test_each_language_gets_the_threshold_that_parts_its_classes(spark):
     scores = {"low": (0.1, 0.305), "high": (0.895, 0.99), "apart": (0.01, 0.99), None: (0.1, 0.505)}
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 5
     scored = literal_table(spark, [*rows, ("few", 0.2, 1), ("low", 0.9, None)], "lang string, score double, label int")
-    assert dict(calibrate_thresholds(scored).collect()) == {"low": 0.3, "high": 0.9, "apart": 0.7, None: 0.5, "few": 0.7}
+    thresholds = dict(calibrate_thresholds(scored).collect())
+    assert thresholds == {"low": 0.3, "high": 0.9, "apart": 0.7, None: 0.5, "few": 0.7}
 
 
 def test_junk_at_the_end_of_a_text_lowers_its_quality_and_odd_rows_are_scored(spark):

@@ -21,7 +21,8 @@ def root_of(text: str | None) -> str:
 
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        sections[-1].append(digest("paragraph", paragraph))
+        leaves = [digest("sentence", sentence) for sentence in re.split("(?<=[.!?] )", f"{paragraph}\n")]
+        sections[-1].append(digest("paragraph", *leaves))
         if not paragraph or sections[-1][-1] < "4":
             sections.append([])
     return digest("text", *(digest("section", *leaves) for leaves in sections if leaves))
@@ -42,9 +43,10 @@ def test_roots_of_odd_rows_equal_plain_hashing_and_need_no_python(spark):
         ("aaaaa\nb", "aaaaa\nc", 0.75),
         ("aaa\nbbb", "bbb\naaa\naaa", 1),
         ("aaa", "aaa\nbbb\nccc", 0.5),
+        ("One. Two! Six.", "One. Ten? Six.", 2 / 3),
     ],
 )
-def test_likeness_is_the_share_of_characters_in_common_paragraphs(spark, one, other, expected):
+def test_likeness_is_the_share_of_characters_in_common_sentences(spark, one, other, expected):
     pair = literal_table(spark, [(one, other)], "one string, other string")
     assert pair.select(likeness(merkle_tree(F.col("one")), merkle_tree(F.col("other")))).first()[0] == expected
 
@@ -62,7 +64,7 @@ def test_differing_branches_locate_the_edits(spark):
     before = [(1, text), (1, text), (2, text), (3, "gone"), (None, None)]
     after = [(1, changed), (2, text), (None, "\nnew")]
     edits = locate_edits(*(fingerprint_documents(documents(spark, rows)) for rows in (before, after)))
-    assert edits.select("doc_id", "change", "paragraph", "n_chars").orderBy("doc_id", "change", "paragraph").collect() == [
+    assert edits.drop("section").orderBy("doc_id", "change", "paragraph").collect() == [
         (None, "added", 1, 4),
         (1, "added", 0, 6),
         (1, "added", 21, 9),

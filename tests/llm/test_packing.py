@@ -61,7 +61,8 @@ def test_an_oversized_piece_is_refused():
 
 def test_odd_rows_can_be_read_back_from_their_sequences(spark):
     pieces = cut_into_pieces(documents(spark, ODD_ROWS), tokenizer_file(TOKENIZER), capacity=256)
-    packed, expected = pack_pieces(pieces.selectExpr("*", "'x' AS offset", "'x' AS draw"), 256), pieces_of(ODD_ROWS, 256)
+    packed = pack_pieces(pieces.selectExpr("*", "'x' AS offset", "'x' AS draw"), 256)
+    expected = pieces_of(ODD_ROWS, 256)
     assert Counter(map(tuple, packed.select("doc_id", "piece", "start", "ids").collect())) == Counter(expected)
     loads = loads_of(packed.select("sequence_id", "offset", "length").collect())
     assert loads == brute_force.packed_loads([len(ids) // 4 for *_, ids in expected], 256)

@@ -41,7 +41,8 @@ def test_repeats_are_cut_from_the_texts(after):
         row.doc_id: "".join(run.decode(errors="ignore") for run in brute_force.without_spans(row.text, spans))
         for row, spans in zip(rows, brute_force.repeated_spans([row.text for row in rows], 400))
     }
-    assert {row.doc_id: row.text for row in after["repeated_passages"]} == {n: text for n, text in rests.items() if text}
+    expected = {doc_id: text for doc_id, text in rests.items() if text}
+    assert {row.doc_id: row.text for row in after["repeated_passages"]} == expected
     assert all(row.n_chars == len(row.text) for row in after["repeated_passages"] + after["mixing"])
 
 

@@ -13,12 +13,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from apronworks.llm import queries
+from apronworks.llm.__main__ import main
 from apronworks.llm.rans import PRECISION, FrequencyTable, scaled_frequencies
 from apronworks.llm.token_files import read_documents, read_range, write_tokens
 from apronworks.llm.tokens import FragmentTokenizer, tokenizer_file
 from apronworks.session import session_settings
+from apronworks.sources.tables import read_table, write_table
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, sample_column
+from tests.support import column
 
 TOKENIZER = queries.STREAM_TOKENIZER
 
@@ -29,7 +32,7 @@ def test_remembered_fragments_give_the_ids_of_whole_texts(name, prefix):
     whole = Tokenizer.from_file(tokenizer_file(name))
     if prefix:
         whole.normalizer = normalizers.Prepend(prefix)
-    draw, signs = random.Random(0), [*"  \n\n\t\r'sAb1.Σ́  　\x1f\x7f﻿—", "<|endoftext|>"]
+    draw, signs = random.Random(0), [*"  \n\n\t\r'sAb1.Σ\u0301\u00a0\u2028\u3000\x1f\x7f\ufeff—", "<|endoftext|>"]
     texts = [*ODD_TEXTS[1:-1], *("".join(draw.choices(signs, k=30)) for _ in range(2000))]
     remembering = FragmentTokenizer(whole.to_str(), capacity=500)
     for first in range(0, len(texts), 100):
@@ -103,3 +106,11 @@ def test_the_sample_corpus_is_read_back_exactly(spark, sample_source):
         expected.append((doc_id, start, len(ids), zlib.crc32(brute_force.as_bytes(ids))))
         start += len(ids)
     assert sorted(queries.token_stream(spark, sample_source).collect()) == expected
+
+
+def test_the_command_line_replaces_its_token_files(spark, tmp_path):
+    for rows in ([(1, "first"), (2, "run")], [(3, "second")]):
+        write_table(documents(spark, rows), str(tmp_path), "documents")
+        main(["token_stream", "--source", str(tmp_path), "--output", str(tmp_path)])
+    assert column(read_documents(spark, f"{tmp_path}/tokens"), "doc_id") == [3]
+    assert column(read_table(spark, str(tmp_path), "token_stream"), "doc_id") == [3]
