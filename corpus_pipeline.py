@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from apronworks.llm import mixing, near_duplicates, packing, queries, repeats, toxicity
 from apronworks.llm.tokens import tokenizer_file
-from apronworks.llm.work import stored
 from apronworks.session import build_session
 from apronworks.sources.scratch import output_folder
-from apronworks.sources.tables import table_path
+from apronworks.sources.tables import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,12 +67,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the packed pieces.
 
-    Each stage is written as a new table in ``output``, and the next one reads that.
+    Each stage replaces its table in ``output`` once it is complete, and the next one reads that.
     """
     folder = output_folder(spark, output, "corpus-pipeline")
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), table_path(folder, name))
+        docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
 
 
@@ -84,6 +83,6 @@ def _measured(docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("source", help="folder of the documents and labels tables")
-    parser.add_argument("output", help="new folder for the table of each stage")
+    parser.add_argument("output", help="folder for the table of each stage")
     arguments = parser.parse_args()
     run(build_session(), arguments.source, arguments.output)
