@@ -7,12 +7,13 @@ from apronworks.fleet import inbox, staging
 from apronworks.fleet.costs import cost_tier, reading_cost
 from apronworks.fleet.health import counted_ids
 from apronworks.fleet.trends import MEAN_SPAN, SERIES_ORDER
-from apronworks.fleet.vocabulary import CRITICAL, SEVERITY, WARNING, has_status, is_alert, reading_date
+from apronworks.fleet.vocabulary import ALERT_STATUSES, CRITICAL, SEVERITY, WARNING, has_status, is_alert, reading_date
 from apronworks.functions import boundary_diff, safe_ratio
 from apronworks.operators.reshape import melt, named, union_all
 from apronworks.operators.selection import top_per_group
 from apronworks.streaming.runner import LiveTable, Sink, first_arrivals
 
+_ESCAPED_CAPITAL = r"\\u00[45]"
 _RECENT_FIELDS = (*SERIES_ORDER, "status", "pressure_psi", "temp_c")
 _STATE_SCHEMA = (
     "component_id string, total_readings bigint, last_reading_id string, "
@@ -125,8 +126,9 @@ def alert_feed(
     Each alert gains its component's age and its aircraft's operator and base from the staged
     registries. The feed has no state, so adaptive execution can split a skewed join.
     """
-    lines = inbox.parse_lines(delivered)
-    alerts = staging.time_readings(inbox.accepted(lines).where(is_alert()))
+    # The quarantine has to parse every line. The feed parses only those that may spell an alert status.
+    likely = delivered.where(F.col("line").rlike("|".join([*ALERT_STATUSES, _ESCAPED_CAPITAL])))
+    alerts = staging.time_readings(inbox.accepted(inbox.parse_lines(likely)).where(is_alert()))
     feed = (
         staging.expand_properties(alerts, [SEVERITY])
         .join(components.select("component_id", "install_date"), "component_id", "left")
@@ -144,5 +146,6 @@ def alert_feed(
             "base_location",
         )
     )
-    live, quarantine = sink.append(feed, "alert_feed"), sink.append(inbox.rejected(lines), "quarantine")
+    live = sink.append(feed, "alert_feed")
+    quarantine = sink.append(inbox.rejected(inbox.parse_lines(delivered)), "quarantine")
     return LiveTable([*live.queries, *quarantine.queries], live.read)

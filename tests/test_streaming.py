@@ -123,7 +123,8 @@ def test_a_component_with_a_third_of_the_alerts_is_split_in_the_feed(spark, tmp_
     def line(number: int) -> dict:
         owner = number if number % 3 else 0
         alert = reading(number, "2024-06-01T12:00:00", "WARNING", component_id=f"C{owner}", aircraft_id=f"A{owner}")
-        return {"line_id": number, "line": json.dumps(alert)}
+        spelling = "WARNING" if number else r"\u0057ARNING"
+        return {"line_id": number, "line": json.dumps(alert).replace("WARNING", spelling)}
 
     for part in range(6):
         lines = [line(number) for number in range(6000 * part, 6000 * (part + 1))]
