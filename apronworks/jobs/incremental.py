@@ -80,7 +80,8 @@ class TelemetryStore:
         if seen == version:
             return
         current = self.readings.read(version)
-        if seen not in available:
+        # Without every version since the last refresh, as after a clean-up, the affected dates are unknown.
+        if not set(range(seen, version)) <= set(available):
             self.health.replace(_daily_health(current, refreshed=seen >= 0), version)
             return
 
