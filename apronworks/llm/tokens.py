@@ -1,11 +1,12 @@
 """Token ids of whole texts, equal to the tokenizer's own at a fraction of the cost.
 
-Most fragments of a corpus (a word with the space before it) have been seen before. Each Python
+Most fragments of a corpus (a word with the space before it, or its punctuation) have been seen before. Each Python
 worker remembers their ids and asks the tokenizer only about new ones.
 """
 
 import os
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ _FRAGMENTS_PER_CALL = 256
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 # A tokenizer that encodes this differently in fragments than whole is always given whole texts.
-_PROBE = "It's one of the 12 best,\nin  a\n\nrow: \n Ünï çode x ́y. "
+_PROBE = "It's one of the 12 best,\nin  a\n\nrow: \n Ünï çode\u00a0x \u0301y. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,16 +50,20 @@ class FragmentTokenizer:
         # A special token ends the text before it, which changes how white space in front is split.
         specials = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.starts_word[[*_SPACE_LEADS, *(special[0] for special in specials)]] = False
-        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if self.encode(pa.array([_PROBE]))[0].tolist() != whole:
-            self.starts_word[:] = False
+        self.ends_word = np.array([bytes([byte]).isalpha() for byte in range(256)])
+        probe = _PROBE + b" ".join(specials).decode()
+        if self.encode(pa.array([probe]))[0].tolist() != self.tokenizer.encode(probe, add_special_tokens=False).ids:
+            self.starts_word[:] = self.ends_word[:] = False
+            self.known, self.known_ids, self.uses = self.known[:0], self.known_ids[:0], self.uses[:0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and each text's bounds among them."""
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        gaps = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[gaps] = self.starts_word[data[gaps + 1]]
+        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[marks + 1] = self.ends_word[data[marks]]
         # What follows the last byte of a text belongs to the next text.
         is_cut[bounds - 1] = False
         is_cut[bounds] = True
@@ -78,20 +83,34 @@ class FragmentTokenizer:
         places[found[used]] = used
         self.uses[used] += 1
 
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self.known) + np.arange(len(new))
-        calls = range(0, len(new), _FRAGMENTS_PER_CALL)
-        new_ids = [self._tokenize(new.slice(first, _FRAGMENTS_PER_CALL)) for first in calls]
-        self.known = pa.concat_arrays([self.known, new])
+        missing = np.flatnonzero(places < 0)
+        data, bounds = flat_bytes(distinct)
+        first, second = (np.pad(data, (0, 1))[bounds[missing] + step] for step in (0, 1))
+        joinable = (first == ord(" ")) & self.starts_word[second] & (np.diff(bounds)[missing] > 1)
+        parts = [distinct.take(missing[joinable]), distinct.take(missing[~joinable])]
+        places[np.append(missing[joinable], missing[~joinable])] = len(self.known) + np.arange(len(missing))
+        new_ids = [
+            tokenize(part.slice(start, _FRAGMENTS_PER_CALL))
+            for tokenize, part in zip((self._tokenize_joined, self._tokenize_apart), parts)
+            for start in range(0, len(part), _FRAGMENTS_PER_CALL)
+        ]
+        self.known = pa.concat_arrays([self.known, *parts])
         self.known_ids = pa.concat_arrays([self.known_ids, *new_ids])
-        self.uses = np.pad(self.uses, (0, len(new)))
+        self.uses = np.pad(self.uses, (0, len(missing)))
         return places
 
-    def _tokenize(self, fragments: pa.Array) -> pa.ListArray:
+    def _tokenize_joined(self, fragments: pa.Array) -> pa.ListArray:
+        """Fragments that each start at a cut can be encoded as one text, which is much faster."""
+        encoding = self.tokenizer.encode(flat_bytes(fragments)[0].tobytes().decode(), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        bounds = np.searchsorted(starts, bounds_of(pc.utf8_length(fragments).to_numpy()))
+        return pa.ListArray.from_arrays(bounds, np.array(encoding.ids, ID_TYPE))
+
+    def _tokenize_apart(self, fragments: pa.Array) -> pa.ListArray:
         strings = fragments.to_numpy(zero_copy_only=False).tolist()
         encoding = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings))
-        return pa.ListArray.from_arrays(bounds_of(counts), pa.array(encoding.ids, pa.uint32()))
+        return pa.ListArray.from_arrays(bounds_of(counts), np.array(encoding.ids, ID_TYPE))
 
     def _forget_rare(self) -> None:
         """Halve a full memory. A long fragment counts as several, so that bytes are bounded too."""
