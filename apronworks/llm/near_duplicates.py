@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from apronworks.llm.arrays import binary_parts, slabs
 from apronworks.llm.components import connected_components
 from apronworks.llm.minhash import LABEL_TYPE, shingle_sets, signatures
-from apronworks.llm.work import ROW_KEY, Store, readable_text, row_key, stored, whole_row, workspace
+from apronworks.llm.work import ROW_KEY, Store, beside_texts, readable_text, row_key, stored, whole_row, workspace
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ def _linked_nodes(texts: DataFrame, nodes: DataFrame, forest: Forest, store: Sto
     regions = _regions(nodes, forest, store)
     candidates = store(_neighbours(regions))
     involved = nodes.join(regions, "node", "left_semi").select("node", "best.id_key", "best.text_key")
-    sets = store(_sets(texts.join(involved, ROW_KEY), forest).dropDuplicates(["node"]))
+    sets = store(_sets(texts.join(beside_texts(involved), ROW_KEY), forest).dropDuplicates(["node"]))
     crowd = regions.where("pivot IS NOT NULL").select("node").distinct()
     rare = store(_rare_shingles(sets.join(crowd, "node"), forest.percent))
     centres = rare.groupBy("shingle").agg(F.min(F.struct("position", "node", "size", "rest")).alias("centre"))

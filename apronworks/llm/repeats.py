@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from apronworks.llm.arrays import flat_bytes, ragged_range
 from apronworks.llm.suffixes import has_twin
-from apronworks.llm.work import ROW_KEY, Store, row_key, stored, whole_row, workspace
+from apronworks.llm.work import ROW_KEY, Store, beside_texts, row_key, stored, whole_row, workspace
 
 # A piece of text is named by its document and its offset there. It stands for ``copies`` equal ones.
 _PIECE = [*ROW_KEY, "offset"]
@@ -33,11 +33,10 @@ _PIECE_SCHEMA = "id_key long, text_key long, offset int"
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _STEP_WINDOWS = 1 << 17
-_GROUPS_PER_LIMIT = 16
 
 
 def find_repeats(
-    documents: DataFrame, width: int = 400, grams: Sequence[int] = (128, 320), bucket_bytes: int = 2 << 20
+    documents: DataFrame, width: int = 400, grams: Sequence[int] = (128, 320), bucket_bytes: int = 1 << 20
 ) -> DataFrame:
     """Find every byte covered by a string of ``width`` bytes that also starts anywhere else.
 
@@ -59,7 +58,7 @@ def find_repeats(
         repeated = stored(windows.select(*ROW_KEY, _ranges(F.col("edges")).alias("windows")))
 
     spans = F.coalesce(_covered(F.col("windows"), width), F.array())
-    keyed = documents.select(*row_key(), whole_row(documents)).join(repeated, ROW_KEY, "left")
+    keyed = documents.select(*row_key(), whole_row(documents)).join(beside_texts(repeated), ROW_KEY, "left")
     data = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
     return keyed.select("row", data.alias("bytes"), spans.alias("spans"))
 
@@ -102,12 +101,7 @@ def _repeated_windows(
 
     run_schema = f"{_PIECE_SCHEMA}, copies long, bucket long, start int, stop int"
     runs = pieces.mapInArrow(partial(_list_runs, width, grams[0]), run_schema)
-    alone = (
-        runs.groupBy("bucket")
-        .agg(F.sum("copies").alias("copies"), *_any_of(*_PIECE, "start", "stop"))
-        .where(is_single)
-        .select(*_PIECE, F.array("start", "stop").alias("edges"))
-    )
+    alone = _merged(runs, "bucket").where(is_single).select(*_PIECE, F.array("start", "stop").alias("edges"))
     pooled = F.sort_array(F.concat(F.max("all"), F.flatten(F.collect_list("edges"))))
     shared = store(
         pieces.select(*_PIECE, "copies", own_edges.alias("all"))
@@ -122,15 +116,12 @@ def _repeated_windows(
         return F.struct(span.start.alias("offset"), data.alias("bytes"))
 
     wanted = shared.groupBy(_PIECE).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    excerpts = store(
-        pieces.join(wanted, _PIECE)
-        .select(*ROW_KEY, "copies", F.inline(F.transform("spans", passage)))
-        .mapInArrow(
-            partial(_cut_excerpts, width, grams[0]), f"{_PIECE_SCHEMA}, copies long, bucket long, bytes binary"
-        )
-        .groupBy("bucket", "bytes")
-        .agg(F.sum("copies").alias("copies"), *_any_of(*_PIECE))
-    )
+    cut = pieces.join(beside_texts(wanted), _PIECE).select(*ROW_KEY, "copies", F.inline(F.transform("spans", passage)))
+    # Excerpts overlap and so outweigh their passage several times. Equal passages are merged first.
+    passages = store(_merged(cut, "bytes"))
+    excerpt_schema = f"{_PIECE_SCHEMA}, copies long, bucket long, bytes binary"
+    excerpts = passages.mapInArrow(partial(_cut_excerpts, width, grams[0]), excerpt_schema)
+    excerpts = store(_merged(excerpts, "bucket", "bytes"))
 
     # Where every excerpt has a copy, all windows are repeated and there is nothing left to refine.
     sizes = excerpts.groupBy("bucket").agg(F.sum(F.length("bytes")).alias("size"), F.min("copies").alias("copies"))
@@ -138,10 +129,13 @@ def _repeated_windows(
     is_large = (F.col("size") > bucket_bytes) & F.lit(len(grams) > 1)
     total, any_large = buckets.agg(F.sum("size"), F.max(is_large)).first()
 
-    groups = 1 + (total or 0) * _GROUPS_PER_LIMIT // bucket_bytes
+    # Sorting is dear for so few bytes, so adaptive execution must not merge these tasks.
+    groups = 1 + 2 * (total or 0) // bucket_bytes
+    tasks = min(4 * groups, 2 * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     unique = (
         excerpts.join(buckets.where(~is_large), "bucket", "left_semi")
         .withColumn("group", F.pmod(F.xxhash64("bucket"), groups))
+        .repartition(tasks, "group")
         .groupBy("group")
         .applyInArrow(lambda table: _unique_windows(table, width), "id_key long, text_key long, edges array<int>")
     )
@@ -153,9 +147,10 @@ def _repeated_windows(
     return edges
 
 
-def _any_of(*names: str) -> list[Column]:
-    """The columns of one and the same row of a group."""
-    return [F.first(name).alias(name) for name in names]
+def _merged(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row of each group, with the ``copies`` of all."""
+    others = [F.first(name).alias(name) for name in rows.columns if name not in (*keys, "copies")]
+    return rows.groupBy(*keys).agg(F.sum("copies").alias("copies"), *others)
 
 
 def _ranges(edges: Column) -> Column:

@@ -11,12 +11,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronworks.llm.arrays import hashes_of, words_of
 from apronworks.llm.convolution import Network, Training, encode_all, labelled_sample
-from apronworks.llm.work import ROW_KEY, readable_text, row_key, stored, whole_row
+from apronworks.llm.work import readable_text, stored, whole_row
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 _STEM_CHARS = (4, 6)
@@ -78,19 +78,20 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame, network: Network, de
     labels gets the default. A null text is scored like the empty one, repeated rows get the same
     verdict, and an empty table gives no rows.
     """
-    return _verdicts(documents, labels, network, default).drop(*ROW_KEY, "language")
+    verdicts = _verdicts(documents, labels, network, default)
+    return verdicts.select("doc_id", "lang", "score", "threshold", "rejected")
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, network: Network, default: float = 0.7) -> DataFrame:
-    """The documents that :func:`judge_toxicity` does not reject, with all their columns."""
-    key = [*ROW_KEY, "language"]
-    rejected = _verdicts(documents, labels, network, default).where("rejected").select(key)
-    keyed = documents.select(*row_key(), F.struct("lang").alias("language"), whole_row(documents))
-    return keyed.join(stored(rejected.distinct()), key, "left_anti").select("row.*")
+    """The documents that :func:`judge_toxicity` does not reject, with all their columns.
+
+    They wait for the thresholds in a table beside their scores, so no text is shuffled or scored twice.
+    """
+    return _verdicts(documents, labels, network, default, whole_row(documents)).where("NOT rejected").select("row.*")
 
 
-def _verdicts(documents: DataFrame, labels: DataFrame, network: Network, default: float) -> DataFrame:
-    scored = stored(documents.select("doc_id", *row_key(), "lang", network.score(readable_text()).alias("score")))
+def _verdicts(documents: DataFrame, labels: DataFrame, network: Network, default: float, *kept: Column) -> DataFrame:
+    scored = stored(documents.select("doc_id", "lang", network.score(readable_text()).alias("score"), *kept))
     labelled = scored.join(labels.select("doc_id", "label").distinct(), "doc_id")
     # Structs compare null fields as equal, so this key joins the null language like any other.
     language = F.struct("lang").alias("language")

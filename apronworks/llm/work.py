@@ -18,7 +18,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows that agree in these two columns are the same document, even where ids are null or reused.
 ROW_KEY = ["id_key", "text_key"]
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def row_key() -> list[Column]:
@@ -35,6 +38,15 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(rows["*"]).alias("row")
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Narrow findings, one row per document at most, ready to be joined to the texts.
+
+    They grow with the corpus, so they are never broadcast. A partition's findings are far smaller
+    than its texts, so they are hashed and the texts stream past without being sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """The two columns that Python workers get. Null is the empty text; invalid UTF-8 becomes U+FFFD."""
     return documents.select(F.col("doc_id").cast("long"), readable_text())
@@ -49,10 +61,11 @@ def stored(rows: DataFrame, path: str | None = None, **options: str) -> DataFram
     """Compute a frame into a new Parquet table, by default in the shared folder, and read that.
 
     The table survives the loss of any executor, so the shuffles that led to it are freed at once.
+    Texts reach Python in small batches, since both sides of the exchange keep their largest buffers.
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "corpus")
-    with session_settings(spark, _FREE_SHUFFLES):
+    with session_settings(spark, _WHILE_STORING):
         rows.write.options(**{"compression": "zstd"} | options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
