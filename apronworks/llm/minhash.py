@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from apronworks.llm.arrays import hashes_of, words_of
 
 LABEL_TYPE = np.dtype(">u2")
+PARITY_WORDS = 16
 
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -46,3 +47,14 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, length: int, seed: int)
         np.multiply(values, multiplier, out=permuted)
         labels[filled, place] = np.minimum.reduceat(permuted, bounds[filled])
     return labels
+
+
+def parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of ``PARITY_WORDS`` longs per set, in which every shingle has flipped one bit.
+
+    Shared shingles cancel, so two sets differ in at least as many shingles as their rows do in bits.
+    """
+    rows = np.zeros((len(bounds) - 1, PARITY_WORDS), np.uint64)
+    owners = np.repeat(np.arange(len(rows)), np.diff(bounds))
+    np.bitwise_xor.at(rows, (owners, (shingles >> 6) % PARITY_WORDS), np.uint64(1) << (shingles & 63))
+    return rows.view(np.int64)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from apronworks.llm.arrays import binary_parts, slabs
 from apronworks.llm.components import connected_components
-from apronworks.llm.minhash import LABEL_TYPE, shingle_sets, signatures
+from apronworks.llm.minhash import LABEL_TYPE, PARITY_WORDS, parities, shingle_sets, signatures
 from apronworks.llm.work import ROW_KEY, Store, beside_texts, readable_text, row_key, stored, whole_row, workspace
 
 
@@ -117,14 +117,16 @@ def _linked_nodes(texts: DataFrame, nodes: DataFrame, forest: Forest, store: Sto
             links = links.union(found)
             components = connected_components(links, store, forest.task_links)
 
-    confirm(candidates.union(_sharing(rare, centres, forest.percent, "node")).distinct())
+    confirm(candidates.union(_sharing(rare, centres, forest.percent, F.expr("x.node != y.node"))).distinct())
 
     # Of two holders of a shingle that are still apart, one is outside the group of its centre.
     holders = store(_with_component(rare, components))
     home = _with_component(centres, components).select("shingle", "component")
     outsiders = store(holders.join(home, ["shingle", "component"], "left_anti"))
     if not outsiders.isEmpty():
-        confirm(_sharing(holders, outsiders, forest.percent, "component").distinct())
+        sides = (store(side.join(sets.select("node", "parity"), "node")) for side in (holders, outsiders))
+        worth_trying = F.expr("x.component != y.component") & _parities_allow(forest.percent)
+        confirm(_sharing(*sides, forest.percent, worth_trying).distinct())
     return components
 
 
@@ -154,9 +156,9 @@ def _sets(texts: DataFrame, forest: Forest) -> DataFrame:
         for slab in slabs(batches):
             shingles, bounds = shingle_sets(slab["text"], forest.shingle_words)
             lists = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
-            yield pa.record_batch({"node": slab["node"], "shingles": lists})
+            yield pa.record_batch({"node": slab["node"], "shingles": lists, "parity": [*parities(shingles, bounds)]})
 
-    return texts.select("node", "text").mapInArrow(shingle, "node long, shingles array<long>")
+    return texts.select("node", "text").mapInArrow(shingle, "node long, shingles array<long>, parity array<long>")
 
 
 def _regions(nodes: DataFrame, forest: Forest, store: Store) -> DataFrame:
@@ -217,14 +219,22 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _sharing(left: DataFrame, right: DataFrame, percent: int, differing: str) -> DataFrame:
-    """Pairs that hold the same rare shingle early enough to be similar."""
+def _sharing(left: DataFrame, right: DataFrame, percent: int, condition: Column) -> DataFrame:
+    """Pairs of ``x`` and ``y`` that meet the condition, and hold a rare shingle early enough to be similar."""
     possible = _is_enough(F.least("x.rest", "y.rest"), F.col("x.size"), F.col("y.size"), percent)
     joined = left.alias("x").join(right.alias("y"), "shingle")
-    return joined.where(f"x.{differing} != y.{differing}").where(possible).select(*_pair("x.node", "y.node"))
+    return joined.where(possible & condition).select(*_pair("x.node", "y.node"))
+
+
+def _parities_allow(percent: int) -> Column:
+    """False only if ``x`` and ``y`` surely differ too much. It stops near misses inside the join."""
+    ours, theirs = F.col("x.parity"), F.col("y.parity")
+    differing = sum(F.bit_count(ours[word].bitwiseXOR(theirs[word])) for word in range(PARITY_WORDS))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    sets = sets.select("node", "shingles")
     both = pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
     sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("of_a", "of_b"), "of_a", "of_b"))
     return both.where(_is_enough(*sizes, percent)).select("a", "b")

@@ -9,7 +9,7 @@ import pytest
 
 from apronworks.llm import queries
 from apronworks.llm.components import connected_components
-from apronworks.llm.minhash import shingle_sets, signatures
+from apronworks.llm.minhash import parities, shingle_sets, signatures
 from apronworks.llm.near_duplicates import Forest, drop_near_duplicates, near_duplicate_groups
 from apronworks.llm.work import stored
 from apronworks.sources.tables import literal_table
@@ -37,6 +37,14 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     assert np.mean(labels[0] == labels[1]) == pytest.approx(len(ours & theirs) / len(ours | theirs), abs=0.02)
 
 
+def test_parities_never_overstate_the_difference_of_two_sets():
+    texts = [edited(prose(0, 400), changes, changes) for changes in range(0, 200, 2)]
+    rows, sets = parities(*shingle_sets(pa.array(texts), 5)), [*map(brute_force.shingles, texts)]
+    bits = np.bitwise_count((rows ^ rows[0]).view(np.uint64)).sum(axis=1)
+    differences = np.array([len(found ^ sets[0]) for found in sets])
+    assert all(bits <= differences) and all(bits[:5] >= 0.8 * differences[:5])
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     words = [f"w{number}" for number in range(400)]
     texts = [" ".join(words[:count]) for count in (24, 21)] + [" ".join(words[30:stop]) for stop in (134, 118)]
