@@ -32,6 +32,8 @@ def slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES) -> Iterator
     for batch in batches:
         for start, stop in spans_of(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch.slice(start, stop - start)
+        # A worker outlives its task, and Arrow would otherwise keep all that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

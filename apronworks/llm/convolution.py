@@ -44,7 +44,7 @@ class Training:
     seed: int = 0
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Array, np.ndarray]:
+def labelled_sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The texts to fit on and their labels, given rows of ``doc_id`` and ``label``.
 
     Labels other than 0 and 1 are ignored. Equal texts count once, with the mean of their labels.
@@ -62,15 +62,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, training: Training)
     drawn = drawn.filter(pa.array(bounds_of(drawn["size"].to_numpy())[1:] <= training.max_bytes))
     chosen = F.broadcast(documents.sparkSession.createDataFrame(drawn))
     sample = documents.select(digest, "text").join(chosen, "digest").dropDuplicates(["digest"])
-    table = sample.select("digest", readable_text(), "label").toArrow().sort_by("digest")
-    return table["text"].combine_chunks(), table["label"].to_numpy()
+    table = sample.select("digest", readable_text(), "label").toArrow()
+    order = pc.sort_indices(table["digest"])
+    return table["text"].take(order), table["label"].take(order).to_numpy()
 
 
-def encode_all(encode: Encoder, texts: pa.Array) -> list[np.ndarray]:
+def encode_all(encode: Encoder, texts: pa.ChunkedArray) -> list[np.ndarray]:
     """The symbols of each text."""
     encoded = []
     for first, stop in spans_of(pc.binary_length(texts).to_numpy(), SLAB_BYTES):
-        symbols, bounds = encode(texts[first:stop])
+        symbols, bounds = encode(texts[first:stop].combine_chunks())
         encoded += np.split(symbols, bounds[1:-1])
     return encoded
 

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apronworks.llm.work import stored
+from apronworks.operators.reshape import union_all
+
 _SIDES = ("chosen", "rejected")
 
 
@@ -47,47 +50,44 @@ class ChatTemplate:
         return F.aggregate(turns, F.struct(F.lit(0).alias("position"), no_spans.alias("spans")), advance)["spans"]
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
-) -> DataFrame:
-    """Pair two tables of turns (``conv_id``, ``turn``, ``role``, ``text``) by ``conv_id``.
+def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024) -> DataFrame:
+    """Format pairs given as turns: ``conv_id``, ``side`` ('chosen' or 'rejected'), ``turn``, ``role``, ``text``.
 
     The longest run of first turns that agree in role and text is rendered once, as the ``prompt`` of
     ``n_prompt_turns``. What follows on each side is ``chosen`` and ``rejected``, with its loss mask in
     ``chosen_mask`` and ``rejected_mask``. ``usable`` says that both have something to train on.
 
     So that no conversation has to fit one task, a row holds a ``part`` of ``part_turns`` turn numbers.
-    An ordinary pair is just part 0. The parts of a longer one, joined in order, give its three texts.
+    An ordinary pair is just part 0, and is shuffled once. The parts of a longer one, joined in order,
+    give its three texts; its sides must number their common turns alike.
 
     Turns are ordered by number (null first), then role and text, and exact copies count once. A null
-    role is 'unknown', a null text is empty, and null is a ``conv_id`` like any other. A missing side
-    is an empty conversation, equal sides are all prompt, and empty tables give no rows.
+    role is 'unknown', a null text is empty, and null is a ``conv_id`` like any other. A turn of neither
+    side is ignored, a missing side is an empty conversation, and equal sides are all prompt.
     """
-
-    def turns_of(turns: DataFrame, side: str) -> DataFrame:
-        said = F.struct(F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-        part = F.greatest(F.expr(f"turn DIV {part_turns}"), F.lit(0))
-        return turns.select("conv_id", part.alias("part"), F.struct("turn", said.alias("said")).alias(side))
-
-    agreements = F.zip_with(*_SIDES, lambda ours, theirs: ours.eqNullSafe(theirs))
-    parts = (
-        turns_of(chosen, "chosen")
-        .unionByName(turns_of(rejected, "rejected"), allowMissingColumns=True)
-        .groupBy("conv_id", "part")
-        .agg(*(F.sort_array(F.collect_set(side))["said"].alias(side) for side in _SIDES))
-        .withColumns({"pair": F.struct("conv_id"), "difference": F.array_position(agreements, False).cast("int")})
+    said = F.struct(F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    # Structs compare null fields as equal, so this key joins the null id like any other.
+    keyed = turns.where(F.col("side").isin(*_SIDES)).select(
+        F.struct("conv_id").alias("pair"),
+        F.greatest(F.expr(f"turn DIV {part_turns}"), F.lit(0)).alias("part"),
+        *(F.when(F.col("side") == side, F.struct("turn", said.alias("said"))).alias(side) for side in _SIDES),
     )
-    forks = parts.groupBy("pair").agg(F.min(F.when(F.col("difference") > 0, F.col("part"))).alias("fork"))
+
+    # Only a later part needs to know whether its pair has already forked.
+    later = keyed.where("part > 0")
+    long_pairs = keyed.join(stored(later.select("pair").distinct()), "pair", "left_semi")
+    forks = _parts(long_pairs).where("difference > 0").groupBy("pair").agg(F.min("part").alias("fork"))
+    parts = union_all([_parts(keyed.where("part = 0")), stored(_parts(later)).join(stored(forks), "pair", "left")])
     common = (
         F.when(F.col("part") > F.col("fork"), 0)
-        .when(F.col("part") == F.col("fork"), F.col("difference") - 1)
+        .when(F.col("difference") > 0, F.col("difference") - 1)
         .otherwise(F.size("chosen"))
     )
-    split = parts.join(forks.hint("rebalance"), "pair").withColumn("n_prompt_turns", common)
+    split = parts.withColumn("n_prompt_turns", common)
 
     rest = {side: F.slice(side, F.col("n_prompt_turns") + 1, F.size(side)) for side in _SIDES}
     formatted = split.select(
-        "conv_id",
+        "pair.conv_id",
         "part",
         "n_prompt_turns",
         template.render(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt"),
@@ -95,3 +95,11 @@ def format_preferences(
         *(template.mask(rest[side]).alias(f"{side}_mask") for side in _SIDES),
     )
     return formatted.withColumn("usable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
+
+
+def _parts(keyed: DataFrame) -> DataFrame:
+    """Each part's turns on both sides, and the place from 1 of their first ``difference``, or 0."""
+    in_order = [F.sort_array(F.collect_set(side))["said"].alias(side) for side in _SIDES]
+    sides = keyed.groupBy("pair", "part").agg(*in_order)
+    agreements = F.zip_with(*_SIDES, lambda ours, theirs: ours.eqNullSafe(theirs))
+    return sides.withColumn("difference", F.array_position(agreements, False).cast("int"))

@@ -7,7 +7,8 @@ q-grams, so equal windows share a bucket, and so do long runs of neighbouring on
 2. The other runs are cut out as *excerpts*, and equal excerpts are merged before the shuffle.
 3. Each task sorts the suffixes of a few buckets' excerpts by bucket-pointer refinement, which brings
    equal windows side by side.
-4. A bucket too large for a task goes through the same steps again with longer q-grams.
+4. A bucket too large for a task is sorted in parts. Each part passes on one of each of its windows,
+   and those go through the same steps again with longer q-grams.
 
 Hashes only route the work. Windows are compared by their bytes, so the result is exact.
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronworks.llm.arrays import flat_bytes, ragged_range
-from apronworks.llm.suffixes import has_twin
+from apronworks.llm.suffixes import distinct_windows
 from apronworks.llm.work import ROW_KEY, Store, beside_texts, row_key, stored, whole_row, workspace
 
 # A piece of text is named by its document and its offset there. It stands for ``copies`` equal ones.
@@ -132,17 +133,20 @@ def _repeated_windows(
     # Sorting is dear for so few bytes, so adaptive execution must not merge these tasks.
     groups = 1 + 2 * (total or 0) // bucket_bytes
     tasks = min(4 * groups, 2 * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    unique = (
-        excerpts.join(buckets.where(~is_large), "bucket", "left_semi")
-        .withColumn("group", F.pmod(F.xxhash64("bucket"), groups))
+    part = F.when(is_large, F.pmod(F.xxhash64("bytes"), F.ceil(2 * F.col("size") / bucket_bytes)))
+    refined_schema = f"{_PIECE_SCHEMA}, stop int, copies long, bytes binary"
+    refined = store(
+        excerpts.join(buckets, "bucket")
+        .withColumns({"in_parts": is_large, "group": F.pmod(F.xxhash64("bucket", part), groups)})
         .repartition(tasks, "group")
         .groupBy("group")
-        .applyInArrow(lambda table: _unique_windows(table, width), "id_key long, text_key long, edges array<int>")
+        .applyInArrow(lambda table: _refine(table, width), refined_schema)
     )
-    edges = shared.where(is_single).select(*ROW_KEY, F.array("start", "stop").alias("edges")).union(unique)
+    edges = shared.where(is_single).select(*ROW_KEY, F.array("start", "stop").alias("edges"))
+    edges = edges.union(refined.where(is_single).select(*ROW_KEY, F.array("offset", "stop")))
     if any_large:
-        rest = store(excerpts.join(buckets.where(is_large), "bucket", "left_semi").drop("bucket"))
-        edges = edges.union(rest.where(is_single).select(*ROW_KEY, own_edges))
+        # A window that was unique in its part is flipped back if another part has it too.
+        rest = refined.where(F.col("bytes").isNotNull()).select(pieces.columns)
         edges = edges.union(_repeated_windows(rest, width, grams[1:], bucket_bytes, store))
     return edges
 
@@ -247,19 +251,34 @@ def _cut_excerpts(width: int, gram: int, batches: Iterator[pa.RecordBatch]) -> I
             )
 
 
-def _unique_windows(excerpts: pa.Table, width: int) -> pa.Table:
-    """The edges of the windows that occur only once, among all excerpts of some buckets."""
+def _refine(excerpts: pa.Table, width: int) -> pa.Table:
+    """The runs of windows that occur only once among some excerpts, with ``copies`` of 1.
+
+    A bucket that is sorted ``in_parts`` also gets a run with 2 for its repeated windows, and all its
+    runs come with their ``bytes``.
+    """
     data, bounds = flat_bytes(excerpts["bytes"].combine_chunks())
     rows, places = ragged_range(np.diff(bounds) - width + 1)
-    is_window, is_unique = np.zeros((2, len(data)), bool)
-    is_window[bounds[rows] + places] = True
-    is_unique[bounds[rows] + places] = excerpts["copies"].to_numpy()[rows] == 1
-    is_unique &= ~has_twin(data, is_window, width)
-
-    found = is_unique[bounds[rows] + places]
-    joins = found[1:] & found[:-1] & (rows[1:] == rows[:-1])
-    firsts, lasts = found & ~np.append(False, joins), found & ~np.append(joins, False)
-    edges = np.column_stack([places[firsts], places[lasts] + 1])
-    edges += excerpts["offset"].to_numpy()[rows[firsts], None]
-    lists = pa.ListArray.from_arrays(np.arange(0, edges.size + 1, 2), edges.ravel().astype(np.int32))
-    return excerpts.select(ROW_KEY).take(rows[firsts]).append_column("edges", [lists])
+    starts = bounds[rows] + places
+    firsts, counts = distinct_windows(data, starts, width)
+    copies = np.zeros(len(starts), np.int64)
+    copies[np.searchsorted(starts, firsts)] = counts
+    copies = np.minimum(copies * excerpts["copies"].to_numpy()[rows], 2)
+
+    cuts = np.flatnonzero(np.diff(3 * rows + copies, prepend=-1, append=-1))
+    heads, lengths = cuts[:-1], np.diff(cuts)
+    in_parts = excerpts["in_parts"].to_numpy()[rows[heads]]
+    wanted = (copies[heads] == 1) | (copies[heads] == 2) & in_parts
+    heads, lengths, in_parts = heads[wanted], lengths[wanted], in_parts[wanted]
+
+    offsets = excerpts["offset"].to_numpy()[rows[heads]] + places[heads]
+    spans = zip(starts[heads], starts[heads] + lengths + width - 1, in_parts)
+    return pa.table(
+        {name: excerpts[name].take(rows[heads]) for name in ROW_KEY}
+        | {
+            "offset": offsets.astype(np.int32),
+            "stop": (offsets + lengths).astype(np.int32),
+            "copies": copies[heads],
+            "bytes": pa.array([data[a:b].tobytes() if passed_on else None for a, b, passed_on in spans], pa.binary()),
+        }
+    )

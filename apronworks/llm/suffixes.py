@@ -50,14 +50,15 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def has_twin(data: np.ndarray, is_start: np.ndarray, width: int) -> np.ndarray:
-    """Mark each marked position whose next ``width`` bytes also start at another marked position."""
+def distinct_windows(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Among the windows of ``width`` bytes at some starts: the first start of each, and how often it occurs."""
+    is_start = np.zeros(len(data), bool)
+    is_start[starts] = True
     order = sort_suffixes(data, width)
-    starts = order[is_start[order]]
-    twinned = np.zeros(len(data), bool)
-    for first in range(0, len(starts) - 1, _SWEEP_SUFFIXES):
-        neighbours = starts[first : first + _SWEEP_SUFFIXES + 1]
-        windows = sliding_window_view(data, width)[neighbours]
-        equal = np.flatnonzero((windows[1:] == windows[:-1]).all(axis=1))
-        twinned[neighbours[equal]] = twinned[neighbours[equal + 1]] = True
-    return twinned
+    order = order[is_start[order]]
+    is_new = np.ones(len(order), bool)
+    for first in range(1, len(order), _SWEEP_SUFFIXES):
+        windows = sliding_window_view(data, width)[order[first - 1 : first + _SWEEP_SUFFIXES]]
+        is_new[first : first + _SWEEP_SUFFIXES] = (windows[1:] != windows[:-1]).any(axis=1)
+    heads = np.flatnonzero(is_new)
+    return np.minimum.reduceat(order, heads), np.diff(heads, append=len(order))

@@ -39,12 +39,13 @@ def network():
 
 def test_gradients_equal_finite_differences(network):
     texts, targets = pa.array([prose(1, 9), "", prose(2, 4), "abababababababababababab"]), np.array([1, 0, 0, 1])
+    encoded = encode_all(network.encode, pa.chunked_array([texts]))
 
     def loss() -> float:
         scores = network.predict(texts)
         return -np.mean(np.log(np.where(targets, scores, 1 - scores)))
 
-    for name, (rows, gradient) in network.gradients(encode_all(network.encode, texts), targets).items():
+    for name, (rows, gradient) in network.gradients(encoded, targets).items():
         weights, expected = network.weights[name], np.zeros_like(network.weights[name])
         for place in np.ndindex(weights.shape):
             before = loss()

@@ -13,13 +13,15 @@ from tests.support import physical_plan
 TEMPLATE = ChatTemplate("[", "]", ";")
 
 
-def turns(spark, rows):
-    table = literal_table(spark, rows, "conv_id long, turn long, role string, text string")
+def turns(spark, chosen, rejected, others=()):
+    sides = {"chosen": chosen, "rejected": rejected, None: others}
+    rows = [(*row, side) for side, listed in sides.items() for row in listed]
+    table = literal_table(spark, rows, "conv_id long, turn long, role string, text string, side string")
     return table.selectExpr("*", "1 AS part", "1 AS chosen", "1 AS pair")
 
 
-def conversations(spark, listed):
-    return turns(spark, [(number, turn, *said) for number, all_said in enumerate(listed) for turn, said in enumerate(all_said)])
+def numbered(conversations):
+    return [(number, turn, *said) for number, listed in enumerate(conversations) for turn, said in enumerate(listed)]
 
 
 def rendered(said) -> str:
@@ -28,7 +30,7 @@ def rendered(said) -> str:
 
 def test_a_pair_in_the_default_template_needs_no_python(spark):
     sides = [[[("user", "2+2?"), ("assistant", answer)]] for answer in ("4 🙂", "5")]
-    formatted = format_preferences(*(conversations(spark, side) for side in sides))
+    formatted = format_preferences(turns(spark, *map(numbered, sides)))
     (row,) = formatted.collect()
     assert (row.n_prompt_turns, row.prompt, row.usable) == (1, "<|im_start|>user\n2+2?<|im_end|>\n", True)
     assert (row.chosen, row.chosen_mask) == ("<|im_start|>assistant\n4 🙂<|im_end|>\n", [(22, 36)])
@@ -45,8 +47,8 @@ def test_random_pairs_equal_brute_force_whole_or_in_parts(spark, part_turns):
 
     starts = [[("system", "hello"), *some_turns()] for _ in range(60)]
     sides = {side: [start + some_turns() for start in starts] for side in ("chosen", "rejected")}
-    tables, parts = [conversations(spark, side).repartition(3) for side in sides.values()], defaultdict(list)
-    for row in format_preferences(*tables, TEMPLATE, part_turns).orderBy("part").collect():
+    table, parts = turns(spark, *map(numbered, sides.values())).repartition(3), defaultdict(list)
+    for row in format_preferences(table, TEMPLATE, part_turns).orderBy("part").collect():
         parts[row.conv_id].append(row)
 
     for number, (chosen, rejected) in enumerate(zip(*sides.values())):
@@ -64,7 +66,7 @@ def test_nulls_copies_ties_and_missing_sides(spark):
     shared = [(None, None, None, None), (None, 0, "user", "b"), (None, 0, "user", "a"), (2, 0, "user", "same")]
     chosen = [*shared, *shared, (None, 1, "assistant", None), (1, 0, "assistant", "alone")]
     rejected = [*shared, (None, 7, "assistant", "no")]
-    formatted = format_preferences(turns(spark, chosen), turns(spark, rejected), TEMPLATE)
+    formatted = format_preferences(turns(spark, chosen, rejected, [(3, 0, "user", "stray")]), TEMPLATE)
     assert formatted.orderBy("conv_id").select("prompt", "chosen", "rejected", "usable").collect() == [
         ("[unknown];[user]a;[user]b;", "[assistant];", "[assistant]no;", True),
         ("", "[assistant]alone;", "", False),
@@ -73,4 +75,4 @@ def test_nulls_copies_ties_and_missing_sides(spark):
 
 
 def test_no_turns_give_no_rows(spark):
-    assert format_preferences(turns(spark, []), turns(spark, [])).isEmpty()
+    assert format_preferences(turns(spark, [], [])).isEmpty()
