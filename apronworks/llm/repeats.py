@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from apronworks.llm.arrays import flat_bytes, ragged_range
 from apronworks.llm.suffixes import distinct_windows
-from apronworks.llm.work import ROW_KEY, Store, beside_texts, row_key, stored, whole_row, workspace
+from apronworks.llm.work import ROW_KEY, WORD, Store, beside_texts, row_key, stored, whole_row, workspace
 
 # A piece of text is named by its document and its offset there. It stands for ``copies`` equal ones.
 _PIECE = [*ROW_KEY, "offset"]
@@ -81,15 +81,32 @@ def remaining_bytes(data: Column, spans: Column, whole_characters: bool = False)
     return F.concat_ws("", parts).cast("binary")
 
 
-def remove_repeats(documents: DataFrame, width: int = 400) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, width: int = 400, min_words: int | None = None, grams: Sequence[int] = (128, 320)
+) -> DataFrame:
     """The documents with all that :func:`find_repeats` covers cut out of ``text``, which stays valid UTF-8.
 
+    With ``min_words``, a repeat of that many words goes too, however few bytes it has. The window is
+    then the ``2 * min_words - 1`` bytes that they always fill, and ``grams`` should be shorter than that.
+    A span is cut if its own text has ``min_words`` words or ``width`` bytes; repeats that touch are one span.
+
     A document of which nothing remains is dropped. One without repeats stays as it is, even if null.
     """
+
+    def is_long(span: Column) -> Column:
+        passage = F.make_valid_utf8(F.substring("bytes", span.start + 1, span.stop - span.start).cast("string"))
+        return (span.stop - span.start >= width) | (F.regexp_count(passage, F.lit(WORD)) >= min_words)
+
+    if min_words is None:
+        found = find_repeats(documents, width, grams)
+    else:
+        found = find_repeats(documents, min(width, 2 * min_words - 1), grams)
+        found = found.withColumn("spans", F.filter("spans", is_long))
+
     untouched = F.size("spans") == 0
     rest = remaining_bytes(F.col("bytes"), F.col("spans"), whole_characters=True).cast("string")
     row = F.when(untouched, F.col("row")).otherwise(F.col("row").withField("text", rest))
-    cut = find_repeats(documents, width).select(row.alias("row"), untouched.alias("untouched"))
+    cut = found.select(row.alias("row"), untouched.alias("untouched"))
     return cut.where("untouched OR row.text != ''").select("row.*")
 
 

@@ -36,8 +36,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 400 bytes that occur twice, and drop the documents that were nothing else."""
-    return _measured(repeats.remove_repeats(docs))
+    """Cut out all passages of over 50 words or of 400 bytes that occur twice.
+
+    Documents that were nothing else are dropped.
+    """
+    return _measured(repeats.remove_repeats(docs, width=400, min_words=51, grams=(40, 80)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

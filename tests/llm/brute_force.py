@@ -59,6 +59,14 @@ def repeated_spans(texts: list[str | None], width: int) -> list[list[tuple[int,
     return found
 
 
+def long_repeated_spans(texts: list[str | None], width: int, min_words: int) -> list[list[tuple[int, int]]]:
+    """The spans of the shortest window that ``min_words`` words fill, if they hold as many or ``width`` bytes."""
+    return [
+        [(a, b) for a, b in spans if b - a >= width or len(text.encode()[a:b].split()) >= min_words]
+        for text, spans in zip(texts, repeated_spans(texts, min(width, len(" ".join("a" * min_words)))))
+    ]
+
+
 def without_spans(text: str | None, spans: list[tuple[int, int]]) -> list[bytes]:
     """The runs of bytes between the spans."""
     data = (text or "").encode()

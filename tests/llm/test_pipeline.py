@@ -1,6 +1,7 @@
 """Each stage of the pipeline, judged on what the one before it wrote."""
 
 from collections import Counter
+from string import ascii_letters
 
 import pytest
 
@@ -39,13 +40,33 @@ def test_repeats_are_cut_from_the_texts(after):
     rows = after["near_duplicates"]
     rests = {
         row.doc_id: "".join(run.decode(errors="ignore") for run in brute_force.without_spans(row.text, spans))
-        for row, spans in zip(rows, brute_force.repeated_spans([row.text for row in rows], 400))
+        for row, spans in zip(rows, brute_force.long_repeated_spans([row.text for row in rows], 400, 51))
     }
     expected = {doc_id: text for doc_id, text in rests.items() if text}
     assert {row.doc_id: row.text for row in after["repeated_passages"]} == expected
     assert all(row.n_chars == len(row.text) for row in after["repeated_passages"] + after["mixing"])
 
 
+def test_repeats_of_over_50_words_or_of_400_bytes_go_and_shorter_ones_stay(spark):
+    # The passages are made up for the test. The first is as short as 51 words can be: 101 bytes.
+    digits = "".join(map(str, range(1000, 1200)))
+    long = [" ".join(ascii_letters[:51]), "\t\n".join(f"é{n}" for n in range(51)), digits[:400]]
+    short = [" ".join(f"w{n}" for n in range(50)), "\u00a0".join(f"v{n}" for n in range(60)), digits[400:799]]
+    frames = [(f"{2 * n}< ", passage, f" >{2 * n}") for n, passage in enumerate(long + short)]
+    frames += [(f"{2 * n + 1}[", passage, f"]{2 * n + 1}") for n, passage in enumerate(long + short)]
+    cut = corpus_pipeline.remove_repeats(spark, documents(spark, enumerate(map("".join, frames))), "")
+    expected = [before + ("" if passage in long else passage) + behind for before, passage, behind in frames]
+    assert cut.orderBy("doc_id").select("text", "n_chars").collect() == [(text, len(text)) for text in expected]
+
+
+def test_no_passage_of_51_words_is_left_in_two_documents(after):
+    holders = Counter()
+    for row in after["repeated_passages"]:
+        words = brute_force.words(row.text)
+        holders.update({" ".join(words[at : at + 51]) for at in range(len(words) - 50)})
+    assert max(holders.values()) == 1
+
+
 def test_sources_reach_their_targets(after):
     sizes, mixed = Counter(), Counter()
     for words, stage in ((sizes, "repeated_passages"), (mixed, "mixing")):

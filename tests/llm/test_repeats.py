@@ -82,6 +82,13 @@ def test_cut_texts_stay_valid_and_emptied_ones_go(spark):
     assert sorted(cut.select("doc_id", "text").collect()) == [(1, "one  end"), (2, "two  fin"), *rows[3:]]
 
 
+def test_words_are_counted_in_a_span_that_splits_characters(spark):
+    passage = " ".join(f"w{number}" for number in range(51))
+    corpus = documents(spark, [(1, f"one ä{passage}é end"), (2, f"two Ť{passage}è fin"), (3, passage), (4, None)])
+    cut = remove_repeats(corpus, min_words=51, grams=(40, 80))
+    assert sorted(cut.select("doc_id", "text").collect()) == [(1, "one  end"), (2, "two  fin"), (4, None)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
