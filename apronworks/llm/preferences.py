@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apronworks.llm.work import stored
+from apronworks.llm.work import beside_texts, stored
 from apronworks.operators.reshape import union_all
 
 _SIDES = ("chosen", "rejected")
@@ -59,7 +59,8 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
 
     So that no conversation has to fit one task, a row holds a ``part`` of ``part_turns`` turn numbers.
     An ordinary pair is just part 0, and is shuffled once. The parts of a longer one, joined in order,
-    give its three texts; its sides must number their common turns alike.
+    give its three texts; its sides must number their common turns alike. ``usable`` is judged on the
+    whole pair, and is the same in all its parts.
 
     Turns are ordered by number (null first), then role and text, and exact copies count once. A null
     role is 'unknown', a null text is empty, and null is a ``conv_id`` like any other. A turn of neither
@@ -73,11 +74,13 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
         *(F.when(F.col("side") == side, F.struct("turn", said.alias("said"))).alias(side) for side in _SIDES),
     )
 
-    # Only a later part needs to know whether its pair has already forked.
+    # Only the parts of a long pair depend on each other: for where it forks, and whether it is usable.
     later = keyed.where("part > 0")
     long_pairs = keyed.join(stored(later.select("pair").distinct()), "pair", "left_semi")
-    forks = _parts(long_pairs).where("difference > 0").groupBy("pair").agg(F.min("part").alias("fork"))
-    parts = union_all([_parts(keyed.where("part = 0")), stored(_parts(later)).join(stored(forks), "pair", "left")])
+    verdicts = beside_texts(stored(_verdicts(_parts(long_pairs, "pair", "part"), template.trained_role)))
+    # Grouped by the pair alone, first parts meet the verdicts without a second shuffle.
+    first = _parts(keyed.where("part = 0"), "pair").withColumn("part", F.lit(0).cast("long"))
+    parts = union_all([rows.join(verdicts, "pair", "left") for rows in (first, stored(_parts(later, "pair", "part")))])
     common = (
         F.when(F.col("part") > F.col("fork"), 0)
         .when(F.col("difference") > 0, F.col("difference") - 1)
@@ -93,13 +96,30 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
         template.render(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt"),
         *(template.render(rest[side]).alias(side) for side in _SIDES),
         *(template.mask(rest[side]).alias(f"{side}_mask") for side in _SIDES),
+        "usable",
     )
-    return formatted.withColumn("usable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
+    usable_alone = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
+    return formatted.withColumn("usable", F.coalesce("usable", usable_alone))
 
 
-def _parts(keyed: DataFrame) -> DataFrame:
+def _verdicts(parts: DataFrame, trained_role: str) -> DataFrame:
+    """Each pair's ``fork``, the part of its first difference, and whether both sides are ``usable`` from there."""
+
+    def position(place: Column) -> Column:
+        return F.when(place > 0, F.struct("part", place.alias("place")))
+
+    def last_trained(side: str) -> Column:
+        places = F.transform(side, lambda turn, index: F.when(turn["role"] == trained_role, index + 1))
+        return F.max(position(F.array_max(places)))
+
+    fork = F.min(position(F.col("difference")))
+    usable = F.coalesce((last_trained("chosen") >= fork) & (last_trained("rejected") >= fork), F.lit(False))
+    return parts.groupBy("pair").agg(fork["part"].alias("fork"), usable.alias("usable"))
+
+
+def _parts(keyed: DataFrame, *keys: str) -> DataFrame:
     """Each part's turns on both sides, and the place from 1 of their first ``difference``, or 0."""
     in_order = [F.sort_array(F.collect_set(side))["said"].alias(side) for side in _SIDES]
-    sides = keyed.groupBy("pair", "part").agg(*in_order)
+    sides = keyed.groupBy(*keys).agg(*in_order)
     agreements = F.zip_with(*_SIDES, lambda ours, theirs: ours.eqNullSafe(theirs))
     return sides.withColumn("difference", F.array_position(agreements, False).cast("int"))

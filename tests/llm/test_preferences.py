@@ -60,6 +60,16 @@ def test_random_pairs_equal_brute_force_whole_or_in_parts(spark, part_turns):
             assert "".join(row[side] for row in rows) == rendered(rest)
             trained = [row[side][start:stop] for row in rows for start, stop in row[f"{side}_mask"]]
             assert trained == [f"{text};" for role, text in rest if role == "assistant"]
+        usable = all(any(role == "assistant" for role, _ in said[common:]) for said in (chosen, rejected))
+        assert {row.usable for row in rows} == {usable}
+
+
+def test_every_part_of_a_long_pair_carries_the_verdict_of_the_pair(spark):
+    prompt = [("user", "go on"), ("assistant", "more")] * 750
+    chosen = [(None, turn, *said) for turn, said in enumerate(prompt + [("assistant", "good")] * 600)]
+    rejected = [(None, turn, *said) for turn, said in enumerate([*prompt, ("assistant", "bad")])]
+    formatted = format_preferences(turns(spark, chosen, rejected), TEMPLATE).orderBy("part")
+    assert formatted.select("n_prompt_turns", "usable").collect() == [(1024, True), (476, True), (0, True)]
 
 
 def test_nulls_copies_ties_and_missing_sides(spark):
