@@ -14,8 +14,9 @@ from apronworks.fleet.health import HEALTH_SCHEMA, fleet_health_daily
 from apronworks.fleet.staging import stage_telemetry
 from apronworks.fleet.vocabulary import SEVERITY
 from apronworks.functions import iso_time
+from apronworks.operators.screening import without_copies
 from apronworks.operators.selection import top_per_group
-from apronworks.session import run_together
+from apronworks.session import run_together, sized_for
 from apronworks.sources.keyed_table import KeyedTable
 from apronworks.sources.schemas import RAW_SCHEMAS
 from apronworks.sources.scratch import materialize, output_folder
@@ -44,11 +45,14 @@ class TelemetryStore:
 
     def load(self, raw: DataFrame) -> None:
         """Start the readings from raw telemetry without its copies, unless they exist already."""
+        if self.readings.versions():
+            return
         origin = {
             "source_line_id": F.lit(None).cast("long"),
             "delivered_at": F.lit(None).cast("timestamp_ntz"),
         }
-        self.readings.replace(_dated(raw.distinct().withColumns(origin)), 0)
+        with sized_for(self.spark, raw.count()):
+            self.readings.replace(_dated(without_copies(raw, ["reading_id"]).withColumns(origin)), 0)
 
     def apply(self, delivered: DataFrame) -> None:
         """Merge inbox lines. Per reading the latest delivery wins, then the greatest line id.
@@ -106,7 +110,7 @@ def _daily_health(readings: DataFrame, refreshed: bool) -> DataFrame:
 
 def _loaded_store(spark: SparkSession, source: str, output: str | None) -> TelemetryStore:
     store = TelemetryStore(spark, output_folder(spark, output, "telemetry-store"))
-    store.load(use_all_cores(read_table(spark, source, "raw_telemetry"), "reading_id"))
+    store.load(read_table(spark, source, "raw_telemetry"))
     return store
 
 

@@ -16,9 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apronworks.operators.screening import key_hashes, screen
 from apronworks.operators.selection import top_per_group
 from apronworks.sources.scratch import locate
-from apronworks.sources.tables import literal_table
+from apronworks.sources.tables import DENSE_CODEC, literal_table
 
 _VERSION = "_version"
 _DELETED = "_deleted"
@@ -72,7 +73,10 @@ class KeyedTable:
         parts = _needed([p for p in self._parts() if as_of is None or p.version <= as_of])
         rows = self._scan([part for part in parts if part.kind == _SNAPSHOT])
         if changes := [part for part in parts if part.kind != _SNAPSHOT]:
-            untouched = rows.join(self._scan(changes), self.keys, "left_anti").select(rows.columns)
+            # Only the rows that may have changed are joined, so the snapshot is not shuffled.
+            changed = self._scan(changes)
+            clear, doubtful = screen(rows, self.keys, key_hashes(changed, self.keys))
+            untouched = clear.unionByName(doubtful.join(changed, self.keys, "left_anti"))
             rows = untouched.unionByName(self._newest(changes).where(~F.col(_DELETED)))
         return rows.drop(_VERSION, _DELETED)
 
@@ -126,7 +130,7 @@ class KeyedTable:
         folder = f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}"
         if self.sort_by:
             rows = rows.orderBy(*self.sort_by, *self.keys)
-        writer = rows.withColumn(_VERSION, F.lit(version).cast("long")).write
+        writer = rows.withColumn(_VERSION, F.lit(version).cast("long")).write.option("compression", DENSE_CODEC)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:

@@ -4,8 +4,11 @@ import csv
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import tempfile
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -142,6 +145,40 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class Task(NamedTuple):
+    """What one task moved."""
+
+    shuffled_bytes: int
+    shuffled_rows: int
+    fetched_bytes: int
+    written_bytes: int
+
+
+@contextmanager
+def logged_tasks(spark: SparkSession) -> Iterator[list[Task]]:
+    """A list that holds, after the ``with`` block, the tasks that Spark's event log shows for it."""
+    context, jvm, tasks = spark._jsc.sc(), spark._jvm, []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("tasks", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield tasks
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "tasks").read_bytes().splitlines())
+        for metrics in filter(None, (event.get("Task Metrics") for event in events)):
+            sent, got = metrics["Shuffle Write Metrics"], metrics["Shuffle Read Metrics"]
+            shuffled = sent["Shuffle Bytes Written"], sent["Shuffle Records Written"]
+            fetched = got["Local Bytes Read"] + got["Remote Bytes Read"]
+            tasks.append(Task(*shuffled, fetched, metrics["Output Metrics"]["Bytes Written"]))
+
+
 def pairwise_auc(scored: Sequence[tuple[int, float]]) -> float:
     """The area under the ROC curve of (label, score) pairs, by comparing all of them."""
     positives, negatives = ([s for label, s in scored if label == wanted] for wanted in (1, 0))
