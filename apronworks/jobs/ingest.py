@@ -13,11 +13,11 @@ from apronworks.operators.reshape import named, union_all
 from apronworks.plans.models import MODELS, declared
 from apronworks.quality import profiles
 from apronworks.quality.checks import Relationship, quality_report
-from apronworks.session import run_together
-from apronworks.sources.files import export_csv, export_jsonl, read_csv, read_jsonl
+from apronworks.session import run_together, sized_for
+from apronworks.sources.files import count_jsonl, export_csv, export_jsonl, read_csv, read_jsonl
 from apronworks.sources.schemas import FLAT_TELEMETRY, FLEET_TABLES, RAW_SCHEMAS, SHOP_TABLES
 from apronworks.sources.scratch import materialize, output_folder, temporary_folder
-from apronworks.sources.tables import literal_table, read_table, use_all_cores, write_table
+from apronworks.sources.tables import DENSE_CODEC, literal_table, read_table, use_all_cores, write_table
 
 
 def read_delivery(
@@ -36,7 +36,7 @@ def _load(
         rows = read_delivery(spark, source, name, line_breaks=False if name in single_line else None)
         if name == "raw_telemetry":
             # In time order, a report on one period can skip the files of all others.
-            rows = rows.orderBy("timestamp", "reading_id")
+            return write_table(rows.orderBy("timestamp", "reading_id"), target, name, DENSE_CODEC)
         return write_table(rows, target, name)
 
     tables = run_together(spark, [partial(load_one, name) for name in names])
@@ -58,7 +58,10 @@ def load_fleet_files(
     spark: SparkSession, source: str, output: str | None = None, single_line: Collection[str] = ()
 ) -> DataFrame:
     """Load both registries and the telemetry into raw tables, with each column's control totals."""
-    return _load(spark, source, output_folder(spark, output, "fleet-tables"), FLEET_TABLES, single_line)
+    output = output_folder(spark, output, "fleet-tables")
+    # The sort and the distinct counts both hold whole readings, and would spill them from larger tasks.
+    with sized_for(spark, count_jsonl(spark, source, "raw_telemetry")):
+        return materialize(_load(spark, source, output, FLEET_TABLES, single_line))
 
 
 def validate_fleet_files(spark: SparkSession, source: str) -> DataFrame:
@@ -162,6 +165,6 @@ def read_telemetry_lines(
 
 
 def export_telemetry(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write raw telemetry as JSON Lines without loss, and return it as read back."""
+    """Write raw telemetry as gzipped JSON Lines without loss, and return it as read back."""
     raw = use_all_cores(read_table(spark, source, "raw_telemetry"), "reading_id")
-    return export_jsonl(raw, output_folder(spark, output, "telemetry-export"), "raw_telemetry")
+    return export_jsonl(raw, output_folder(spark, output, "telemetry-export"), "raw_telemetry", gzipped=True)

@@ -6,9 +6,9 @@ import random
 
 import pytest
 
-from apronworks.jobs import incremental
+from apronworks.jobs import incremental, ingest
 from apronworks.session import session_settings
-from tests.support import CLEAN_TABLES, logged_tasks, reading, write_source
+from tests.support import CLEAN_TABLES, logged_tasks, reading, write_delivery, write_source
 
 READINGS, COMPONENTS, TRACE_BYTES = 2_000, 100, 2_000
 PAYLOAD = READINGS * TRACE_BYTES
@@ -51,3 +51,13 @@ def test_an_upsert_shuffles_the_readings_only_to_sort_them(spark, wide_source, t
     with logged_tasks(spark) as tasks:
         assert len(incremental.upsert_telemetry(spark, wide_source, str(tmp_path)).collect()) == READINGS + 1
     assert sum(task.shuffled_bytes for task in tasks) < 1.5 * PAYLOAD
+
+
+def test_loading_sorts_and_counts_in_tasks_of_bounded_size(spark, messy_tables, tmp_path):
+    registries = {name: messy_tables[name] for name in ("raw_aircraft", "raw_components")}
+    source = write_delivery(tmp_path, raw_telemetry=[traced(number) for number in range(READINGS)], **registries)
+    with logged_tasks(spark) as tasks:
+        totals = ingest.load_fleet_files(spark, source, source).collect()
+    assert [row.distinct_count for row in totals if row.column_name == "properties"] == [READINGS]
+    assert max(task.fetched_bytes for task in tasks) < PAYLOAD / 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
