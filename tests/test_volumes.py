@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from apronworks.jobs import incremental, ingest
+from apronworks.jobs import incremental, ingest, learning
 from apronworks.session import session_settings
 from tests.support import CLEAN_TABLES, logged_tasks, reading, write_delivery, write_source
 
@@ -61,3 +61,9 @@ def test_loading_sorts_and_counts_in_tasks_of_bounded_size(spark, messy_tables,
     assert [row.distinct_count for row in totals if row.column_name == "properties"] == [READINGS]
     assert max(task.fetched_bytes for task in tasks) < PAYLOAD / 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_rescoring_shuffles_the_readings_only_to_store_them(spark, wide_source, tmp_path):
+    with logged_tasks(spark) as tasks:
+        assert learning.train_and_rescore(spark, wide_source, str(tmp_path)).count() == COMPONENTS
+    assert sum(task.shuffled_bytes for task in tasks) < 1.5 * PAYLOAD
