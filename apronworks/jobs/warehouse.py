@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronworks.operators.reshape import union_all
+from apronworks.operators.screening import screen
 from apronworks.plans.build import build, build_gated
 from apronworks.plans.models import FLEET_MODELS, SHOP_MODELS, Model
 from apronworks.quality import quarantine
 from apronworks.session import run_together
 from apronworks.sources.schemas import FLEET_TABLES, SHOP_TABLES
 from apronworks.sources.scratch import output_folder, temporary_folder
-from apronworks.sources.tables import literal_table, read_table, write_table
+from apronworks.sources.tables import DENSE_CODEC, literal_table, read_table, use_all_cores, write_table
 
 
 def _build(spark: SparkSession, models: Sequence[Model], source: str, target: str) -> DataFrame:
@@ -57,22 +58,25 @@ def build_with_quarantine(spark: SparkSession, source: str, output: str | None =
     The source is only read and every output is replaced whole, so after a stop just run it again.
     """
     output, names = output_folder(spark, output, "quarantine-build"), [*FLEET_TABLES, *SHOP_TABLES]
+    raw, store = {name: read_table(spark, source, name) for name in names}, partial(write_table, codec=DENSE_CODEC)
     with temporary_folder(spark, "quarantine") as scratch:
-
-        def distinct(name: str) -> DataFrame:
-            return quarantine.distinct_rows(read_table(spark, source, name))
+        # Readings are wide and nearly all sound, so only the doubtful ones are shuffled and stored twice.
+        suspects = quarantine.suspect_readings(use_all_cores(raw["raw_telemetry"], "reading_id"))
+        sound, doubtful = screen(raw["raw_telemetry"], ["reading_id"], store(suspects, scratch, "suspects"))
 
         def divide(name: str, judged: DataFrame) -> tuple[DataFrame, tuple]:
-            judged = judged if judged is orders else write_table(judged, scratch, name)
-            kept = write_table(quarantine.kept(judged), f"{output}/kept", name)
-            rest = write_table(quarantine.set_aside(judged), f"{output}/quarantine", name)
+            judged = judged if judged is orders else store(judged, scratch, name)
+            cleared = quarantine.kept(judged)
+            kept = store(sound.unionByName(cleared) if name == "raw_telemetry" else cleared, f"{output}/kept", name)
+            rest = store(quarantine.set_aside(judged), f"{output}/quarantine", name)
             listed = rest.select(F.lit(name).alias("table_name"), rest[0].alias("row_id"), quarantine.REASON)
-            return listed, (name, read_table(spark, source, name).count(), kept.count(), rest.count())
+            return listed, (name, raw[name].count(), kept.count(), rest.count())
 
-        rows = {name: distinct(name) for name in names}
-        items = write_table(rows["raw_items"], scratch, "distinct_items")
+        examined = raw | {"raw_telemetry": doubtful}
+        rows = {name: quarantine.distinct_rows(table) for name, table in examined.items()}
+        items = store(rows["raw_items"], scratch, "distinct_items")
         orders = quarantine.judge_orders(rows["raw_orders"], rows["raw_customers"], items, rows["raw_products"])
-        orders = write_table(orders, scratch, "raw_orders")
+        orders = store(orders, scratch, "raw_orders")
         rows |= {
             "raw_telemetry": quarantine.judge_telemetry(rows["raw_telemetry"]),
             "raw_components": quarantine.judge_components(rows["raw_components"], rows["raw_aircraft"]),

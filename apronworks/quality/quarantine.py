@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from apronworks.fleet.vocabulary import SEVERITY, STATUSES, has_status
 from apronworks.functions import parse_object, surrogate_key
+from apronworks.operators.screening import suspect_hashes
 
 COPIES, REASON = "copies", "reason"
 
@@ -36,6 +37,12 @@ def judge_telemetry(readings: DataFrame) -> DataFrame:
     return _judged(readings, readings, {"bad_status": ~has_status(*STATUSES), "no_severity": severity.isNull()})
 
 
+def suspect_readings(raw: DataFrame) -> DataFrame:
+    """The hashed ids of the raw readings that have a fault or may be copies. All others are kept as they are."""
+    judged = judge_telemetry(raw.withColumn(REASON, F.lit(None)))
+    return suspect_hashes(judged, ["reading_id"], F.col(REASON).isNotNull())
+
+
 def judge_components(components: DataFrame, aircraft: DataFrame) -> DataFrame:
     """A component must be on a registered aircraft, or on none."""
     joined = components.join(_keys(aircraft, "aircraft_id", "aircraft_id"), "aircraft_id", "left")

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from apronworks.jobs import incremental, ingest, learning
+from apronworks.jobs import incremental, ingest, learning, warehouse
 from apronworks.session import session_settings
 from tests.support import CLEAN_TABLES, logged_tasks, reading, write_delivery, write_source
 
@@ -67,3 +67,12 @@ def test_rescoring_shuffles_the_readings_only_to_store_them(spark, wide_source,
     with logged_tasks(spark) as tasks:
         assert learning.train_and_rescore(spark, wide_source, str(tmp_path)).count() == COMPONENTS
     assert sum(task.shuffled_bytes for task in tasks) < 1.5 * PAYLOAD
+
+
+def test_the_quarantine_writes_sound_readings_once_and_never_shuffles_them(spark, wide_source, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "16k")
+    with logged_tasks(spark) as tasks:
+        listed = warehouse.build_with_quarantine(session, wide_source, str(tmp_path)).collect()
+    assert sorted(row.reason for row in listed) == ["bad_status", "copy", "copy", "copy"]
+    assert sum(task.shuffled_bytes + task.written_bytes for task in tasks) < PAYLOAD
