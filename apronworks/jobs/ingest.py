@@ -128,7 +128,7 @@ def flatten_telemetry_files(
     lines = read_jsonl(spark, source, "raw_telemetry", schema, strict=False, malformed="line")
     with temporary_folder(spark, "flattening") as scratch:
         # Both outputs are made from this table, so the JSON is read and parsed only once.
-        parsed = write_table(staging.flatten_telemetry(lines), scratch, "parsed")
+        parsed = write_table(staging.flatten_telemetry(lines), scratch, "parsed", DENSE_CODEC)
         unreadable = parsed.where("line IS NOT NULL OR properties IS NOT NULL").select(lines.columns)
         if strict and (first := unreadable.first()):
             raise ValueError(f"unreadable JSON in {first.line or f'reading {first.reading_id}'}")

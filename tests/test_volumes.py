@@ -33,6 +33,12 @@ def wide_source(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("wide"), **CLEAN_TABLES | tables)
 
 
+@pytest.fixture(scope="module")
+def text_bytes(messy_tables):
+    """The size of the messy readings as plain JSON Lines."""
+    return sum(len(json.dumps(row)) for row in messy_tables["raw_telemetry"])
+
+
 @pytest.fixture(autouse=True)
 def outgrown_session(spark, monkeypatch):
     """As for tables that have many splits, cannot be broadcast and have outgrown the shuffle partitions."""
@@ -76,3 +82,11 @@ def test_the_quarantine_writes_sound_readings_once_and_never_shuffles_them(spark
         listed = warehouse.build_with_quarantine(session, wide_source, str(tmp_path)).collect()
     assert sorted(row.reason for row in listed) == ["bad_status", "copy", "copy", "copy"]
     assert sum(task.shuffled_bytes + task.written_bytes for task in tasks) < PAYLOAD
+
+
+def test_flattening_an_export_writes_less_than_its_text(spark, messy_tables, messy_source, text_bytes, tmp_path):
+    with logged_tasks(spark) as tasks:
+        ingest.export_telemetry(spark, messy_source, str(tmp_path))
+        flat = ingest.flatten_telemetry_files(spark, str(tmp_path), str(tmp_path))
+    assert flat.count() == len(messy_tables["raw_telemetry"])
+    assert sum(task.written_bytes for task in tasks) < text_bytes
