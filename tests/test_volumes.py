@@ -90,3 +90,9 @@ def test_flattening_an_export_writes_less_than_its_text(spark, messy_tables, mes
         flat = ingest.flatten_telemetry_files(spark, str(tmp_path), str(tmp_path))
     assert flat.count() == len(messy_tables["raw_telemetry"])
     assert sum(task.written_bytes for task in tasks) < text_bytes
+
+
+def test_no_task_of_a_health_refresh_gets_a_large_share_of_the_readings(spark, wide_source, tmp_path):
+    with logged_tasks(spark) as tasks:
+        assert incremental.refresh_fleet_health(spark, wide_source, str(tmp_path)).count() == 120
+    assert max(task.fetched_bytes for task in tasks) < PAYLOAD / 4
