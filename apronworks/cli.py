@@ -107,6 +107,7 @@ _OPTIONS = {
     "output": {"help": "folder to write to"},
     "marts": {"help": "folder in which a build published the marts"},
     "strict": {"action": "store_true", "help": "stop at the first unreadable JSON"},
+    "plain": {"action": "store_true", "help": "do not gzip the files"},
     "chart_data": {"action": "store_true", "help": "also export the figures behind the charts"},
     "as_of": {"type": datetime.date.fromisoformat, "help": "date of recency (default %(default)s)"},
     "seed": {"type": int, "help": "seed of the split and the trees (default %(default)s)"},

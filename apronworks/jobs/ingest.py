@@ -164,7 +164,12 @@ def read_telemetry_lines(
     return lines.drop("delivered_at", "line")
 
 
-def export_telemetry(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write raw telemetry as gzipped JSON Lines without loss, and return it as read back."""
+def export_telemetry(
+    spark: SparkSession, source: str, output: str | None = None, plain: bool = False
+) -> DataFrame:
+    """Write raw telemetry as JSON Lines without loss, and return it as read back.
+
+    The part files are gzipped unless ``plain``, since every line repeats all the field names.
+    """
     raw = use_all_cores(read_table(spark, source, "raw_telemetry"), "reading_id")
-    return export_jsonl(raw, output_folder(spark, output, "telemetry-export"), "raw_telemetry", gzipped=True)
+    return export_jsonl(raw, output_folder(spark, output, "telemetry-export"), "raw_telemetry", gzipped=not plain)

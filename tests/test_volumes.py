@@ -1,6 +1,7 @@
 """How much the telemetry jobs shuffle and write, and how much of it one task gets."""
 
 import datetime
+import gzip
 import json
 import random
 
@@ -8,7 +9,7 @@ import pytest
 
 from apronworks.jobs import incremental, ingest, learning, warehouse
 from apronworks.session import session_settings
-from tests.support import CLEAN_TABLES, logged_tasks, reading, write_delivery, write_source
+from tests.support import CLEAN_TABLES, assert_same, logged_tasks, reading, write_delivery, write_source
 
 READINGS, COMPONENTS, TRACE_BYTES = 2_000, 100, 2_000
 PAYLOAD = READINGS * TRACE_BYTES
@@ -96,3 +97,13 @@ def test_no_task_of_a_health_refresh_gets_a_large_share_of_the_readings(spark, w
     with logged_tasks(spark) as tasks:
         assert incremental.refresh_fleet_health(spark, wide_source, str(tmp_path)).count() == 120
     assert max(task.fetched_bytes for task in tasks) < PAYLOAD / 4
+
+
+@pytest.mark.parametrize(("plain", "unpack"), [(False, gzip.decompress), (True, bytes)])
+def test_other_tools_read_an_export_back(spark, messy_tables, messy_source, text_bytes, tmp_path, plain, unpack):
+    ingest.export_telemetry(spark, messy_source, str(tmp_path), plain)
+    parts = [part.read_bytes() for part in (tmp_path / "raw_telemetry.jsonl").glob("part-*")]
+    expected = messy_tables["raw_telemetry"]
+    lines = [line for part in parts for line in unpack(part).splitlines()]
+    assert_same([dict.fromkeys(expected[0]) | json.loads(line.decode("utf-8")) for line in lines], expected)
+    assert plain or sum(map(len, parts)) < text_bytes / 4
