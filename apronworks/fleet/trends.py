@@ -14,13 +14,14 @@ from apronworks.fleet.staging import expand_properties
 from apronworks.fleet.vocabulary import PROPERTY_FIELDS, SEVERITY, is_alert
 from apronworks.functions import boundary_diff
 from apronworks.operators.segments import Segments, file_position
-from apronworks.operators.selection import top_per_group
+from apronworks.operators.selection import sort_prefix, top_per_group
 from apronworks.operators.trailing import (
     greatest_before,
     trailing_mean,
     trailing_stddev,
     with_trailing,
 )
+from apronworks.session import tasks_for
 
 SERIES_KEYS = ("component_id",)
 SERIES_ORDER = ("reading_timestamp", "reading_id")
@@ -117,9 +118,19 @@ def sensor_trends_by_time(telemetry: DataFrame, total: int | None = None) -> Dat
     return trends.select(*columns, *rolling, minutes.alias("minutes_since_last_alert"))
 
 
-def latest_readings(telemetry: DataFrame) -> DataFrame:
-    """Each component's newest reading, with the rolling figures that the trends give it."""
-    readings = telemetry.where(F.col("component_id").isNotNull())
+def latest_readings(telemetry: DataFrame, total: int | None = None) -> DataFrame:
+    """Each component's newest reading, with the rolling figures that the trends give it.
+
+    The series are first laid end to end and cut into even ranges. So a task sorts a bounded number
+    of readings, and passes on only the few newest of each series.
+    """
+    tasks = tasks_for(telemetry.sparkSession, telemetry.count() if total is None else total)
+    position = file_position(telemetry)
+    readings = (
+        telemetry.withColumn("_copy", F.lit(0) if position is None else position)
+        .where(F.col("component_id").isNotNull())
+        .repartitionByRange(tasks, sort_prefix(SERIES_KEYS), *SERIES_ORDER, "_copy")
+    )
     newest_first = [F.desc(name) for name in SERIES_ORDER]
     recent = top_per_group(readings, SERIES_KEYS, newest_first, SPREAD_SPAN, "_rank")
 

@@ -7,9 +7,11 @@ import random
 
 import pytest
 
+from apronworks.fleet import queries as fleet
 from apronworks.jobs import incremental, ingest, learning, warehouse
 from apronworks.session import session_settings
-from tests.support import CLEAN_TABLES, assert_same, logged_tasks, reading, write_delivery, write_source
+from apronworks.sources.tables import table_path
+from tests.support import CLEAN_TABLES, assert_same, logged_tasks, reading, write_delivery, write_parquet, write_source
 
 READINGS, COMPONENTS, TRACE_BYTES = 2_000, 100, 2_000
 PAYLOAD = READINGS * TRACE_BYTES
@@ -107,3 +109,15 @@ def test_other_tools_read_an_export_back(spark, messy_tables, messy_source, text
     lines = [line for part in parts for line in unpack(part).splitlines()]
     assert_same([dict.fromkeys(expected[0]) | json.loads(line.decode("utf-8")) for line in lines], expected)
     assert plain or sum(map(len, parts)) < text_bytes / 4
+
+
+def test_the_latest_readings_of_series_spread_over_many_files_are_found_in_small_tasks(spark, tmp_path):
+    readings = [traced(number) | {"component_id": f"C{number % 8}"} for number in range(READINGS)]
+    for start in range(0, READINGS, 100):
+        file = f"{table_path(str(tmp_path), 'raw_telemetry')}/{start}.parquet"
+        write_parquet(file, "raw_telemetry", readings[start : start + 100])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}), logged_tasks(spark) as tasks:
+        latest = fleet.latest_readings(spark, str(tmp_path)).collect()
+    in_order = sorted(readings, key=lambda row: (row["timestamp"], row["reading_id"]))
+    assert dict(row[:2] for row in latest) == {row["component_id"]: row["reading_id"] for row in in_order}
+    assert max(task.fetched_bytes for task in tasks) < PAYLOAD / 4
