@@ -14,6 +14,7 @@ from apronworks.fleet.vocabulary import CRITICAL, SEVERITY, WARNING, has_status,
 from apronworks.ml.examples import Examples
 from apronworks.ml.features import KEY, TEST, TRAIN, Encoding
 from apronworks.operators.reshape import named
+from apronworks.session import tasks_for
 from apronworks.stats.labels import LABEL
 
 # The start of each month from April 2023 to March 2025, of which the last seven are for testing.
@@ -45,8 +46,11 @@ def warning_features(
     """One row per cutoff and registered component that reported in the days before it.
 
     The ``label`` is 1 if it has a CRITICAL reading in the days from the cutoff on. Readings are
-    reduced to days first, so only days are repeated for each cutoff that they count towards.
+    reduced to days first, so only days are repeated for each cutoff that they count towards. A
+    component's days, which the calendar bounds, meet in one task before that, so the repeats are
+    summed up at once and never shuffled.
     """
+    tasks = tasks_for(telemetry.sparkSession, telemetry.count())
     days = telemetry.groupBy(KEY, reading_date().alias("date")).agg(
         F.count("*").alias("total_readings"),
         F.count_if(has_status(CRITICAL)).alias("critical_count"),
@@ -65,7 +69,8 @@ def warning_features(
     figures["max_severity"] = F.max(past["max_severity"])
     label = F.max(~is_past & (F.col("critical_count") > 0)).cast("int")
     return (
-        days.withColumn("cutoff", F.explode(near))
+        days.repartition(tasks, KEY)
+        .withColumn("cutoff", F.explode(near))
         .groupBy(KEY, "cutoff")
         .agg(*named(figures), label.alias("label"))
         .where(F.col("total_readings") > 0)

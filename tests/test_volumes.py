@@ -9,6 +9,7 @@ import pytest
 
 from apronworks.fleet import queries as fleet
 from apronworks.jobs import incremental, ingest, learning, warehouse
+from apronworks.ml.early_warning import warning_features
 from apronworks.session import session_settings
 from apronworks.sources.tables import table_path
 from tests.support import CLEAN_TABLES, assert_same, logged_tasks, reading, write_delivery, write_parquet, write_source
@@ -121,3 +122,11 @@ def test_the_latest_readings_of_series_spread_over_many_files_are_found_in_small
     in_order = sorted(readings, key=lambda row: (row["timestamp"], row["reading_id"]))
     assert dict(row[:2] for row in latest) == {row["component_id"]: row["reading_id"] for row in in_order}
     assert max(task.fetched_bytes for task in tasks) < PAYLOAD / 4
+
+
+def test_days_repeated_for_their_cutoffs_are_summed_up_without_a_shuffle(spark, wide_source):
+    cutoffs = [datetime.date(2024, 3, 1) + datetime.timedelta(days=n) for n in range(60)]
+    staged = fleet.stg_components(spark, wide_source), fleet.reading_severities(spark, wide_source)
+    with logged_tasks(spark) as tasks:
+        assert len(warning_features(*staged, cutoffs).collect()) == COMPONENTS * len(cutoffs)
+    assert sum(task.shuffled_rows for task in tasks) < 2.5 * READINGS
