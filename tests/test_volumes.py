@@ -4,6 +4,7 @@ import datetime
 import gzip
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -130,3 +131,14 @@ def test_days_repeated_for_their_cutoffs_are_summed_up_without_a_shuffle(spark,
     with logged_tasks(spark) as tasks:
         assert len(warning_features(*staged, cutoffs).collect()) == COMPONENTS * len(cutoffs)
     assert sum(task.shuffled_rows for task in tasks) < 2.5 * READINGS
+
+
+def test_a_gzipped_delivery_is_validated_like_a_plain_one(spark, messy_tables, messy_source, text_bytes, tmp_path):
+    registries = {name: messy_tables[name] for name in ("raw_aircraft", "raw_components")}
+    plain = write_delivery(tmp_path, raw_telemetry=messy_tables["raw_telemetry"], **registries)
+    gzipped = tmp_path / "gzipped"
+    with logged_tasks(spark) as tasks:
+        ingest.export_telemetry(spark, messy_source, str(gzipped))
+        findings = ingest.validate_fleet_files(spark, write_delivery(gzipped, **registries)).collect()
+    assert Counter(findings) == Counter(ingest.validate_fleet_files(spark, plain).collect())
+    assert sum(task.written_bytes for task in tasks) < text_bytes / 4
