@@ -13,6 +13,7 @@ RESULTS = {
     "toxicity_scores": queries.toxicity_scores,
     "near_duplicates": queries.near_duplicates,
     "repeated_passages": queries.repeated_passages,
+    "repeats_by_bytes_and_words": queries.repeats_by_bytes_and_words,
     "source_mix": queries.source_mix,
     "packed_pieces": queries.packed_pieces,
     "token_stream": queries.token_stream,

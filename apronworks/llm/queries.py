@@ -42,14 +42,16 @@ def token_stream(spark: SparkSession, source: str, output: str | None = None) ->
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How much of every document lies in repeats of 400 bytes, with a digest of the rest."""
-    spans = F.col("spans")
-    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
-    return repeats.find_repeats(read_documents(spark, source).select("doc_id", "text")).select(
-        "row.doc_id",
-        F.length("bytes").cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
-        F.size(spans).cast("long").alias("n_spans"),
-        F.sha2(repeats.remaining_bytes(F.col("bytes"), spans), 256).alias("kept_sha256"),
+    return repeats.find_repeats(read_documents(spark, source).select("doc_id", "text")).select(_removal_figures())
+
+
+def repeats_by_bytes_and_words(spark: SparkSession, source: str) -> DataFrame:
+    """The figures for repeats of 400 bytes, then those with shorter repeats of over 50 words counted in."""
+    documents = read_documents(spark, source).select("doc_id", "text")
+    return repeats.find_passages(documents, min_words=51, grams=(40, 80)).select(
+        *_removal_figures(),
+        _bytes_in("passages").alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 
@@ -85,6 +87,20 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, source), Forest(percent=85))
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+
+
+def _removal_figures() -> list[Column]:
+    return [
+        F.col("row.doc_id"),
+        F.length("bytes").cast("long").alias("n_bytes"),
+        _bytes_in("spans").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(repeats.remaining_bytes(F.col("bytes"), F.col("spans")), 256).alias("kept_sha256"),
+    ]
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

@@ -32,12 +32,15 @@ from apronworks.llm.work import ROW_KEY, WORD, Store, beside_texts, row_key, sto
 _PIECE = [*ROW_KEY, "offset"]
 _PIECE_SCHEMA = "id_key long, text_key long, offset int"
 
+_GRAMS = (128, 320)
+_BUCKET_BYTES = 1 << 20
+
 _HASH_BASE = 0x9E3779B97F4A7C15
 _STEP_WINDOWS = 1 << 17
 
 
 def find_repeats(
-    documents: DataFrame, width: int = 400, grams: Sequence[int] = (128, 320), bucket_bytes: int = 1 << 20
+    documents: DataFrame, width: int = 400, grams: Sequence[int] = _GRAMS, bucket_bytes: int = _BUCKET_BYTES
 ) -> DataFrame:
     """Find every byte covered by a string of ``width`` bytes that also starts anywhere else.
 
@@ -49,6 +52,22 @@ def find_repeats(
     under ``width`` bytes never has a span. ``grams`` and ``bucket_bytes`` only shape the work: they
     are the q-gram lengths to try in turn, and the most text of one bucket that a task will sort.
     """
+    return _with_spans(documents, spans=_spans(documents, width, grams, bucket_bytes))
+
+
+def find_passages(documents: DataFrame, min_words: int, grams: Sequence[int], width: int = 400) -> DataFrame:
+    """The rows of :func:`find_repeats`, with the ``passages`` that repeat by either measure of length.
+
+    Those are the spans that :func:`remove_repeats` cuts with the same arguments. They cover the
+    ``spans`` of ``width`` bytes, and repeats of ``min_words`` words that have fewer bytes as well.
+    """
+    passages = _spans(documents, min(width, 2 * min_words - 1), grams)
+    found = _with_spans(documents, spans=_spans(documents, width, _GRAMS), passages=passages)
+    return found.withColumn("passages", _long_spans("passages", width, min_words))
+
+
+def _spans(documents: DataFrame, width: int, grams: Sequence[int], bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
+    """The key and the ``spans`` of each document that has any."""
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes")
     pieces = documents.select(*row_key(), F.lit(0).alias("offset"), data)
     pieces = pieces.withColumn("copies", F.lit(1).cast("long")).where(F.length("bytes") >= width)
@@ -57,11 +76,26 @@ def find_repeats(
         edges = _repeated_windows(pieces, width, lengths, bucket_bytes, store)
         windows = edges.groupBy(ROW_KEY).agg(F.sort_array(F.flatten(F.collect_list("edges"))).alias("edges"))
         repeated = stored(windows.select(*ROW_KEY, _ranges(F.col("edges")).alias("windows")))
+    return repeated.select(*ROW_KEY, _covered(F.col("windows"), width).alias("spans"))
+
 
-    spans = F.coalesce(_covered(F.col("windows"), width), F.array())
-    keyed = documents.select(*row_key(), whole_row(documents)).join(beside_texts(repeated), ROW_KEY, "left")
+def _with_spans(documents: DataFrame, **found: DataFrame) -> DataFrame:
+    """Each document's ``row`` and ``bytes``, and its spans from each search under that one's name."""
+    keyed = documents.select(*row_key(), whole_row(documents))
+    for name, spans in found.items():
+        keyed = keyed.join(beside_texts(spans.withColumnRenamed("spans", name)), ROW_KEY, "left")
     data = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
-    return keyed.select("row", data.alias("bytes"), spans.alias("spans"))
+    return keyed.select("row", data.alias("bytes"), *[F.coalesce(name, F.array()).alias(name) for name in found])
+
+
+def _long_spans(spans: str, width: int, min_words: int) -> Column:
+    """The spans of a document's ``bytes`` that have ``width`` bytes or ``min_words`` words."""
+
+    def is_long(span: Column) -> Column:
+        passage = F.make_valid_utf8(F.substring("bytes", span.start + 1, span.stop - span.start).cast("string"))
+        return (span.stop - span.start >= width) | (F.regexp_count(passage, F.lit(WORD)) >= min_words)
+
+    return F.filter(spans, is_long)
 
 
 def remaining_bytes(data: Column, spans: Column, whole_characters: bool = False) -> Column:
@@ -82,7 +116,7 @@ def remaining_bytes(data: Column, spans: Column, whole_characters: bool = False)
 
 
 def remove_repeats(
-    documents: DataFrame, width: int = 400, min_words: int | None = None, grams: Sequence[int] = (128, 320)
+    documents: DataFrame, width: int = 400, min_words: int | None = None, grams: Sequence[int] = _GRAMS
 ) -> DataFrame:
     """The documents with all that :func:`find_repeats` covers cut out of ``text``, which stays valid UTF-8.
 
@@ -92,16 +126,11 @@ def remove_repeats(
 
     A document of which nothing remains is dropped. One without repeats stays as it is, even if null.
     """
-
-    def is_long(span: Column) -> Column:
-        passage = F.make_valid_utf8(F.substring("bytes", span.start + 1, span.stop - span.start).cast("string"))
-        return (span.stop - span.start >= width) | (F.regexp_count(passage, F.lit(WORD)) >= min_words)
-
     if min_words is None:
         found = find_repeats(documents, width, grams)
     else:
         found = find_repeats(documents, min(width, 2 * min_words - 1), grams)
-        found = found.withColumn("spans", F.filter("spans", is_long))
+        found = found.withColumn("spans", _long_spans("spans", width, min_words))
 
     untouched = F.size("spans") == 0
     rest = remaining_bytes(F.col("bytes"), F.col("spans"), whole_characters=True).cast("string")

@@ -99,3 +99,14 @@ def test_the_sample_corpus(spark, sample_source):
         size, rest = len(text.encode()), b"".join(brute_force.without_spans(text, spans))
         expected.append((doc_id, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest()))
     assert sorted(queries.repeated_passages(spark, sample_source).collect()) == expected
+
+
+def test_passages_of_over_fifty_short_words_are_reported_beside_the_long_repeats(spark, tmp_path):
+    over, under = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("w", 51), ("v", 50)))
+    long = "-".join(map(str, range(200)))
+    texts = [*(f"{a}{passage}{b}" for passage in (over, under, long) for a, b in ("<>", "[]")), None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.repeats_by_bytes_and_words(spark, str(tmp_path)).collect())
+    assert [row[:5] for row in rows] == sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    expected = [(0, len(over), 1)] * 2 + [(0, 0, 0)] * 2 + [(len(long), len(long), 1)] * 2 + [(0, 0, 0)]
+    assert [(row.n_removed, row.n_passage_bytes, row.n_passages) for row in rows] == expected
