@@ -60,19 +60,20 @@ class TelemetryStore:
         Stored rows remember the line that they came from, so files can be applied in any order and
         any number of times.
         """
-        lines = materialize(inbox.parse_lines(delivered))
-        precedence = ["delivered_at", "source_line_id"]
-        changes = inbox.accepted(lines).drop("file_name").withColumnRenamed("line_id", "source_line_id")
-        winners = top_per_group(changes, ["reading_id"], [F.desc(c) for c in precedence], 1)
-        stored = self.readings.read().where(F.col("source_line_id").isNotNull())
-        held = stored.select(F.col("reading_id").alias("_id"), F.struct(*precedence).alias("_rank"))
-        outranked = (F.col("reading_id") == F.col("_id")) & (F.struct(*precedence) <= F.col("_rank"))
-        newer = _dated(winners.join(held, outranked, "left_anti"))
-        writes = [
-            partial(table.upsert, rows, table.next_version())
-            for table, rows in ((self.readings, newer), (self.quarantine, inbox.rejected(lines)))
-        ]
-        run_together(self.spark, writes)
+        with sized_for(self.spark, self.readings.stored_rows() + delivered.count()):
+            lines = materialize(inbox.parse_lines(delivered))
+            precedence = ["delivered_at", "source_line_id"]
+            changes = inbox.accepted(lines).drop("file_name").withColumnRenamed("line_id", "source_line_id")
+            winners = top_per_group(changes, ["reading_id"], [F.desc(c) for c in precedence], 1)
+            stored = self.readings.read().where(F.col("source_line_id").isNotNull())
+            held = stored.select(F.col("reading_id").alias("_id"), F.struct(*precedence).alias("_rank"))
+            outranked = (F.col("reading_id") == F.col("_id")) & (F.struct(*precedence) <= F.col("_rank"))
+            newer = _dated(winners.join(held, outranked, "left_anti"))
+            writes = [
+                partial(table.upsert, rows, table.next_version())
+                for table, rows in ((self.readings, newer), (self.quarantine, inbox.rejected(lines)))
+            ]
+            run_together(self.spark, writes)
 
     def refresh_health(self) -> None:
         """Bring the health table up to the readings' version, recomputing only affected dates.
@@ -83,20 +84,21 @@ class TelemetryStore:
         version, seen = available[-1], self.health.next_version() - 1
         if seen == version:
             return
-        current = self.readings.read(version)
-        # Without every version since the last refresh, as after a clean-up, the affected dates are unknown.
-        if not set(range(seen, version)) <= set(available):
-            self.health.replace(_daily_health(current, refreshed=seen >= 0), version)
-            return
-
-        changed = self.readings.changes(since=seen)
-        replaced = self.readings.read(seen).join(changed, "reading_id", "left_semi")
-        # The calendar bounds this list. As constants, the dates let the scan skip the others.
-        affected = changed.select("date").union(replaced.select("date")).dropna().distinct().collect()
-        on_those_days = current.where(F.col("date").isin([row.date for row in affected]))
-        fresh = materialize(_daily_health(on_those_days, refreshed=True))
-        emptied = literal_table(self.spark, affected, "date date").join(fresh, "date", "left_anti")
-        self.health.upsert(fresh, version, deleted=emptied)
+        # Even a few dates take tasks sized for the whole table, since their readings lie in the same files.
+        with sized_for(self.spark, self.readings.stored_rows()):
+            current = self.readings.read(version)
+            # Without every version since the last refresh, as after a clean-up, the affected dates are unknown.
+            if not set(range(seen, version)) <= set(available):
+                self.health.replace(_daily_health(current, refreshed=seen >= 0), version)
+                return
+
+            changed, replaced = self.readings.changes(since=seen), self.readings.replaced(since=seen)
+            # The calendar bounds this list. As constants, the dates let the scan skip the others.
+            affected = changed.select("date").union(replaced.select("date")).dropna().distinct().collect()
+            on_those_days = current.where(F.col("date").isin([row.date for row in affected]))
+            fresh = materialize(_daily_health(on_those_days, refreshed=True))
+            emptied = literal_table(self.spark, affected, "date date").join(fresh, "date", "left_anti")
+            self.health.upsert(fresh, version, deleted=emptied)
 
 
 def _dated(readings: DataFrame) -> DataFrame:

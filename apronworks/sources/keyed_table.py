@@ -76,7 +76,7 @@ class KeyedTable:
             # Only the rows that may have changed are joined, so the snapshot is not shuffled.
             changed = self._scan(changes)
             clear, doubtful = screen(rows, self.keys, key_hashes(changed, self.keys))
-            untouched = clear.unionByName(doubtful.join(changed, self.keys, "left_anti"))
+            untouched = clear.unionByName(self._join(doubtful, changed, "left_anti"))
             rows = untouched.unionByName(self._newest(changes).where(~F.col(_DELETED)))
         return rows.drop(_VERSION, _DELETED)
 
@@ -85,6 +85,16 @@ class KeyedTable:
         later = [p for p in self._parts() if p.kind == _CHANGES and p.version > since]
         return self._scan(later).drop(_VERSION, _DELETED)
 
+    def replaced(self, since: int) -> DataFrame:
+        """The rows of version ``since`` that later versions replaced or deleted."""
+        changed = self.changes(since)
+        _, doubtful = screen(self.read(since), self.keys, key_hashes(changed, self.keys))
+        return self._join(doubtful, changed, "left_semi")
+
+    def stored_rows(self) -> int:
+        """The number of rows that a read goes through, outdated ones included. No column is read for it."""
+        return self._scan(_needed(self._parts())).count()
+
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. A version that is already stored is left as it is."""
         if version >= self.next_version():
@@ -118,6 +128,10 @@ class KeyedTable:
         else:
             self._write(self.read().withColumn(_DELETED, F.lit(False)), _SNAPSHOT, version)
 
+    def _join(self, rows: DataFrame, changed: DataFrame, how: str) -> DataFrame:
+        # Going by their densely packed files, Spark would broadcast millions of changed keys to every task.
+        return rows.join(changed.hint("merge"), self.keys, how).select(rows.columns)
+
     def _newest(self, changes: Sequence[_Part]) -> DataFrame:
         rows = self._scan(changes)
         return top_per_group(rows, self.keys, [F.desc(_VERSION)], 1) if len(changes) > 1 else rows

@@ -151,6 +151,7 @@ class Task(NamedTuple):
     shuffled_bytes: int
     shuffled_rows: int
     fetched_bytes: int
+    fetched_rows: int
     written_bytes: int
 
 
@@ -175,8 +176,8 @@ def logged_tasks(spark: SparkSession) -> Iterator[list[Task]]:
         for metrics in filter(None, (event.get("Task Metrics") for event in events)):
             sent, got = metrics["Shuffle Write Metrics"], metrics["Shuffle Read Metrics"]
             shuffled = sent["Shuffle Bytes Written"], sent["Shuffle Records Written"]
-            fetched = got["Local Bytes Read"] + got["Remote Bytes Read"]
-            tasks.append(Task(*shuffled, fetched, metrics["Output Metrics"]["Bytes Written"]))
+            fetched = got["Local Bytes Read"] + got["Remote Bytes Read"], got["Total Records Read"]
+            tasks.append(Task(*shuffled, *fetched, metrics["Output Metrics"]["Bytes Written"]))
 
 
 def pairwise_auc(scored: Sequence[tuple[int, float]]) -> float:

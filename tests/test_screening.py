@@ -7,6 +7,7 @@ import pytest
 from apronworks.operators import screening
 from apronworks.sources.keyed_table import KeyedTable
 from apronworks.sources.tables import literal_table
+from tests.support import physical_plan
 
 SCHEMA = "value int, key string"
 
@@ -27,3 +28,12 @@ def test_changes_replace_their_own_keys_alone(spark, tmp_path):
     table.replace(literal_table(spark, [(0, f"k{n}") for n in range(400)], SCHEMA), 0)
     table.upsert(literal_table(spark, [(1, f"k{n}") for n in range(200, 500)], SCHEMA), 1)
     assert Counter(table.read().collect()) == Counter((int(n >= 200), f"k{n}") for n in range(500))
+
+
+def test_replaced_rows_are_found_without_a_broadcast_of_the_changed_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(literal_table(spark, [(0, f"k{n}") for n in range(400)], SCHEMA), 0)
+    table.upsert(literal_table(spark, [(1, f"k{n}") for n in range(200, 500)], SCHEMA), 1)
+    assert "BroadcastHashJoin [key" not in physical_plan(table.read())
+    assert "BroadcastHashJoin [key" not in physical_plan(table.replaced(since=0))
+    assert Counter(table.replaced(since=0).collect()) == Counter((0, f"k{n}") for n in range(200, 400))

@@ -103,6 +103,22 @@ def test_no_task_of_a_health_refresh_gets_a_large_share_of_the_readings(spark, w
     assert max(task.fetched_bytes for task in tasks) < PAYLOAD / 4
 
 
+@pytest.mark.parametrize("merging", [False, True])
+def test_a_health_refresh_groups_and_joins_even_narrow_rows_in_small_tasks(spark, tmp_path, merging):
+    readings = [traced(number) for number in range(READINGS)]
+    inbox = [{"line_id": n, "line": json.dumps(row | {"status": "NORMAL"})} for n, row in enumerate(readings)]
+    source = write_source(tmp_path, raw_telemetry=readings, telemetry_inbox=inbox)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": merging,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": False,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    }
+    with session_settings(spark, settings), logged_tasks(spark) as tasks:
+        days = incremental.refresh_fleet_health(spark, source, str(tmp_path / "store")).collect()
+    assert [(day.health_ratio, day.aircraft_with_alerts, day.refreshed) for day in days] == [(1, 0, True)] * 120
+    assert max(task.fetched_rows for task in tasks) < READINGS / 4
+
+
 @pytest.mark.parametrize(("plain", "unpack"), [(False, gzip.decompress), (True, bytes)])
 def test_other_tools_read_an_export_back(spark, messy_tables, messy_source, text_bytes, tmp_path, plain, unpack):
     ingest.export_telemetry(spark, messy_source, str(tmp_path), plain)
