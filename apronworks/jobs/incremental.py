@@ -64,11 +64,12 @@ class TelemetryStore:
             lines = materialize(inbox.parse_lines(delivered))
             precedence = ["delivered_at", "source_line_id"]
             changes = inbox.accepted(lines).drop("file_name").withColumnRenamed("line_id", "source_line_id")
-            winners = top_per_group(changes, ["reading_id"], [F.desc(c) for c in precedence], 1)
             stored = self.readings.read().where(F.col("source_line_id").isNotNull())
-            held = stored.select(F.col("reading_id").alias("_id"), F.struct(*precedence).alias("_rank"))
-            outranked = (F.col("reading_id") == F.col("_id")) & (F.struct(*precedence) <= F.col("_rank"))
-            newer = _dated(winners.join(held, outranked, "left_anti"))
+            held = stored.select("reading_id", *precedence, F.lit(True).alias("_held"))
+            # Stored lines are ranked with the new ones and win a tie. A join would shuffle the winners again.
+            rivals = changes.withColumn("_held", F.lit(False)).unionByName(held, allowMissingColumns=True)
+            winners = top_per_group(rivals, ["reading_id"], [F.desc(c) for c in (*precedence, "_held")], 1)
+            newer = _dated(winners.where(~F.col("_held")).drop("_held"))
             writes = [
                 partial(table.upsert, rows, table.next_version())
                 for table, rows in ((self.readings, newer), (self.quarantine, inbox.rejected(lines)))

@@ -13,7 +13,16 @@ from apronworks.jobs import incremental, ingest, learning, warehouse
 from apronworks.ml.early_warning import warning_features
 from apronworks.session import session_settings
 from apronworks.sources.tables import table_path
-from tests.support import CLEAN_TABLES, assert_same, logged_tasks, reading, write_delivery, write_parquet, write_source
+from tests.support import (
+    CLEAN_TABLES,
+    assert_same,
+    logged_tasks,
+    raw_frame,
+    reading,
+    write_delivery,
+    write_parquet,
+    write_source,
+)
 
 READINGS, COMPONENTS, TRACE_BYTES = 2_000, 100, 2_000
 PAYLOAD = READINGS * TRACE_BYTES
@@ -80,6 +89,17 @@ def test_rescoring_shuffles_the_readings_only_to_store_them(spark, wide_source,
     assert sum(task.shuffled_bytes for task in tasks) < 1.5 * PAYLOAD
 
 
+def test_corrections_are_shuffled_only_to_rank_and_to_store_them(spark, tmp_path):
+    lines = [{"line_id": n, "line": json.dumps(traced(n))} for n in range(READINGS)]
+    store = incremental.TelemetryStore(spark, str(tmp_path))
+    older, equal, newer = lines[0] | {"line_id": -1}, lines[1], lines[2] | {"line_id": READINGS}
+    store.apply(raw_frame(spark, "telemetry_inbox", [older, equal, newer]))
+    with logged_tasks(spark) as tasks:
+        store.apply(raw_frame(spark, "telemetry_inbox", lines))
+    assert sorted(row.source_line_id for row in store.readings.changes(since=0).collect()) == [0, *range(3, READINGS)]
+    assert sum(task.shuffled_bytes for task in tasks) < 2.5 * PAYLOAD
+
+
 def test_the_quarantine_writes_sound_readings_once_and_never_shuffles_them(spark, wide_source, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.openCostInBytes", "16k")
